@@ -33,3 +33,8 @@ def count_if(cond: Column) -> Column:
 def f1(p: Column, r: Column) -> Column:
     """Harmonic mean of precision and recall, 0 when both are 0."""
     return safe_div(F.lit(2.0) * p * r, p + r)
+
+
+def size_or_zero(arr: Column) -> Column:
+    """Number of elements, 0 for NULL (independent of the ANSI size-of-NULL rule)."""
+    return F.when(arr.isNull(), F.lit(0)).otherwise(F.size(arr)).cast("int")

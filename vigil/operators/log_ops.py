@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.bands import dashboard_band, fairness_band
 from vigil.functions.jsonx import map_get, number_of
-from vigil.functions.numeric import count_if, rnd
+from vigil.functions.numeric import count_if, rnd, size_or_zero
 from vigil.operators.sequence import join_small, running_count, top_n_per_key
 
 KEYS = ["client_id", "model_name"]
@@ -118,7 +118,7 @@ def tenant_summary(log: DataFrame, tenants: DataFrame, as_of: str, default_limit
         total.alias("total"),
         F.coalesce(F.col("last_7d"), F.lit(0)).cast("bigint").alias("last_7d"),
         F.coalesce(F.col("models"), F.array().cast("array<string>")).alias("models"),
-        F.coalesce(F.size("models"), F.lit(0)).cast("int").alias("n_models"),
+        size_or_zero(F.col("models")).alias("n_models"),
         rnd(F.try_divide(total * F.lit(100.0), limit), 1).alias("usage_percent"),
     )
 

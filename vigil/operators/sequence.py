@@ -2,8 +2,11 @@
 
 A per-key window (``Window.partitionBy(key)``) puts a whole key on one task; with
 one tenant holding a third of the log that task becomes the job. The helpers here
-range-partition on (key, order) instead, so a hot key spreads over many tasks, and
-stitch the pieces together with a small per-(partition, key) table.
+split every key into ordered buckets defined by the data (an hour of ``ts``, a
+quantile range of a value), compute within buckets in parallel, and add per-bucket
+offsets from a small (key, bucket) table. Bucket boundaries depend only on the data,
+never on physical partition ids, so results are the same under any partitioning,
+adaptive re-planning or task retry.
 """
 
 from __future__ import annotations
@@ -24,26 +27,45 @@ def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_row
     return big.join(small, on, how)
 
 
-def running_count(df: DataFrame, key: str, order: list[str], name: str = "running", partitions: int | None = None) -> DataFrame:
-    """Add ``name`` = 1-based position of each row within its key by ``order``.
+def cumulative_sums(df: DataFrame, group: list[str], bucket: str, order: list[str], cols: list[str]) -> DataFrame:
+    """Add ``cum_<c>``: running sum of each column c within ``group`` by (bucket, order).
 
-    ``order`` must make rows unique within a key (end it with a unique id).
+    ``bucket`` must be monotone in ``order`` within a group, and ``order`` must make
+    rows unique within a (group, bucket).
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (
-        df.repartitionByRange(n, key, *order)
-        .sortWithinPartitions(key, *order)
-        .withColumn("_pid", F.spark_partition_id())
-        .withColumn("_rip", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("long"), 33))
-    )
-    seg = ranged.groupBy("_pid", key).agg(F.count(F.lit(1)).alias("_n"), F.min("_rip").alias("_first"))
-    before = Window.partitionBy(key).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    seg = seg.withColumn("_offset", F.coalesce(F.sum("_n").over(before), F.lit(0)))
-    joined = join_small(ranged, seg.select("_pid", key, "_first", "_offset"), ["_pid", key])
-    return joined.withColumn(name, (F.col("_offset") + F.col("_rip") - F.col("_first") + 1).cast("bigint")).drop(
-        "_pid", "_rip", "_first", "_offset"
+    within = Window.partitionBy(*group, bucket).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    local = df.select("*", *[F.sum(c).over(within).alias(f"_cum_{c}") for c in cols])
+    seg = df.groupBy(*group, bucket).agg(*[F.sum(c).alias(f"_seg_{c}") for c in cols])
+    before = Window.partitionBy(*group).orderBy(bucket).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = seg.select(
+        *group, bucket, *[F.coalesce(F.sum(f"_seg_{c}").over(before), F.lit(0)).alias(f"_off_{c}") for c in cols]
     )
+    joined = join_small(local, offsets, [*group, bucket])
+    return joined.select(*df.columns, *[(F.col(f"_cum_{c}") + F.col(f"_off_{c}")).alias(f"cum_{c}") for c in cols])
+
+
+def running_count(df: DataFrame, key: str, order: list[str], name: str = "running", time_col: str = "ts", unit: str = "hour") -> DataFrame:
+    """Add ``name`` = 1-based position of each row within ``key`` by ``order``.
+
+    ``order`` must start with ``time_col`` and end with a unique id. Rows are bucketed
+    by ``date_trunc(unit, time_col)``; a hot key spreads over its buckets.
+    """
+    with_bucket = df.withColumn("_bucket", F.date_trunc(unit, F.col(time_col))).withColumn("_one", F.lit(1).cast("bigint"))
+    counted = cumulative_sums(with_bucket, [key], "_bucket", order, ["_one"])
+    return counted.withColumnRenamed("cum__one", name).drop("_bucket", "_one")
+
+
+def quantile_bucket(df: DataFrame, group: list[str], value: str, buckets: int = 256, accuracy: int = 10000) -> DataFrame:
+    """Add ``_bucket``: quantile range of ``value`` within ``group`` (monotone in value).
+
+    Boundaries come from one approximate-percentile pass per group (bounded memory);
+    equal values always share a bucket.
+    """
+    probs = [i / buckets for i in range(1, buckets)]
+    bounds = df.groupBy(*group).agg(F.percentile_approx(value, probs, accuracy).alias("_bounds"))
+    joined = join_small(df, bounds, group)
+    v = F.col(value)
+    return joined.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < v))).drop("_bounds")
 
 
 def top_n_per_key(df: DataFrame, keys: list[str], order: list[Column], n: int | None, name: str = "rank") -> DataFrame:
