@@ -32,17 +32,17 @@ def storage_root(spark: SparkSession) -> str:
     """Shared folder for written tables: the cluster's checkpoint folder.
 
     Reads ``spark.checkpoint.dir`` (or the folder given to ``setCheckpointDir``).
-    Raises when neither is set, so nothing is ever written to a machine-local path.
+    When neither is set, uses a folder below the session's warehouse
+    (``spark.sql.warehouse.dir``, shared storage on a cluster) and registers it as
+    the checkpoint folder, so ``DataFrame.checkpoint`` works too.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
-        raise RuntimeError(
-            "no shared folder configured: set spark.checkpoint.dir "
-            "or call sparkContext.setCheckpointDir() first"
-        )
+        root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/vigil_storage"
+        spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
