@@ -7,8 +7,15 @@ from pyspark.sql import functions as F
 
 
 def rnd(col: Column | str, places: int = 4) -> Column:
-    """Round half away from zero on the decimal value (Spark's ``round``)."""
-    return F.round(F.col(col) if isinstance(col, str) else col, places)
+    """Round the double's actual value to ``places`` decimals, exact ties away from zero.
+
+    Spark's ``round`` rounds the shortest decimal rendering instead, so a mean such
+    as 0.62845 (stored just below the tie) would go up; this goes down, like
+    rounding the binary value does.
+    """
+    x = F.col(col) if isinstance(col, str) else col
+    scale = F.lit(float(10**places))
+    return F.signum(x) * F.floor(F.abs(x) * scale + F.lit(0.5)) / scale + F.lit(0.0)
 
 
 def r4(col: Column | str) -> Column:
