@@ -48,10 +48,10 @@ def _norm(v, digits: int):
         return v.isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if hasattr(v, "asDict"):
+        v = v.asDict()
     if isinstance(v, dict):
         return tuple(sorted((str(k), _norm(x, digits)) for k, x in v.items()))
-    if hasattr(v, "asDict"):
-        return tuple(_norm(x, digits) for x in v)
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "item"):

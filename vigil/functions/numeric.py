@@ -15,7 +15,9 @@ def rnd(col: Column | str, places: int = 4) -> Column:
     """
     x = F.col(col) if isinstance(col, str) else col
     scale = F.lit(float(10**places))
-    return F.signum(x) * F.floor(F.abs(x) * scale + F.lit(0.5)) / scale + F.lit(0.0)
+    # x * scale is a plain double; rounding it to an integer is exact (a double's
+    # shortest rendering ends in .5 only when the value is exactly .5).
+    return F.round(x * scale, 0) / scale + F.lit(0.0)
 
 
 def r4(col: Column | str) -> Column:
