@@ -93,7 +93,8 @@ def _brute_p(a, b):
 def test_exact_ks_p_value_matches_enumeration():
     assert exact_p_value(5, 5, 25) == pytest.approx(0.0079365, abs=1e-6)  # 1..5 against 6..10
     assert exact_p_value(5, 5, 20) == pytest.approx(0.0793651, abs=1e-6)  # 1..5 against 5..9
-    cases = [([1.0, 2.0, 3.0], [1.5, 2.5, 3.5, 4.5]), ([1.0, 1.0, 2.0, 3.0], [1.0, 4.0, 5.0]), ([0.1, 0.2], [0.3, 0.4, 0.5, 0.6])]
+    # The exact distribution is that of continuous samples, so the cases have no ties.
+    cases = [([1.0, 2.0, 3.0], [1.5, 2.5, 3.5, 4.5]), ([1.0, 2.2, 6.0, 7.0], [1.1, 4.0, 5.0]), ([0.1, 0.2], [0.3, 0.4, 0.5, 0.6])]
     for a, b in cases:
         h, p = _brute_p(a, b)
         assert exact_p_value(len(a), len(b), h) == pytest.approx(p, abs=1e-12)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vigil import AS_OF
 from vigil.operators import drift
-from vigil.session import output_path
+from vigil.session import dataset_path
 from vigil.sources.sinks import materialize, write_run_partition
 from vigil.sources.tables import SCREENING_FEATURES, parse_log, read_log, read_table
 
@@ -51,7 +51,7 @@ def baseline_drift_run(spark: SparkSession, data_dir: str, n_current: int = 50,
         "p_value",
         (p < F.lit(threshold)).alias("drift"),
     )
-    stored = materialize(spark, per_feature, output_path(spark, "runs", "baseline_drift_run"))
+    stored = materialize(spark, per_feature, dataset_path(spark, data_dir, "runs", "baseline_drift_run"))
     n_drift = F.sum(F.col("drift").cast("int")).over(Window.partitionBy())
     result = stored.withColumn(
         "severity",
@@ -69,7 +69,7 @@ def baseline_drift_run(spark: SparkSession, data_dir: str, n_current: int = 50,
         .otherwise(F.lit("OK"))
         .alias("severity"),
     )
-    run.write.mode("append").parquet(output_path(spark, "drift_runs"))
+    run.write.mode("append").parquet(dataset_path(spark, data_dir, "drift_runs"))
     return result
 
 
@@ -79,7 +79,7 @@ def drift_alert_run(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> D
     Stores a drift alert stamped ``as_of`` for each drifted feature.
     """
     result = drift.window_drift(parse_log(read_log(spark, data_dir)), as_of)
-    stored = materialize(spark, result, output_path(spark, "runs", "drift_alert_run"))
+    stored = materialize(spark, result, dataset_path(spark, data_dir, "runs", "drift_alert_run"))
     stamp = F.lit(as_of).cast("timestamp")
     alerts = stored.filter(F.col("drift")).select(
         F.xxhash64("client_id", "model_name", "feature", stamp).alias("id"),
@@ -91,7 +91,7 @@ def drift_alert_run(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> D
         "severity",
         F.to_date(stamp).alias("run_day"),
     )
-    write_run_partition(alerts, output_path(spark, "drift_alert_history"), "run_day")
+    write_run_partition(alerts, dataset_path(spark, data_dir, "drift_alert_history"), "run_day")
     return stored
 
 

@@ -10,15 +10,15 @@ from vigil.operators import fairness
 from vigil.sources.outcomes import attach_outcomes, usable
 from vigil.sources.sinks import materialize, write_run_partition
 from vigil.sources.tables import parse_log, read_log, read_table
-from vigil.session import output_path
+from vigil.session import dataset_path
 
 AUDIT_COLUMNS = ["client_id", "model_name", "attribute", "n_rows", "groups", "disparate_impact"]
 
 
-def _store_audits(spark: SparkSession, result: DataFrame, name: str, as_of: str) -> DataFrame:
+def _store_audits(spark: SparkSession, data_dir: str, result: DataFrame, name: str, as_of: str) -> DataFrame:
     """Write the run's result, append it to the audit history, return the result."""
-    stored = materialize(spark, result, output_path(spark, "runs", name))
-    write_run_partition(fairness.audit_rows(stored, as_of), output_path(spark, "fairness_audit_history"), "run_day")
+    stored = materialize(spark, result, dataset_path(spark, data_dir, "runs", name))
+    write_run_partition(fairness.audit_rows(stored, as_of), dataset_path(spark, data_dir, "fairness_audit_history"), "run_day")
     return stored
 
 
@@ -29,7 +29,7 @@ def fairness_audit_run(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -
     """
     log = parse_log(read_log(spark, data_dir))
     result = fairness.disparate_impact(log, as_of)
-    stored = _store_audits(spark, result, "fairness_audit_run", as_of)
+    stored = _store_audits(spark, data_dir, result, "fairness_audit_run", as_of)
     return stored.select(*AUDIT_COLUMNS, "zero_rate_groups", "status")
 
 
@@ -37,7 +37,7 @@ def fairness_task_run(spark: SparkSession, data_dir: str, as_of: str = AS_OF) ->
     """Strict disparate impact ('approved' only, zero rates count), stored as audits."""
     log = parse_log(read_log(spark, data_dir))
     result = fairness.disparate_impact_strict(log, as_of)
-    stored = _store_audits(spark, result, "fairness_task_run", as_of)
+    stored = _store_audits(spark, data_dir, result, "fairness_task_run", as_of)
     return stored.select(*AUDIT_COLUMNS, "status")
 
 
@@ -130,4 +130,4 @@ def bias_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
             F.coalesce("strategies", F.array().cast("array<struct<strategy:string,priority:string>>")).alias("strategies"),
         )
     )
-    return materialize(spark, report, output_path(spark, "runs", "bias_report_run"))
+    return materialize(spark, report, dataset_path(spark, data_dir, "runs", "bias_report_run"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from vigil.operators import alerts, registry
-from vigil.session import output_path
+from vigil.session import dataset_path
 from vigil.sources.outcomes import attach_outcomes
 from vigil.sources.sinks import write_table
 from vigil.sources.tables import read_log, read_table
@@ -18,7 +18,7 @@ def _folded(spark: SparkSession, data_dir: str) -> alerts.FoldedAlerts:
 def update_alert_status(spark: SparkSession, data_dir: str) -> DataFrame:
     """Current status of every alert; rejected updates are written aside with a reason."""
     folded = _folded(spark, data_dir)
-    write_table(folded.rejected, output_path(spark, "alerts", "rejected_updates"))
+    write_table(folded.rejected, dataset_path(spark, data_dir, "alerts", "rejected_updates"))
     return folded.alerts.select(
         "alert_id", "client_id", "model_name", "status", "acknowledged_at", "acknowledged_by", "resolved_at", "n_rejected"
     )

@@ -9,7 +9,7 @@ from vigil import AS_OF
 from vigil.operators import log_ops
 from vigil.operators.ratelimit import rate_limit_flags as flag_calls
 from vigil.operators.sequence import top_n_per_key
-from vigil.session import output_path
+from vigil.session import dataset_path
 from vigil.sources import ingest, retention
 from vigil.sources.outcomes import LABELLED_COLUMNS, attach_outcomes as attach
 from vigil.sources.sinks import materialize, write_table
@@ -22,11 +22,11 @@ def ingest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     Re-running replaces the written days, so every id is stored exactly once.
     """
     prepared = ingest.prepare_log(read_log(spark, data_dir))
-    staged = materialize(spark, prepared, output_path(spark, "ingest", "staged"))
+    staged = materialize(spark, prepared, dataset_path(spark, data_dir, "ingest", "staged"))
     parts = ingest.split_log(staged)
-    log_path = output_path(spark, "ingest", "prediction_log")
+    log_path = dataset_path(spark, data_dir, "ingest", "prediction_log")
     ingest.write_log(parts.log, log_path)
-    write_table(parts.quarantine, output_path(spark, "ingest", "quarantine"))
+    write_table(parts.quarantine, dataset_path(spark, data_dir, "ingest", "quarantine"))
     return ingest.read_written_log(spark, log_path)
 
 
@@ -34,9 +34,9 @@ def attach_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled log (first report wins, lowest id receives it) plus rejected reports."""
     log = read_log(spark, data_dir)
     result = attach(log, read_table(spark, data_dir, "outcome_reports"))
-    labelled = materialize(spark, result.labelled.select(*LABELLED_COLUMNS), output_path(spark, "outcomes", "labelled_log"))
-    write_table(result.duplicates, output_path(spark, "outcomes", "rejected_duplicates"))
-    write_table(result.not_found, output_path(spark, "outcomes", "rejected_not_found"))
+    labelled = materialize(spark, result.labelled.select(*LABELLED_COLUMNS), dataset_path(spark, data_dir, "outcomes", "labelled_log"))
+    write_table(result.duplicates, dataset_path(spark, data_dir, "outcomes", "rejected_duplicates"))
+    write_table(result.not_found, dataset_path(spark, data_dir, "outcomes", "rejected_not_found"))
     return labelled
 
 
@@ -75,7 +75,7 @@ def retention_cleanup(spark: SparkSession, data_dir: str, as_of: str = AS_OF, re
     Returns per tenant the rows deleted and kept; the stored log keeps exactly the
     kept rows and loses the day folders that became empty.
     """
-    log_path = output_path(spark, "retention", "prediction_log")
+    log_path = dataset_path(spark, data_dir, "retention", "prediction_log")
     stored = read_log(spark, data_dir).withColumn("day", F.to_date("ts"))
     write_table(stored, log_path, ["day"])
     counts = retention.apply_retention(spark, log_path, as_of, retention_days)
@@ -137,4 +137,4 @@ def append_capped_log(spark: SparkSession, data_dir: str, cap: int = 50) -> Data
     """Keep the newest ``cap`` drift alerts per tenant and rewrite the capped log."""
     alerts = read_table(spark, data_dir, "drift_alerts")
     kept = top_n_per_key(alerts, ["client_id"], [F.col("timestamp").desc(), F.col("id").desc()], cap).drop("rank")
-    return materialize(spark, kept, output_path(spark, "capped_logs", "drift_alerts")).select(*alerts.columns)
+    return materialize(spark, kept, dataset_path(spark, data_dir, "capped_logs", "drift_alerts")).select(*alerts.columns)

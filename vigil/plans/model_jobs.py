@@ -7,24 +7,23 @@ instead of training again.
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.operators import explain, models, screening
-from vigil.session import output_path
+from vigil.session import dataset_path
 from vigil.sources.sinks import materialize, write_run_partition, write_table
 from vigil.sources.tables import SCREENING_FEATURES, read_table
 
 VERSION = "1.0.0"
+# Changes whenever preparation, model settings or output columns change, so a model
+# saved by an earlier specification is never loaded.
+MODEL_SPEC = "spec-2"
 
 
 def _store(spark: SparkSession, data_dir: str) -> str:
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    return output_path(spark, "models", key)
+    return dataset_path(spark, data_dir, "models", MODEL_SPEC)
 
 
 def _exists(spark: SparkSession, path: str) -> bool:
@@ -94,7 +93,7 @@ def train_register_models(spark: SparkSession, data_dir: str, seed: int = 42) ->
         "is_champion",
         F.lit(store.rsplit("/", 1)[-1]).alias("training_set"),
     )
-    write_run_partition(events, output_path(spark, "registry_events"), "training_set")
+    write_run_partition(events, dataset_path(spark, data_dir, "registry_events"), "training_set")
     return result.select(
         "model_type", "version", "n_train", "n_test", "accuracy", "precision", "recall", "f1_score", "roc_auc",
         "tn", "fp", "fn", "tp", "is_champion",
@@ -121,8 +120,8 @@ def _scored(spark: SparkSession, data_dir: str) -> models.ScoredBatch:
 def score_and_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and score every logged subject with the champion; append the scored rows."""
     batch = _scored(spark, data_dir)
-    results = materialize(spark, batch.results, output_path(spark, "runs", "score_and_log"))
-    write_run_partition(batch.log_rows, output_path(spark, "scoring_log"), "model_version")
+    results = materialize(spark, batch.results, dataset_path(spark, data_dir, "runs", "score_and_log"))
+    write_run_partition(batch.log_rows, dataset_path(spark, data_dir, "scoring_log"), "model_version")
     return results
 
 

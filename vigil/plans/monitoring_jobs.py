@@ -10,7 +10,7 @@ from vigil.operators import performance, screening
 from vigil.operators.log_ops import latest_by
 from vigil.operators.sequence import top_n_per_key
 from vigil.plans import drift_jobs, fairness_jobs, log_jobs, performance_jobs
-from vigil.session import output_path
+from vigil.session import dataset_path
 from vigil.sources.outcomes import attach_outcomes
 from vigil.sources.sinks import materialize, write_run_partition
 from vigil.sources.tables import read_log, read_scoring_log, read_table
@@ -48,7 +48,7 @@ def monitoring_sweep(spark: SparkSession, data_dir: str, as_of: str = AS_OF) ->
             "coverage",
         )
     )
-    return materialize(spark, result, output_path(spark, "runs", "monitoring_sweep"))
+    return materialize(spark, result, dataset_path(spark, data_dir, "runs", "monitoring_sweep"))
 
 
 def retrain_evaluation(
@@ -119,7 +119,7 @@ def retrain_evaluation(
         .otherwise(F.lit("no retraining needed"))
         .alias("recommendation"),
     )
-    stored = materialize(spark, result, output_path(spark, "runs", "retrain_evaluation"))
+    stored = materialize(spark, result, dataset_path(spark, data_dir, "runs", "retrain_evaluation"))
     stamp = F.lit(as_of).cast("timestamp")
     alerts = stored.filter(F.col("should_retrain")).select(
         stamp.alias("timestamp"),
@@ -127,5 +127,5 @@ def retrain_evaluation(
         F.to_json(F.struct(*KEYS, "priority", "triggers")).alias("details"),
         F.to_date(stamp).alias("run_day"),
     )
-    write_run_partition(alerts, output_path(spark, "production_alerts"), "run_day")
+    write_run_partition(alerts, dataset_path(spark, data_dir, "production_alerts"), "run_day")
     return stored

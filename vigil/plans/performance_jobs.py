@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vigil import AS_OF
 from vigil.operators import performance as perf
-from vigil.session import output_path
+from vigil.session import dataset_path
 from vigil.sources.outcomes import attach_outcomes, usable
 from vigil.sources.sinks import materialize, write_run_partition
 from vigil.sources.tables import read_log, read_table
@@ -60,7 +60,7 @@ def performance_snapshot_run(spark: SparkSession, data_dir: str, as_of: str = AS
     value of the latest stored snapshot, the one before this run.
     """
     result = perf.period_performance(labelled(spark, data_dir), as_of, period_days)
-    stored = materialize(spark, result, output_path(spark, "runs", "performance_snapshot_run"))
+    stored = materialize(spark, result, dataset_path(spark, data_dir, "runs", "performance_snapshot_run"))
     stamp = F.lit(as_of).cast("timestamp")
     end = stamp
     start = stamp - F.make_dt_interval(F.lit(period_days))
@@ -79,7 +79,7 @@ def performance_snapshot_run(spark: SparkSession, data_dir: str, as_of: str = AS
         stamp.alias("calculated_at"),
         F.to_date(stamp).alias("run_day"),
     )
-    write_run_partition(snapshot_rows, output_path(spark, "performance_history"), "run_day")
+    write_run_partition(snapshot_rows, dataset_path(spark, data_dir, "performance_history"), "run_day")
     alerts = perf.snapshot_alerts(stored.filter(F.col("status") == "ok"), read_table(spark, data_dir, "perf_snapshots"))
     alert_rows = alerts.select(
         F.xxhash64("client_id", "model_name", "metric_name", stamp).alias("id"),
@@ -88,5 +88,5 @@ def performance_snapshot_run(spark: SparkSession, data_dir: str, as_of: str = AS
         stamp.alias("triggered_at"),
         F.to_date(stamp).alias("run_day"),
     )
-    write_run_partition(alert_rows, output_path(spark, "performance_alerts"), "run_day")
+    write_run_partition(alert_rows, dataset_path(spark, data_dir, "performance_alerts"), "run_day")
     return stored

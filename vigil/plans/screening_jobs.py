@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vigil import AS_OF
 from vigil.operators import screening
 from vigil.operators.sequence import top_n_per_key
-from vigil.session import output_path, table_path
+from vigil.session import dataset_path, table_path
 from vigil.sources.sinks import materialize, write_table
 from vigil.sources.tables import SCREENING_FEATURES, read_scoring_log, read_table
 
@@ -68,20 +68,20 @@ def data_quality_run(spark: SparkSession, data_dir: str, n: int = 100, min_rows:
     """Profile the newest n scored subjects; keep a quality log of the newest reports."""
     scored = read_scoring_log(spark, data_dir)
     sample = top_n_per_key(scored.withColumn("_all", F.lit(1)), ["_all"], [F.col("t").desc(), F.col("id").desc()], n)
-    sample = materialize(spark, sample.drop("_all", "rank"), output_path(spark, "runs", "data_quality_sample"))
+    sample = materialize(spark, sample.drop("_all", "rank"), dataset_path(spark, data_dir, "runs", "data_quality_sample"))
     if sample.count() < min_rows:
         return spark.createDataFrame(
             [],
             "feature string, missing bigint, missing_share double, mean double, std double, outliers bigint, "
             "outlier_share double, range_violations bigint, penalties int, quality_score double, alert boolean",
         )
-    profile = materialize(spark, screening.quality_profile(sample), output_path(spark, "runs", "data_quality_run"))
+    profile = materialize(spark, screening.quality_profile(sample), dataset_path(spark, data_dir, "runs", "data_quality_run"))
     report = profile.agg(
         F.first("quality_score").alias("quality_score"),
         F.first("alert").alias("alert"),
         F.collect_list(F.struct(*[c for c in profile.columns if c not in ("quality_score", "alert")])).alias("features"),
     ).select(F.current_timestamp().alias("timestamp"), "*")
-    log_path = output_path(spark, "quality_log")
+    log_path = dataset_path(spark, data_dir, "quality_log")
     try:
         history = spark.read.parquet(log_path)
         combined = history.unionByName(report)
@@ -110,7 +110,7 @@ def export_log_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         "confidence",
         "model_version",
     )
-    path = output_path(spark, "exports", "scoring_log_csv")
+    path = dataset_path(spark, data_dir, "exports", "scoring_log_csv")
     out.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return spark.read.schema(EXPORT_SCHEMA).options(**CSV_OPTIONS).csv(path)
 
@@ -119,7 +119,7 @@ def load_training_set(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training records read with a fixed schema; invalid rows quarantined with a reason."""
     records = spark.read.schema(screening.TRAINING_SCHEMA).parquet(table_path(data_dir, "training_records"))
     valid, quarantine = screening.validate_training(records)
-    write_table(quarantine, output_path(spark, "training", "quarantine"))
+    write_table(quarantine, dataset_path(spark, data_dir, "training", "quarantine"))
     return valid
 
 

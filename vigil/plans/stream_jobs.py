@@ -8,19 +8,14 @@ folder, so a later run over the same input resumes from its checkpoint.
 
 from __future__ import annotations
 
-import hashlib
-import os
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from vigil.session import output_path, table_path
+from vigil.session import dataset_path, table_path
 from vigil.streaming import jobs
 
 
 def _paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    key = hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
-    base = output_path(spark, "streams", key, name)
+    base = dataset_path(spark, data_dir, "streams", name)
     return base, base + "/_checkpoint"
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import SparkSession
@@ -51,5 +52,15 @@ def output_path(spark: SparkSession, *parts: str) -> str:
     return "/".join([storage_root(spark), "vigil", *parts])
 
 
+def dataset_key(data_dir: str) -> str:
+    """Short stable key of an input folder, so outputs of different inputs never mix."""
+    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+
+
+def dataset_path(spark: SparkSession, data_dir: str, *parts: str) -> str:
+    """Path of a result table derived from the tables in ``data_dir``."""
+    return output_path(spark, dataset_key(data_dir), *parts)
+
+
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")

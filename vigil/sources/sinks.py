@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None, mode: str = "overwrite") -> None:
-    writer = df.write.mode(mode).format("parquet")
+    """Write df as the whole table at ``path`` (an overwrite replaces every partition)."""
+    writer = df.write.mode(mode).format("parquet").option("partitionOverwriteMode", "static")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.save(path)
