@@ -134,11 +134,13 @@ def explain(prepared: DataFrame, feature_cols: list[str], trees, weights, id_col
                 continue
             x = pdf[feature_cols].to_numpy(dtype=float)
             phi = attributions(x, trees, weights, n)
-            yield pd.DataFrame({id_col: pdf[id_col].to_numpy(), "attributions": list(phi), "base": base})
+            # Plain lists per row: rows that are views into one 2-D buffer do not
+            # survive the Arrow conversion reliably.
+            yield pd.DataFrame({id_col: pdf[id_col].to_numpy(), "attributions": phi.tolist(), "base": base})
 
     # The work is CPU-bound per row: spread rows over all task slots first.
-    n = int(prepared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    spread = prepared.select(id_col, *feature_cols).repartition(n, id_col)
+    slots = int(prepared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = prepared.select(id_col, *feature_cols).repartition(slots, id_col)
     return spread.mapInPandas(run, schema)
 
 
