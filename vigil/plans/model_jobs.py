@@ -149,7 +149,8 @@ def _stage_paths(spark: SparkSession, path: str) -> list[str]:
     return sorted(str(s.getPath().toString()) for s in fs.listStatus(p))
 
 
-FEATURE_NAMES = F.array(*[F.lit(f) for f in SCREENING_FEATURES])
+def _feature_names():
+    return F.array(*[F.lit(f) for f in SCREENING_FEATURES])
 
 
 def explain_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -157,7 +158,7 @@ def explain_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     wide = _explained(spark, data_dir, read_table(spark, data_dir, "scored_subjects"))
     return wide.select("id", "base", F.posexplode("attributions").alias("pos", "attribution"), "values").select(
         "id",
-        FEATURE_NAMES[F.col("pos")].alias("feature"),
+        _feature_names()[F.col("pos")].alias("feature"),
         F.col("values")[F.col("pos")].alias("value"),
         "attribution",
         "base",
@@ -174,7 +175,7 @@ def global_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
     w = Window.orderBy(F.col("mean_abs_attribution").desc(), F.col("pos"))
     return means.select(
-        FEATURE_NAMES[F.col("pos")].alias("feature"),
+        _feature_names()[F.col("pos")].alias("feature"),
         "mean_abs_attribution",
         F.row_number().over(w).cast("int").alias("rank"),
     )
@@ -184,7 +185,7 @@ def top_contributors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
     """Per subject, the k features with the largest absolute attribution."""
     wide = _explained(spark, data_dir, read_table(spark, data_dir, "scored_subjects"))
     entries = F.transform(
-        F.arrays_zip(F.col("attributions").alias("a"), FEATURE_NAMES.alias("f")),
+        F.arrays_zip(F.col("attributions").alias("a"), _feature_names().alias("f")),
         lambda e, i: F.struct((-F.abs(e["a"])).alias("key"), i.alias("pos"), e["a"].alias("a"), e["f"].alias("f")),
     )
     top = F.slice(F.array_sort(entries), 1, k)
