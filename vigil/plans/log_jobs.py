@@ -22,12 +22,9 @@ def ingest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     Re-running replaces the written days, so every id is stored exactly once.
     """
     prepared = ingest.prepare_log(read_log(spark, data_dir))
-    staged = materialize(spark, prepared, dataset_path(spark, data_dir, "ingest", "staged"))
-    parts = ingest.split_log(staged)
-    log_path = dataset_path(spark, data_dir, "ingest", "prediction_log")
-    ingest.write_log(parts.log, log_path)
-    write_table(parts.quarantine, dataset_path(spark, data_dir, "ingest", "quarantine"))
-    return ingest.read_written_log(spark, log_path)
+    path = dataset_path(spark, data_dir, "ingest", "prediction_log")
+    ingest.write_ingested(prepared, path)
+    return ingest.read_ingested_log(spark, path)
 
 
 def attach_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,6 +7,8 @@ instead of training again.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -54,21 +56,32 @@ def train_register_models(spark: SparkSession, data_dir: str, seed: int = 42) ->
     test = split.filter(F.col("split") == "test").drop("split").cache()
     n_train, n_test = train.count(), test.count()
     prep = models.fit_preparation(train)
-    rows = None
-    for model_type in models.MODEL_TYPES:
+
+    def fit_and_evaluate(model_type: str) -> DataFrame:
         fitted = models.fit_model(train, prep, model_type, n_train, seed)
         path = f"{store}/{model_type}"
         fitted.write().overwrite().save(path)
-        metrics = models.evaluate(models.score(fitted, test)).select(
-            F.lit(model_type).alias("model_type"),
-            F.lit(VERSION).alias("version"),
-            F.lit(n_train).cast("bigint").alias("n_train"),
-            F.lit(n_test).cast("bigint").alias("n_test"),
-            "*",
-            F.lit(model_type == models.CHAMPION_TYPE).alias("is_champion"),
-            F.lit(path).alias("model_path"),
+        return materialize(
+            spark,
+            models.evaluate(models.score(fitted, test)).select(
+                F.lit(model_type).alias("model_type"),
+                F.lit(VERSION).alias("version"),
+                F.lit(n_train).cast("bigint").alias("n_train"),
+                F.lit(n_test).cast("bigint").alias("n_test"),
+                "*",
+                F.lit(model_type == models.CHAMPION_TYPE).alias("is_champion"),
+                F.lit(path).alias("model_path"),
+            ),
+            f"{store}/evaluation_{model_type}",
         )
-        rows = metrics if rows is None else rows.unionByName(metrics)
+
+    # The three fits are independent Spark jobs; submitting them from threads lets
+    # the scheduler interleave their tasks instead of running them one after another.
+    with ThreadPoolExecutor(max_workers=len(models.MODEL_TYPES)) as pool:
+        parts = list(pool.map(fit_and_evaluate, models.MODEL_TYPES))
+    rows = parts[0]
+    for part in parts[1:]:
+        rows = rows.unionByName(part)
     result = materialize(spark, rows, f"{store}/evaluation")
     write_table(test, f"{store}/baseline")
     stamp = F.current_timestamp()

@@ -114,5 +114,55 @@ def write_log(log: DataFrame, path: str) -> None:
     )
 
 
+def write_ingested(prepared: DataFrame, path: str, partitions: int | None = None) -> None:
+    """Write the whole ingest in one pass: ``status=ok`` (the log) and ``status=quarantined``.
+
+    Each row is parsed once and written once. Rows are range-partitioned on
+    (status, day, client_id, ts) and sorted, so each task writes a few day folders,
+    files stay large, and tenant and time min/max statistics let later scans skip files.
+    """
+    n = partitions or int(prepared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    status = F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("quarantined"))
+    rows = prepared.select(
+        "id",
+        "client_id",
+        "prediction_id",
+        "model_name",
+        "ts",
+        F.col("features_map").alias("features"),
+        F.col("prediction_map").alias("prediction"),
+        F.col("confidence_filled").alias("confidence"),
+        F.col("metadata_map").alias("metadata"),
+        "stored_day",
+        "reason",
+        F.when(F.col("reason").isNotNull(), F.col("raw_features")).alias("raw_features"),
+        F.when(F.col("reason").isNotNull(), F.col("raw_prediction")).alias("raw_prediction"),
+        status.alias("status"),
+        # Quarantined rows share one folder; only the log is split by day.
+        F.when(F.col("reason").isNull(), F.col("day")).alias("day"),
+    )
+    order = ["status", "day", "client_id", "ts"]
+    (
+        rows.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "static")
+        .partitionBy("status", "day")
+        .format("parquet")
+        .save(path)
+    )
+
+
+def read_ingested_log(spark, path: str) -> DataFrame:
+    """The ingested log (status=ok) as a day-partitioned table."""
+    return spark.read.option("basePath", path).parquet(path.rstrip("/") + "/status=ok").select(*LOG_COLUMNS)
+
+
+def read_quarantine(spark, path: str) -> DataFrame:
+    return spark.read.option("basePath", path).parquet(path.rstrip("/") + "/status=quarantined").select(
+        "id", "client_id", "model_name", "ts", "raw_features", "raw_prediction", "reason"
+    )
+
+
 def read_written_log(spark, path: str) -> DataFrame:
     return spark.read.parquet(path).select(*LOG_COLUMNS)

@@ -27,8 +27,26 @@ SCREENING_FEATURES = (
 ZERO_MEANS_MISSING = ("glucose", "blood_pressure", "skin_thickness", "insulin", "bmi")
 
 
+# Fact tables whose scans feed CPU-heavy work (JSON parsing, scoring, explanations).
+FACT_TABLES = ("tracked_predictions", "outcome_reports", "scored_subjects", "training_records")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Use every task slot for an input that arrives in fewer splits than slots.
+
+    A large log arrives in thousands of splits and is left alone; a small file with a
+    single row group would otherwise be parsed by one task. Filters and column
+    pruning still reach the scan below the repartition.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    return spark.read.parquet(table_path(data_dir, name))
+    df = spark.read.parquet(table_path(data_dir, name))
+    return spread(df) if name in FACT_TABLES else df
 
 
 def parse_log(log: DataFrame) -> DataFrame:
