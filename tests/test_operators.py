@@ -223,3 +223,30 @@ def test_ks_statistic_matches_brute_force_and_is_symmetric(spark):
     swapped = df.withColumn("side", F.when(F.col("side") == "current", "reference").otherwise("current"))
     assert d == pytest.approx(brute(a, b), abs=1e-12)
     assert drift.ks_statistic(swapped, ["feature"]).first()["statistic"] == pytest.approx(d, abs=1e-12)
+
+
+def test_read_feature_csv_renames_and_keeps_the_features(spark, tmp_path):
+    from vigil.sources.tables import SCREENING_FEATURES, read_feature_csv
+
+    csv = tmp_path / "records.csv"
+    csv.write_text(
+        "Pregnancies,Glucose,BloodPressure,SkinThickness,Insulin,BMI,DiabetesPedigreeFunction,Age,Outcome\n"
+        "6,148,72,35,0,33.6,0.627,50,1\n1,85,66,29,0,26.6,0.351,31,0\n"
+    )
+    df = read_feature_csv(spark, str(csv))
+    assert df.columns == list(SCREENING_FEATURES)
+    assert df.orderBy("age").first()["diabetes_pedigree"] == 0.351
+
+
+def test_read_reports_tolerates_missing_and_corrupt_files(spark, tmp_path):
+    from vigil.sources.tables import read_reports
+
+    schema = "timestamp string, severity string"
+    assert read_reports(spark, str(tmp_path / "absent"), schema).count() == 0
+    folder = tmp_path / "reports"
+    folder.mkdir()
+    (folder / "a.json").write_text('[{"timestamp": "2025-01-01", "severity": "HIGH"}, {"timestamp": "2025-01-02", "severity": "OK"}]')
+    (folder / "b.json").write_text('{"timestamp": "2025-01-03", "sever')  # deliberately truncated for the test
+    rows = read_reports(spark, str(folder), schema).collect()
+    assert sorted(r["severity"] for r in rows if r["severity"]) == ["HIGH", "OK"]
+    assert any(r["_corrupt_record"] for r in rows)

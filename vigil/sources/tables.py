@@ -49,6 +49,40 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(df) if name in FACT_TABLES else df
 
 
+# Headered feature CSV columns that are not plain lower-case names of the log columns.
+CSV_RENAMES = {"bloodpressure": "blood_pressure", "skinthickness": "skin_thickness", "diabetespedigreefunction": "diabetes_pedigree"}
+
+
+def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Headered CSV of screening records: lower-cased names, snake case, eight features as doubles.
+
+    Every column is read as text (no schema inference pass over the data) and the
+    eight features are cast; other columns are dropped.
+    """
+    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
+    named = raw.toDF(*[CSV_RENAMES.get(c.strip().lower(), c.strip().lower()) for c in raw.columns])
+    return named.select(*[F.col(f).try_cast("double").alias(f) for f in SCREENING_FEATURES])
+
+
+def read_reports(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """JSON report files (one object per line or a JSON array per file) with a fixed schema.
+
+    A missing path gives no rows; corrupt records are kept with NULL fields
+    (PERMISSIVE mode) and their text in ``_corrupt_record``.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    if not p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p):
+        return spark.createDataFrame([], schema + ", _corrupt_record string")
+    return (
+        spark.read.schema(schema + ", _corrupt_record string")
+        .option("mode", "PERMISSIVE")
+        .option("multiLine", "true")
+        .option("columnNameOfCorruptRecord", "_corrupt_record")
+        .json(path)
+    )
+
+
 def parse_log(log: DataFrame) -> DataFrame:
     """Prediction log with its JSON columns parsed once into maps.
 
