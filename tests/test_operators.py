@@ -250,3 +250,18 @@ def test_read_reports_tolerates_missing_and_corrupt_files(spark, tmp_path):
     rows = read_reports(spark, str(folder), schema).collect()
     assert sorted(r["severity"] for r in rows if r["severity"]) == ["HIGH", "OK"]
     assert any(r["_corrupt_record"] for r in rows)
+
+
+def test_bucketed_cumulative_sums_match_a_window(spark):
+    from pyspark.sql import Window
+
+    from vigil.operators.sequence import cumulative_sums, quantile_bucket
+
+    rows = [("g1" if i % 4 else "g2", float((i * 7919) % 503), 1 + i % 3) for i in range(2000)]
+    df = spark.createDataFrame(rows, "g string, v double, c long").groupBy("g", "v").agg(F.sum("c").alias("c"))
+    bucketed = quantile_bucket(df, ["g"], "v", buckets=16, min_rows=10)
+    assert bucketed.select("_bucket").distinct().count() > 1
+    got = {(r["g"], r["v"]): r["cum_c"] for r in cumulative_sums(bucketed, ["g"], "_bucket", ["v"], ["c"]).collect()}
+    w = Window.partitionBy("g").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    want = {(r["g"], r["v"]): r["s"] for r in df.withColumn("s", F.sum("c").over(w)).collect()}
+    assert got == want

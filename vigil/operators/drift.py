@@ -58,7 +58,7 @@ def ks_statistic(values: DataFrame, group: list[str]) -> DataFrame:
         F.col("n").cast("bigint").alias("n"),
         F.col("m").cast("bigint").alias("m"),
         "h",
-        (F.col("h").cast("double") / (F.col("n").cast("double") * F.col("m").cast("double"))).alias("statistic"),
+        F.try_divide(F.col("h").cast("double"), F.col("n").cast("double") * F.col("m").cast("double")).alias("statistic"),
     )
 
 

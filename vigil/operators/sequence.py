@@ -20,7 +20,14 @@ BROADCAST_MAX_ROWS = 2_000_000
 
 
 def join_small(big: DataFrame, small: DataFrame, on, how: str = "inner", max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Join a derived small table, broadcasting it only after checking its size."""
+    """Join a derived table that is usually small, broadcasting it only when it is.
+
+    With adaptive execution on, the join is planned normally and Spark switches it to
+    a broadcast at run time from the measured size of the small side (falling back to
+    a shuffle join when it is large). Without it, the row count is checked first.
+    """
+    if big.sparkSession.conf.get("spark.sql.adaptive.enabled", "true").lower() == "true":
+        return big.join(small, on, how)
     small = small.cache()
     if small.count() <= max_rows:
         small = F.broadcast(small)
@@ -55,17 +62,31 @@ def running_count(df: DataFrame, key: str, order: list[str], name: str = "runnin
     return counted.withColumnRenamed("cum__one", name).drop("_bucket", "_one")
 
 
-def quantile_bucket(df: DataFrame, group: list[str], value: str, buckets: int = 256, accuracy: int = 10000) -> DataFrame:
+# Groups with more rows than this are split into quantile buckets; smaller groups
+# fit one task comfortably and keep a single bucket.
+BUCKET_MIN_ROWS = 100_000
+
+
+def quantile_bucket(
+    df: DataFrame, group: list[str], value: str, buckets: int = 256, accuracy: int = 10000, min_rows: int = BUCKET_MIN_ROWS
+) -> DataFrame:
     """Add ``_bucket``: quantile range of ``value`` within ``group`` (monotone in value).
 
-    Boundaries come from one approximate-percentile pass per group (bounded memory);
-    equal values always share a bucket.
+    Only groups with more than ``min_rows`` rows are split; their boundaries come from
+    one approximate-percentile pass (bounded memory). Equal values share a bucket.
     """
     probs = [i / buckets for i in range(1, buckets)]
-    bounds = df.groupBy(*group).agg(F.percentile_approx(value, probs, accuracy).alias("_bounds"))
-    joined = join_small(df, bounds, group)
+    sizes = df.groupBy(*group).agg(F.count(F.lit(1)).alias("_rows"))
+    big = sizes.filter(F.col("_rows") > min_rows).select(*group)
+    bounds = (
+        df.join(big, group, "left_semi")
+        .groupBy(*group)
+        .agg(F.percentile_approx(value, probs, accuracy).alias("_bounds"))
+    )
+    joined = join_small(df, bounds, group, "left")
     v = F.col(value)
-    return joined.withColumn("_bucket", F.size(F.filter("_bounds", lambda b: b < v))).drop("_bounds")
+    bucket = F.when(F.col("_bounds").isNull(), F.lit(0)).otherwise(F.size(F.filter("_bounds", lambda b: b < v)))
+    return joined.withColumn("_bucket", bucket).drop("_bounds")
 
 
 def top_n_per_key(df: DataFrame, keys: list[str], order: list[Column], n: int | None, name: str = "rank") -> DataFrame:
