@@ -145,7 +145,7 @@ def evaluate(scored: DataFrame, label: str = "outcome") -> DataFrame:
         "fn",
         "tp",
     )
-    return metrics.crossJoin(roc_auc(scored, label))
+    return metrics.withColumn("roc_auc", roc_auc(scored, label).scalar())
 
 
 class ScoredBatch(NamedTuple):

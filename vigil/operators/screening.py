@@ -154,10 +154,10 @@ def system_health(scored_t: DataFrame, as_of: str, recent: int = 50, band: float
         F.max(t).alias("last"),
         F.avg("confidence").alias("overall_confidence"),
     )
-    newest = scored_t.orderBy(t.desc(), F.col("id").desc()).limit(recent).agg(F.avg("confidence").alias("recent_confidence"))
+    newest = scored_t.orderBy(t.desc(), F.col("id").desc()).limit(recent).agg(F.avg("confidence")).scalar()
     span_hours = (F.unix_micros(F.col("last")) - F.unix_micros(F.col("first"))) / F.lit(3_600_000_000.0)
     rc, oc = F.col("recent_confidence"), F.col("overall_confidence")
-    return totals.crossJoin(newest).select(
+    return totals.withColumn("recent_confidence", newest).select(
         F.col("total").cast("bigint").alias("total"),
         "last_hour",
         "last_24h",
@@ -285,8 +285,8 @@ def medians(records: DataFrame) -> DataFrame:
 
 def impute_with(records: DataFrame, meds: DataFrame) -> DataFrame:
     """Missing values (NULL, NaN, sentinel zeros) replaced by the given medians."""
-    m = meds.select(*[F.col(f).alias(f"_med_{f}") for f in SCREENING_FEATURES])
-    joined = records.crossJoin(F.broadcast(m))
+    m = meds.select(F.struct(*SCREENING_FEATURES)).scalar()
+    joined = records.select("*", *[m.getField(f).alias(f"_med_{f}") for f in SCREENING_FEATURES])
     return joined.select(
         *[c for c in records.columns if c not in SCREENING_FEATURES and c != "outcome"],
         *[F.when(missing_mask(f), F.col(f"_med_{f}")).otherwise(F.col(f)).alias(f) for f in SCREENING_FEATURES],
@@ -318,8 +318,9 @@ def stratified_split(records: DataFrame, label: str = "outcome", test_share_tent
 
 def standardize_with(imputed: DataFrame, stats: DataFrame) -> DataFrame:
     """z = (v - mean) / population sd, 0 for a constant column."""
-    s = stats.select(*[F.col(f"mean_{f}") for f in SCREENING_FEATURES], *[F.col(f"sd_{f}") for f in SCREENING_FEATURES])
-    joined = imputed.crossJoin(F.broadcast(s))
+    names = [f"mean_{f}" for f in SCREENING_FEATURES] + [f"sd_{f}" for f in SCREENING_FEATURES]
+    s = stats.select(F.struct(*names)).scalar()
+    joined = imputed.select("*", *[s.getField(n).alias(n) for n in names])
     return joined.select(
         *[c for c in imputed.columns if c not in SCREENING_FEATURES and c != "outcome"],
         *[

@@ -75,10 +75,10 @@ def retrain_evaluation(
 
     scored = read_scoring_log(spark, data_dir)
     sample = top_n_per_key(scored.withColumn("_all", F.lit(1)), ["_all"], [F.col("t").desc(), F.col("id").desc()], 100)
-    quality = screening.quality_profile(sample.drop("_all", "rank")).agg(F.first("quality_score").alias("quality_score"))
+    quality = screening.quality_profile(sample.drop("_all", "rank")).agg(F.first("quality_score")).scalar()
 
     base = current.select(*KEYS, "total").join(degradation.select(*KEYS, "accuracy", "degraded", "severity"), KEYS, "left")
-    base = base.join(drift, KEYS, "left").crossJoin(F.broadcast(quality))
+    base = base.join(drift, KEYS, "left").withColumn("quality_score", quality)
     trigger = F.struct
     triggers = F.array_compact(
         F.array(
