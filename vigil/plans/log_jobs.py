@@ -37,6 +37,30 @@ def attach_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     return labelled
 
 
+def outcome_rejections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tenant: outcome reports set aside as duplicates or as matching no prediction.
+
+    A data-feedback view for tenants: how many of their ground-truth reports were
+    not used, and why.
+    """
+    result = attach(read_log(spark, data_dir), read_table(spark, data_dir, "outcome_reports"))
+    rejected = result.duplicates.select("client_id", "reason").unionByName(result.not_found.select("client_id", "reason"))
+    return rejected.groupBy("client_id").agg(
+        F.sum(F.when(F.col("reason") == "duplicate", 1).otherwise(0)).cast("bigint").alias("duplicates"),
+        F.sum(F.when(F.col("reason") == "not_found", 1).otherwise(0)).cast("bigint").alias("not_found"),
+    )
+
+
+def ingest_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per tenant and reason: rows of the prediction log that ingest quarantines."""
+    prepared = ingest.prepare_log(read_log(spark, data_dir))
+    return (
+        prepared.filter(F.col("reason").isNotNull())
+        .groupBy("client_id", "reason")
+        .agg(F.count(F.lit(1)).cast("bigint").alias("rows"), F.min("id").alias("first_id"))
+    )
+
+
 def labelled_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Labelled log without writing side outputs (input of performance jobs)."""
     return attach(parse_log(read_log(spark, data_dir)), read_table(spark, data_dir, "outcome_reports")).labelled

@@ -221,3 +221,24 @@ SELECT client_id, count(*) FILTER (WHERE ts < {AS_OF_SQL} - INTERVAL 90 DAY) AS
        count(*) FILTER (WHERE ts >= {AS_OF_SQL} - INTERVAL 90 DAY) AS kept
 FROM tracked_predictions GROUP BY client_id
 """
+
+OUTCOME_REJECTIONS_SQL = """
+WITH ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY client_id, prediction_id
+                               ORDER BY outcome_timestamp, actual_outcome, outcome_recorded_by NULLS LAST) AS rn
+  FROM outcome_reports),
+pairs AS (SELECT DISTINCT client_id, prediction_id FROM tracked_predictions WHERE prediction_id IS NOT NULL),
+r AS (SELECT ranked.client_id, ranked.rn, p.client_id IS NOT NULL AS matched
+      FROM ranked LEFT JOIN pairs p ON p.client_id = ranked.client_id AND p.prediction_id = ranked.prediction_id)
+SELECT client_id, count(*) FILTER (WHERE matched AND rn > 1) AS duplicates, count(*) FILTER (WHERE NOT matched) AS not_found
+FROM r GROUP BY client_id HAVING count(*) FILTER (WHERE (matched AND rn > 1) OR NOT matched) > 0
+"""
+
+INGEST_QUARANTINE_SQL = f"""
+WITH r AS (
+  SELECT client_id, id,
+         CASE WHEN NOT {IS_OBJECT_SQL.format(x='features')} THEN 'features is not a JSON object'
+              WHEN NOT {IS_OBJECT_SQL.format(x='prediction')} THEN 'prediction is not a JSON object' END AS reason
+  FROM tracked_predictions)
+SELECT client_id, reason, count(*) AS rows, min(id) AS first_id FROM r WHERE reason IS NOT NULL GROUP BY 1, 2
+"""
