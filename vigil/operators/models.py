@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.bands import risk_level
-from vigil.functions.numeric import count_if, f1, r4, safe_div
+from vigil.functions.numeric import count_if, f1, r4, rnd, safe_div
 from vigil.operators import screening
 from vigil.operators.sequence import cumulative_sums, quantile_bucket
 from vigil.sources.tables import SCREENING_FEATURES, ZERO_MEANS_MISSING
@@ -252,8 +252,8 @@ def counterfactuals(model: PipelineModel, subjects: DataFrame, target: int = 0,
     changes = F.map_from_entries(
         F.array_compact(
             F.array(
-                F.when(F.abs(dg) > 0.01, F.struct(F.lit("glucose"), F.round(dg, 2))),
-                F.when(F.abs(dbmi) > 0.01, F.struct(F.lit("bmi"), F.round(dbmi, 2))),
+                F.when(F.abs(dg) > 0.01, F.struct(F.lit("glucose"), rnd(dg, 2))),
+                F.when(F.abs(dbmi) > 0.01, F.struct(F.lit("bmi"), rnd(dbmi, 2))),
             )
         )
     )

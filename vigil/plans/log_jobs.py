@@ -19,7 +19,8 @@ from vigil.sources.tables import parse_log, read_log, read_table
 def ingest_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed, day-partitioned prediction log with a quarantine of unparseable rows.
 
-    Re-running replaces the written days, so every id is stored exactly once.
+    One pass writes both (``status=ok`` and ``status=quarantined``); a re-run or a
+    retried job replaces the whole written table, so every id is stored exactly once.
     """
     prepared = ingest.prepare_log(read_log(spark, data_dir))
     path = dataset_path(spark, data_dir, "ingest", "prediction_log")

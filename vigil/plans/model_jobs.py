@@ -13,6 +13,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vigil.functions.numeric import r4
 from vigil.operators import explain, models, screening
 from vigil.session import dataset_path
 from vigil.sources.sinks import materialize, write_run_partition, write_table
@@ -206,7 +207,7 @@ def top_contributors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
         "id",
         (F.col("p") + 1).cast("int").alias("position"),
         F.col("e.f").alias("feature"),
-        F.round(F.col("e.a"), 4).alias("attribution"),
+        r4(F.col("e.a")).alias("attribution"),
         F.when(F.col("e.a") > 0, F.lit("increases risk")).otherwise(F.lit("decreases risk")).alias("direction"),
     )
 
