@@ -98,7 +98,14 @@ def retention_cleanup(spark: SparkSession, data_dir: str, as_of: str = AS_OF, re
     kept rows and loses the day folders that became empty.
     """
     log_path = dataset_path(spark, data_dir, "retention", "prediction_log")
-    stored = read_log(spark, data_dir).withColumn("day", F.to_date("ts"))
+    slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    # Contiguous day ranges per task: a few large files per day instead of one per task and day.
+    stored = (
+        read_log(spark, data_dir)
+        .withColumn("day", F.to_date("ts"))
+        .repartitionByRange(slots, "day", "client_id", "ts")
+        .sortWithinPartitions("day", "client_id", "ts")
+    )
     write_table(stored, log_path, ["day"])
     counts = retention.apply_retention(spark, log_path, as_of, retention_days)
     return counts.select("client_id", "deleted", "kept")
