@@ -16,7 +16,7 @@ feature, never by row count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.bands import FAVOURABLE_CLASSES, NEGATIVE_CLASSES, fairness_band
@@ -371,6 +371,3 @@ def mitigation_strategies(assessment: DataFrame) -> DataFrame:
         .select(*scope, (F.col("pos") + 1).cast("int").alias("position"), "s.strategy", "s.priority")
     )
 
-
-def rank_within(df: DataFrame, partition: list[str], order: list[Column], name: str = "rank") -> DataFrame:
-    return df.withColumn(name, F.row_number().over(Window.partitionBy(*partition).orderBy(*order)))

@@ -2,8 +2,6 @@
 training-record jobs in :mod:`vigil.plans.screening_jobs`. Tests compare the jobs
 with these statements."""
 
-SCREENING_FEATURES_SQL_LIST = "pregnancies, glucose, blood_pressure, skin_thickness, insulin, bmi, diabetes_pedigree, age"
-
 RISK_LEVEL_SQL = """
 SELECT id,
        CASE WHEN prediction = 1 AND confidence > 0.8::DOUBLE THEN 'HIGH'
@@ -218,10 +216,3 @@ SELECT feature, missing, missing_share, mean, std, outliers, outlier_share, rang
 FROM pen
 """
 )
-
-APPROX_OUTLIER_COUNTS_SQL = """
-SELECT feature, count(*) AS n_present
-FROM (UNPIVOT scored_subjects ON pregnancies, glucose, blood_pressure, skin_thickness, insulin, bmi, diabetes_pedigree, age
-      INTO NAME feature VALUE value)
-WHERE NOT isnan(value) GROUP BY feature
-"""

@@ -12,8 +12,9 @@ Rules shared by the batch and streaming ingest:
   prediction's numeric 'probability', else NULL;
 * ``day`` is the UTC date of ts; the stored date_partition is kept as stored_day.
 
-Writing uses dynamic partition overwrite on ``day``, so a retried or restarted
-batch replaces the days it writes instead of adding a second copy of any id.
+The batch ingest writes log and quarantine in one pass and replaces the whole table,
+so a retried or restarted job never adds a second copy of any id; the streaming
+ingest writes one folder per micro-batch, which a replayed batch replaces.
 """
 
 from __future__ import annotations
@@ -103,17 +104,6 @@ def ingest_predictions(raw: DataFrame) -> Ingested:
     return split_log(prepare_log(raw))
 
 
-def write_log(log: DataFrame, path: str) -> None:
-    """Write (or re-write) the log partitioned by day; rewritten days are replaced."""
-    (
-        log.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("day")
-        .format("parquet")
-        .save(path)
-    )
-
-
 def write_ingested(prepared: DataFrame, path: str, partitions: int | None = None) -> None:
     """Write the whole ingest in one pass: ``status=ok`` (the log) and ``status=quarantined``.
 
@@ -163,6 +153,3 @@ def read_quarantine(spark, path: str) -> DataFrame:
         "id", "client_id", "model_name", "ts", "raw_features", "raw_prediction", "reason"
     )
 
-
-def read_written_log(spark, path: str) -> DataFrame:
-    return spark.read.parquet(path).select(*LOG_COLUMNS)
