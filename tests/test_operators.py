@@ -265,3 +265,33 @@ def test_bucketed_cumulative_sums_match_a_window(spark):
     w = Window.partitionBy("g").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     want = {(r["g"], r["v"]): r["s"] for r in df.withColumn("s", F.sum("c").over(w)).collect()}
     assert got == want
+
+
+def test_rate_limit_sessions_match_a_sequential_scan(spark):
+    import random
+
+    rnd = random.Random(5)
+    base = dt.datetime(2025, 3, 1)
+    rows, i = [], 0
+    for client, n in (("hot", 900), ("a", 60), ("b", 25)):
+        t = 0.0
+        for _ in range(n):
+            # Bursts with pauses, some longer than the window, across hour boundaries.
+            t += rnd.choice([0.5, 1.0, 2.0, 5.0, 20.0, 61.0, 300.0, 1800.0])
+            rows.append((i, client, base + dt.timedelta(seconds=t)))
+            i += 1
+    rows.append((i, "hot", rows[5][2]))  # an exact timestamp tie, broken by id
+    log = spark.createDataFrame(rows, "id bigint, client_id string, ts timestamp")
+    split = {r["id"]: (r["window_start"], r["allowed"]) for r in rate_limit_flags(log, 3, 60, hot_rows=0).collect()}
+    whole = {r["id"]: (r["window_start"], r["allowed"]) for r in rate_limit_flags(log, 3, 60).collect()}
+
+    want = {}
+    for client in {r[1] for r in rows}:
+        start, count = None, 0
+        for rid, _, ts in sorted((r for r in rows if r[1] == client), key=lambda r: (r[2], r[0])):
+            if start is None or (ts - start).total_seconds() >= 60:
+                start, count = ts, 0
+            count += 1
+            want[rid] = (start, count <= 3)
+    assert split == want
+    assert whole == want

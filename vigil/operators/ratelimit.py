@@ -6,10 +6,12 @@ window the first ``limit`` calls are allowed; rejected calls count but never ext
 or reopen a window.
 
 Each window's start depends on the previous window, so neither ``window`` nor
-``session_window`` expresses it. The log is hash-partitioned by tenant and sorted
-by (tenant, ts, id); one Arrow-batched pass per partition carries only the current
-window (start, count) per tenant, so memory stays bounded by the batch size even
-for a tenant with a third of all calls.
+``session_window`` expresses it. The chain does restart at every gap of at least one
+window between consecutive calls of a tenant (the open window has then expired), so
+a tenant's calls split into independent sessions. Session starts are found with
+skew-safe bucketed lags; sessions are spread over tasks and each is scanned in
+(ts, id) order by an Arrow-batched pass that keeps only the current window. Only a
+tenant that never pauses for a whole window stays in one task.
 """
 
 from __future__ import annotations
@@ -19,10 +21,12 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vigil.functions.executor import ship_by_value
+from vigil.operators.sequence import cumulative_sums, join_small
 
 ship_by_value(sys.modules[__name__])
 
@@ -38,27 +42,25 @@ OUTPUT_SCHEMA = T.StructType(
 
 
 class WindowState:
-    """Open window per tenant: start (epoch microseconds) and calls counted."""
+    """The open window of the session being scanned: key, start (epoch µs), count."""
 
     def __init__(self):
-        self.start: dict[str, int] = {}
-        self.count: dict[str, int] = {}
+        self.key = None
+        self.start: int | None = None
+        self.count = 0
 
-    def scan(self, clients: np.ndarray, micros: np.ndarray, limit: int, window_us: int):
+    def scan(self, keys: list, micros: np.ndarray, limit: int, window_us: int):
         starts = np.empty(len(micros), dtype=np.int64)
         allowed = np.empty(len(micros), dtype=bool)
-        start, count = self.start, self.count
         for i in range(len(micros)):
-            c, t = clients[i], int(micros[i])
-            s = start.get(c)
-            if s is None or t - s >= window_us:
-                s = t
-                start[c] = t
-                count[c] = 0
-            n = count[c] + 1
-            count[c] = n
-            starts[i] = s
-            allowed[i] = n <= limit
+            k, t = keys[i], int(micros[i])
+            if k != self.key:
+                self.key, self.start, self.count = k, None, 0
+            if self.start is None or t - self.start >= window_us:
+                self.start, self.count = t, 0
+            self.count += 1
+            starts[i] = self.start
+            allowed[i] = self.count <= limit
         return starts, allowed
 
 
@@ -72,13 +74,15 @@ def _from_micros(micros: np.ndarray) -> pd.Series:
 
 
 def flag_partition(batches: Iterator[pd.DataFrame], limit: int, window_seconds: int, state: WindowState | None = None):
+    """Scan batches sorted by (client_id, session, ts, id)."""
     state = state or WindowState()
     window_us = int(window_seconds) * 1_000_000
     for pdf in batches:
         if pdf.empty:
             continue
         micros = _to_micros(pdf["ts"])
-        starts, allowed = state.scan(pdf["client_id"].to_numpy(), micros, limit, window_us)
+        keys = list(zip(pdf["client_id"].tolist(), pdf["_session"].tolist()))
+        starts, allowed = state.scan(keys, micros, limit, window_us)
         yield pd.DataFrame(
             {
                 "id": pdf["id"].to_numpy(),
@@ -90,13 +94,51 @@ def flag_partition(batches: Iterator[pd.DataFrame], limit: int, window_seconds:
         )
 
 
-def rate_limit_flags(log: DataFrame, limit: int = 100, window_seconds: int = 60, partitions: int | None = None) -> DataFrame:
-    """One row per call with its window start and whether it is allowed."""
+def sessions(calls: DataFrame, window_seconds: int) -> DataFrame:
+    """Add ``_session``: per tenant, the number of session starts up to the call.
+
+    A call starts a session when it is the tenant's first or comes at least one
+    window after the tenant's previous call. Lags are taken within hour buckets and
+    the first call of a bucket looks at the previous bucket's last call, so no task
+    holds a whole tenant.
+    """
+    window_us = int(window_seconds) * 1_000_000
+    b = calls.withColumn("_hour", F.date_trunc("hour", F.col("ts")))
+    prev = F.lag("ts").over(Window.partitionBy("client_id", "_hour").orderBy("ts", "id"))
+    local = b.withColumn("_prev", prev)
+    last = b.groupBy("client_id", "_hour").agg(F.max("ts").alias("_last"))
+    before = last.withColumn("_before", F.lag("_last").over(Window.partitionBy("client_id").orderBy("_hour")))
+    joined = join_small(local, before.select("client_id", "_hour", "_before"), ["client_id", "_hour"])
+    previous = F.coalesce(F.col("_prev"), F.col("_before"))
+    starts = previous.isNull() | (F.unix_micros(F.col("ts")) - F.unix_micros(previous) >= F.lit(window_us))
+    flagged = joined.withColumn("_start", starts.cast("bigint")).drop("_prev", "_before")
+    counted = cumulative_sums(flagged, ["client_id"], "_hour", ["ts", "id"], ["_start"])
+    return counted.withColumnRenamed("cum__start", "_session").drop("_hour", "_start")
+
+
+# A tenant with more calls than this is split into sessions before the scan.
+HOT_TENANT_ROWS = 1_000_000
+
+
+def rate_limit_flags(
+    log: DataFrame,
+    limit: int = 100,
+    window_seconds: int = 60,
+    partitions: int | None = None,
+    hot_rows: int = HOT_TENANT_ROWS,
+) -> DataFrame:
+    """One row per call with its window start and whether it is allowed.
+
+    One small aggregate finds the busiest tenant; when it has more than ``hot_rows``
+    calls, tenants are split into sessions first, otherwise each tenant is one scan.
+    """
     spark = log.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    calls = (
-        log.select("id", "client_id", "ts")
-        .repartition(n, "client_id")
-        .sortWithinPartitions("client_id", "ts", "id")
-    )
-    return calls.mapInPandas(lambda it: flag_partition(it, limit, window_seconds), OUTPUT_SCHEMA)
+    calls = log.select("id", "client_id", "ts")
+    busiest = calls.groupBy("client_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
+    if busiest > hot_rows:
+        keyed = sessions(calls, window_seconds)
+    else:
+        keyed = calls.withColumn("_session", F.lit(0).cast("bigint"))
+    ordered = keyed.repartition(n, "client_id", "_session").sortWithinPartitions("client_id", "_session", "ts", "id")
+    return ordered.mapInPandas(lambda it: flag_partition(it, limit, window_seconds), OUTPUT_SCHEMA)
