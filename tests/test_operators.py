@@ -229,13 +229,14 @@ def test_read_feature_csv_renames_and_keeps_the_features(spark, tmp_path):
     from vigil.sources.tables import SCREENING_FEATURES, read_feature_csv
 
     csv = tmp_path / "records.csv"
+    # Two made-up records for the test.
     csv.write_text(
         "Pregnancies,Glucose,BloodPressure,SkinThickness,Insulin,BMI,DiabetesPedigreeFunction,Age,Outcome\n"
-        "6,148,72,35,0,33.6,0.627,50,1\n1,85,66,29,0,26.6,0.351,31,0\n"
+        "2,111,70,20,0,30.5,0.5,44,1\n3,99,60,0,90,25.0,0.25,33,0\n"
     )
     df = read_feature_csv(spark, str(csv))
     assert df.columns == list(SCREENING_FEATURES)
-    assert df.orderBy("age").first()["diabetes_pedigree"] == 0.351
+    assert df.orderBy("age").first()["diabetes_pedigree"] == 0.25
 
 
 def test_read_reports_tolerates_missing_and_corrupt_files(spark, tmp_path):
