@@ -216,3 +216,32 @@ SELECT feature, missing, missing_share, mean, std, outliers, outlier_share, rang
 FROM pen
 """
 )
+
+_NUMERIC_JSON = "('DOUBLE', 'UBIGINT', 'BIGINT')"
+_INTEGER_JSON = "('UBIGINT', 'BIGINT')"
+
+LOAD_REPORT_HISTORY_SQL = f"""
+WITH a AS (
+  SELECT *, CASE WHEN coalesce(json_valid(metrics), false) AND json_type(metrics) = 'OBJECT' THEN metrics END AS m
+  FROM fairness_audits),
+g AS (
+  SELECT id, m, unnest(json_keys(m, '$.groups')) AS k
+  FROM a WHERE json_type(m -> '$.groups') = 'OBJECT'),
+gv AS (
+  SELECT id, k, m -> ('$.groups."' || k || '"') AS v FROM g),
+gm AS (
+  SELECT id, map_from_entries(list({{'k': k, 'v': {{
+           'sample_size': CASE WHEN json_type(v -> '$.sample_size') IN {_INTEGER_JSON} THEN CAST(v ->> '$.sample_size' AS BIGINT) END,
+           'positive_rate': CASE WHEN json_type(v -> '$.positive_rate') IN {_NUMERIC_JSON} THEN CAST(v ->> '$.positive_rate' AS DOUBLE) END,
+           'avg_confidence': CASE WHEN json_type(v -> '$.avg_confidence') IN {_NUMERIC_JSON} THEN CAST(v ->> '$.avg_confidence' AS DOUBLE) END
+         }}}})) AS groups
+  FROM gv GROUP BY id)
+SELECT a.id, a.client_id, a.timestamp, a.model_name, a.protected_attribute, a.status, a.m IS NOT NULL AS parse_ok,
+       CASE WHEN json_type(a.m -> '$.disparate_impact') IN {_NUMERIC_JSON}
+            THEN CAST(a.m ->> '$.disparate_impact' AS DOUBLE) END AS disparate_impact,
+       CASE WHEN json_type(a.m -> '$.passes_80_rule') = 'BOOLEAN'
+            THEN CAST(a.m ->> '$.passes_80_rule' AS BOOLEAN) END AS passes_80_rule,
+       gm.groups,
+       CAST(coalesce(cardinality(gm.groups), 0) AS INTEGER) AS n_groups
+FROM a LEFT JOIN gm USING (id)
+"""
