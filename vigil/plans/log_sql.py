@@ -242,3 +242,17 @@ WITH r AS (
   FROM tracked_predictions)
 SELECT client_id, reason, count(*) AS rows, min(id) AS first_id FROM r WHERE reason IS NOT NULL GROUP BY 1, 2
 """
+
+# Window chain per tenant as a recursive walk over its calls in (ts, id) order.
+RATE_LIMIT_FLAGS_SQL = """
+WITH RECURSIVE c AS (
+  SELECT id, client_id, ts, row_number() OVER (PARTITION BY client_id ORDER BY ts, id) AS rn FROM tracked_predictions),
+r AS (
+  SELECT id, client_id, ts, rn, ts AS ws, 1 AS cnt FROM c WHERE rn = 1
+  UNION ALL
+  SELECT c.id, c.client_id, c.ts, c.rn,
+         CASE WHEN c.ts >= r.ws + INTERVAL 60 SECOND THEN c.ts ELSE r.ws END,
+         CASE WHEN c.ts >= r.ws + INTERVAL 60 SECOND THEN 1 ELSE r.cnt + 1 END
+  FROM r JOIN c ON c.client_id = r.client_id AND c.rn = r.rn + 1)
+SELECT id, client_id, ts, ws AS window_start, cnt <= 100 AS allowed FROM r
+"""

@@ -245,3 +245,17 @@ SELECT a.id, a.client_id, a.timestamp, a.model_name, a.protected_attribute, a.st
        CAST(coalesce(cardinality(gm.groups), 0) AS INTEGER) AS n_groups
 FROM a LEFT JOIN gm USING (id)
 """
+
+EXPORT_LOG_CSV_SQL = """
+SELECT id, CAST(timestamp AS TIMESTAMP) AS ts, patient_id,
+       CASE WHEN isnan(pregnancies) THEN NULL ELSE pregnancies END AS pregnancies,
+       CASE WHEN isnan(glucose) THEN NULL ELSE glucose END AS glucose,
+       CASE WHEN isnan(blood_pressure) THEN NULL ELSE blood_pressure END AS blood_pressure,
+       CASE WHEN isnan(skin_thickness) THEN NULL ELSE skin_thickness END AS skin_thickness,
+       CASE WHEN isnan(insulin) THEN NULL ELSE insulin END AS insulin,
+       CASE WHEN isnan(bmi) THEN NULL ELSE bmi END AS bmi,
+       CASE WHEN isnan(diabetes_pedigree) THEN NULL ELSE diabetes_pedigree END AS diabetes_pedigree,
+       CASE WHEN isnan(age) THEN NULL ELSE age END AS age,
+       prediction, prediction_label, confidence, model_version
+FROM scored_subjects
+"""
