@@ -256,3 +256,32 @@ r AS (
   FROM r JOIN c ON c.client_id = r.client_id AND c.rn = r.rn + 1)
 SELECT id, client_id, ts, ws AS window_start, cnt <= 100 AS allowed FROM r
 """
+
+_MAP_OF = """
+{name}_keys AS (SELECT id, {col}, unnest(json_keys({col})) AS k FROM t WHERE {IS_OBJ}),
+{name}_map AS (SELECT id, map_from_entries(list({{'k': k, 'v': json_extract_string({col}, '$."' || k || '"')}})) AS m
+               FROM {name}_keys GROUP BY id)
+"""
+
+INGEST_PREDICTIONS_SQL = (
+    "WITH t AS (SELECT * FROM tracked_predictions WHERE "
+    + IS_OBJECT_SQL.format(x="features")
+    + " AND "
+    + IS_OBJECT_SQL.format(x="prediction")
+    + "),"
+    + _MAP_OF.format(name="f", col="features", IS_OBJ=IS_OBJECT_SQL.format(x="features"))
+    + ","
+    + _MAP_OF.format(name="p", col="prediction", IS_OBJ=IS_OBJECT_SQL.format(x="prediction"))
+    + ","
+    + _MAP_OF.format(name="md", col="metadata", IS_OBJ=IS_OBJECT_SQL.format(x="metadata"))
+    + f"""
+SELECT t.id, t.client_id, coalesce(t.prediction_id, 'pred_auto_' || CAST(t.id AS VARCHAR)) AS prediction_id, t.model_name, t.ts,
+       CAST(t.ts AS DATE) AS day,
+       coalesce(f_map.m, CAST(MAP {{}} AS MAP(VARCHAR, VARCHAR))) AS features,
+       coalesce(p_map.m, CAST(MAP {{}} AS MAP(VARCHAR, VARCHAR))) AS prediction,
+       coalesce(t.confidence, {NUMBER_OF_SQL.format(x="(t.prediction ->> '$.probability')")}) AS confidence,
+       coalesce(md_map.m, CAST(MAP {{}} AS MAP(VARCHAR, VARCHAR))) AS metadata,
+       t.date_partition AS stored_day
+FROM t LEFT JOIN f_map USING (id) LEFT JOIN p_map USING (id) LEFT JOIN md_map USING (id)
+"""
+)
