@@ -6,7 +6,7 @@ import pytest
 
 from oracle import compare, duck
 
-FAMILIES = ("log", "screening", "performance", "fairness", "governance", "compliance", "drift")
+FAMILIES = ("log", "screening", "performance", "fairness", "governance", "compliance", "drift", "stream")
 
 
 def _pairs():
