@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,9 +26,15 @@ def monitoring_sweep(spark: SparkSession, data_dir: str, as_of: str = AS_OF) ->
     Runs the fairness audit, drift alert and performance snapshot jobs (which write
     their audits, alerts and snapshots) and joins their per-model results.
     """
-    fairness = fairness_jobs.fairness_audit_run(spark, data_dir, as_of)
-    drift = drift_jobs.drift_alert_run(spark, data_dir, as_of)
-    perf = performance_jobs.performance_snapshot_run(spark, data_dir, as_of)
+    # The three runs are independent Spark jobs; submitting them together lets the
+    # scheduler interleave their stages.
+    with ThreadPoolExecutor(max_workers=3) as pool:
+        runs = [
+            pool.submit(fairness_jobs.fairness_audit_run, spark, data_dir, as_of),
+            pool.submit(drift_jobs.drift_alert_run, spark, data_dir, as_of),
+            pool.submit(performance_jobs.performance_snapshot_run, spark, data_dir, as_of),
+        ]
+        fairness, drift, perf = (r.result() for r in runs)
     coverage = log_jobs.outcome_coverage(spark, data_dir)
     models = read_log(spark, data_dir).filter(F.col("model_name").isNotNull()).select(*KEYS).distinct()
     gender = fairness.filter(F.col("attribute") == "gender").select(*KEYS, F.col("status").alias("fairness_status"))
