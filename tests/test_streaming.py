@@ -1,8 +1,9 @@
 """Streams over several micro-batches, stopped and restarted, equal the batch jobs."""
 
 import datetime as dt
-from collections import Counter
 import json
+import random
+from collections import Counter
 import os
 import tempfile
 
@@ -101,13 +102,15 @@ def test_rate_limit_stream_equals_batch_for_in_order_arrival(spark, log_files):
     ordered = batch.filter(F.col("id") % 97 != 0)  # drop the late rows: streams need in-order arrival
     folder = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/in"
     rows = sorted(ordered.collect(), key=lambda r: (r["ts"], r["id"]))
+    shuffle = random.Random(1).shuffle
     for part in range(4):
-        spark.createDataFrame(rows[part * 90 : (part + 1) * 90] if part < 3 else rows[270:], LOG_DDL).coalesce(1).write.parquet(
-            f"{folder}/part={part}"
-        )
+        chunk = list(rows[part * 90 : (part + 1) * 90] if part < 3 else rows[270:])
+        shuffle(chunk)  # in order across micro-batches, any order within one
+        spark.createDataFrame(chunk, LOG_DDL).coalesce(1).write.parquet(f"{folder}/part={part}")
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
     _run_twice(lambda: jobs.start_rate_limit(_stream(spark, folder, batch.schema), f"{out}/f", f"{out}/ck", limit=3, window_seconds=60))
-    got = {r["id"]: (r["window_start"], r["allowed"]) for r in spark.read.parquet(f"{out}/f").collect()}
-    want = {r["id"]: (r["window_start"], r["allowed"]) for r in rate_limit_flags(ordered, limit=3, window_seconds=60).collect()}
+    got = {r["id"]: (r["ts"], r["window_start"], r["allowed"]) for r in spark.read.parquet(f"{out}/f").collect()}
+    flags = rate_limit_flags(ordered, limit=3, window_seconds=60).collect()
+    want = {r["id"]: (r["ts"], r["window_start"], r["allowed"]) for r in flags}
     assert got == want
     assert os.path.isdir(f"{out}/ck")

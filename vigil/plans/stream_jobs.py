@@ -14,8 +14,13 @@ from vigil.session import dataset_path, table_path
 from vigil.streaming import jobs
 
 
+# Changes whenever a stream's output rules change, so outputs and checkpoints written
+# under earlier rules are never resumed.
+STREAM_SPEC = "spec-2"
+
+
 def _paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    base = dataset_path(spark, data_dir, "streams", name)
+    base = dataset_path(spark, data_dir, "streams", STREAM_SPEC, name)
     return base, base + "/_checkpoint"
 
 

@@ -1,7 +1,7 @@
 """Reference SQL (DuckDB) for the streaming jobs in :mod:`vigil.plans.stream_jobs`: the
 final result of each stream equals a batch statement over the whole table."""
 
-from vigil.plans.log_sql import INGEST_PREDICTIONS_SQL, IS_OBJECT_SQL
+from vigil.plans.log_sql import INGEST_PREDICTIONS_SQL, IS_OBJECT_SQL, RATE_LIMIT_FLAGS_SQL
 
 STREAM_PREDICTIONS_SQL = INGEST_PREDICTIONS_SQL
 
@@ -18,3 +18,6 @@ SELECT client_id, model_name, day, count(*) AS n,
        count(*) FILTER (WHERE cls IS NOT NULL AND cls NOT IN ('denied', 'no', 'rejected', 'negative', 'low risk')) AS positive
 FROM c GROUP BY client_id, model_name, day
 """
+
+# With calls arriving in (ts, id) order, the stream flags equal the batch window chain.
+STREAM_RATE_LIMIT_SQL = RATE_LIMIT_FLAGS_SQL

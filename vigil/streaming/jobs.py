@@ -150,7 +150,7 @@ def flag_group(limit: int, window_seconds: int):
     window_us = window_seconds * 1_000_000
 
     def flag(key, pdfs: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        calls = pd.concat(list(pdfs), ignore_index=True).sort_values(["ts", "id"], kind="mergesort")
+        calls = pd.concat(list(pdfs), ignore_index=True).sort_values(["ts", "id"], kind="mergesort").reset_index(drop=True)
         start, count = state.get if state.exists else (None, 0)
         micros = _micros(calls["ts"])
         starts = np.empty(len(calls), dtype=np.int64)
