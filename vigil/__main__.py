@@ -51,6 +51,7 @@ def jobs() -> dict:
                 and getattr(fn, "__module__", "") == module.__name__
                 and code is not None
                 and code.co_varnames[:2] == ("spark", "data_dir")
+                and str(getattr(fn, "__annotations__", {}).get("return")) == "DataFrame"
             ):
                 found[name] = fn
     return found
