@@ -139,7 +139,7 @@ def explain(prepared: DataFrame, feature_cols: list[str], trees, weights, id_col
             yield pd.DataFrame({id_col: pdf[id_col].to_numpy(), "attributions": phi.tolist(), "base": base})
 
     # The work is CPU-bound per row: spread rows over all task slots first.
-    slots = int(prepared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    slots = prepared.sparkSession.sparkContext.defaultParallelism
     spread = prepared.select(id_col, *feature_cols).repartition(slots, id_col)
     return spread.mapInPandas(run, schema)
 

@@ -90,6 +90,9 @@ def classifier(model_type: str, n_train: int, seed: int = 42):
 
 def fit_model(train: DataFrame, prep: SQLTransformer, model_type: str, n_train: int, seed: int = 42) -> PipelineModel:
     labelled = train.withColumn("label", F.col("outcome").cast("double"))
+    # Iterative learners run one job per round over every partition: keep at most one
+    # partition per task slot (shuffle outputs often have many tiny ones).
+    labelled = labelled.coalesce(train.sparkSession.sparkContext.defaultParallelism)
     stages = [prep, VectorAssembler(inputCols=PREPARED, outputCol="features"), classifier(model_type, n_train, seed)]
     return Pipeline(stages=stages).fit(labelled)
 

@@ -37,7 +37,8 @@ def _exists(spark: SparkSession, path: str) -> bool:
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
     records = read_table(spark, data_dir, "training_records")
-    return screening.stratified_split(records).cache()
+    # At most one partition per task slot (coalesce never adds partitions).
+    return screening.stratified_split(records).coalesce(spark.sparkContext.defaultParallelism).cache()
 
 
 def model_version(model_type: str) -> str:
