@@ -25,8 +25,8 @@ from vigil.llm.text_columns import documents
 
 CHUNK_CHARS = 1 << 16
 # Words and compiled states kept by a worker; both start anew when full.
-KEPT_WORDS = 300_000
-KEPT_STATES = 150_000
+KEPT_WORDS = 500_000
+KEPT_STATES = 400_000
 
 # White space as the vocabulary's split pattern has it, with the non-space run after it.
 # A token never spans the end of such a piece.
