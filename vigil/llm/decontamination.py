@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm.text_arrays import ALPHANUMERIC_WORDS, slices, text_buffers, word_hashes
-from vigil.llm.text_columns import documents, written
+from vigil.llm.text_columns import documents, keyed, row_keys, written
 from vigil.session import table_path
 
 WINDOW_WORDS = 10
@@ -221,6 +221,14 @@ def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     )
 
 
+def without_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """docs without those that hold a benchmark passage."""
+    row, text = row_keys()
+    rows, names = keyed(docs)
+    leaked = written(contamination(docs, benchmark).where("contaminated").select(row.alias(names[0]), text.alias(names[1])).distinct(), "leaks")
+    return rows.join(leaked, names, "left_anti").select(docs.columns)
+
+
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Benchmark passages in every document of the corpus."""
     return contamination(documents(spark, data_dir), spark.read.parquet(table_path(data_dir, "benchmark")))

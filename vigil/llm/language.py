@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm.text_arrays import mix, slices, text_buffers
-from vigil.llm.text_columns import documents, fold
+from vigil.llm.text_columns import documents, fold, unused
 
 SLOTS = 1 << 20
 PROBES = 3
@@ -140,12 +140,11 @@ def identify(docs: DataFrame, filters: LanguageFilters, text: str = "text") -> D
     """docs with ``lang_pred`` and ``score``. A null text, one without a letter, or no learned language gives ``und`` and 0."""
     if not filters.languages:
         return docs.withColumns({"lang_pred": F.lit("und"), "score": F.lit(0.0)})
-    found = predictor(docs.sparkSession, filters)(F.col(text).cast("string"))
-    has_letter = F.coalesce(F.col(text).rlike("\\p{L}"), F.lit(False))
-    guess = docs.withColumn("_found", found).withColumn("_letter", has_letter)
+    found, letter = unused(docs, "found"), unused(docs, "letter")
+    guess = docs.withColumns({found: predictor(docs.sparkSession, filters)(F.col(text).cast("string")), letter: F.coalesce(F.col(text).rlike("\\p{L}"), F.lit(False))})
     return guess.withColumns(
-        {"lang_pred": F.when(F.col("_letter"), F.col("_found.lang")).otherwise("und"), "score": F.when(F.col("_letter"), F.col("_found.score")).otherwise(0.0)}
-    ).drop("_found", "_letter")
+        {"lang_pred": F.when(F.col(letter), F.col(f"{found}.lang")).otherwise("und"), "score": F.when(F.col(letter), F.col(f"{found}.score")).otherwise(0.0)}
+    ).drop(found, letter)
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil.llm.text_arrays import SPACED_WORDS, mix, shingle_hashes, slices, text_buffers, word_hashes
-from vigil.llm.text_columns import documents, written
+from vigil.llm.text_columns import documents, keyed, row_keys, written
 
 SHINGLE_WORDS = 5
 # A link needs 100 * shared >= LEAST_PERCENT * united.
@@ -193,8 +193,9 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
     """Components of linked documents (doc_id, text).
 
     Returns a row a document: doc_id, n_shingles, component_id (the smallest doc_id
-    reachable over links), kept (it has that id itself) and text_hash. A document with a
-    null id has the component of those it is linked with, and is kept if that is null too.
+    reachable over links), kept (it has that id itself), text_hash and group_id (a number
+    that the documents of a component share; null without words). A document with a null id
+    has the component of those it is linked with, and is kept if that is null too.
     """
     docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("string").alias("text"))
     rows = written(sketches(docs), "sketches")
@@ -217,9 +218,22 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 
     grouped = _with_roots(sets.select("set_id", "doc_id"), roots, "set_id", "root")
     smallest = grouped.groupBy("root").agg(F.min("doc_id").alias("component_id"))
-    named = grouped.select("set_id", "root").join(smallest, "root").select("set_id", "component_id")
+    named = grouped.select("set_id", "root").join(smallest, "root").select("set_id", "component_id", F.col("root").alias("group_id"))
     component = F.when(F.col("set_id").isNull(), F.col("doc_id")).otherwise(F.col("component_id"))
-    return rows.join(named, "set_id", "left").select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"), "text_hash")
+    return rows.join(named, "set_id", "left").select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"), "text_hash", "group_id")
+
+
+def one_of_each(docs: DataFrame) -> DataFrame:
+    """docs without near duplicates: of each component, one row with the smallest doc_id stays. Texts without words all stay."""
+    found = written(near_duplicates(docs), "components")
+    row, text = row_keys()
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("first")
+    survivors = found.where("group_id is not null").groupBy("group_id").agg(first).select("first.*")
+    rows, names = keyed(docs)
+    # The join leaves equal rows side by side, so repeated ones go without another shuffle.
+    single = rows.join(survivors.select(row.alias(names[0]), text.alias(names[1])), names, "left_semi").dropDuplicates(names)
+    empty = found.where("group_id is null").select(row.alias(names[0]), text.alias(names[1])).distinct()
+    return single.unionByName(rows.join(empty, names, "left_semi")).select(docs.columns)
 
 
 def _open_pairs(compared: DataFrame, sets: DataFrame, roots: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm.text_columns import documents, text_or_empty
+from vigil.llm.text_columns import documents, text_or_empty, unused
 
 _SPACE = r"[\x20\x09-\x0D]+"
 
@@ -66,7 +66,9 @@ def _repeated_words(words: Column) -> Column:
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
-    """docs with the measurements of its texts as long columns. A null or empty text has zeros.
+    """docs with the measurements of its texts as long columns; a column of the same name is replaced.
+
+    A null or empty text has zeros.
 
     n_words and word_chars (characters in words), n_symbols (of ``#*$%&|<>``), n_lines (with
     a word), n_dup_lines (equal to an earlier one) and n_repeat_words (in runs of three
@@ -75,23 +77,24 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
     whole = text_or_empty(text)
     words = F.array_remove(F.split(whole, _SPACE), "")
     lines = F.filter(F.split(whole, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
+    by_word, by_line = unused(docs, "by_word"), unused(docs, "by_line")
     found = {
         "word_chars": F.char_length(F.regexp_replace(whole, _SPACE, "")),
         "n_symbols": F.char_length(F.regexp_replace(whole, r"[^#*$%&|<>]+", "")),
-        "_words": _let(words, lambda w: F.struct(F.size(w).alias("n"), _repeated_words(w).alias("repeated"))),
-        "_lines": _let(lines, lambda x: F.struct(F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).alias("repeated"))),
+        by_word: _let(words, lambda w: F.struct(F.size(w).alias("n"), _repeated_words(w).alias("repeated"))),
+        by_line: _let(lines, lambda x: F.struct(F.size(x).alias("n"), (F.size(x) - F.size(F.array_distinct(x))).alias("repeated"))),
     }
     measured = docs.withColumns(found)
     return measured.withColumns(
         {
-            "n_words": F.col("_words.n").cast("long"),
+            "n_words": F.col(f"{by_word}.n").cast("long"),
             "word_chars": F.col("word_chars").cast("long"),
             "n_symbols": F.col("n_symbols").cast("long"),
-            "n_lines": F.col("_lines.n").cast("long"),
-            "n_dup_lines": F.col("_lines.repeated").cast("long"),
-            "n_repeat_words": F.col("_words.repeated").cast("long"),
+            "n_lines": F.col(f"{by_line}.n").cast("long"),
+            "n_dup_lines": F.col(f"{by_line}.repeated").cast("long"),
+            "n_repeat_words": F.col(f"{by_word}.repeated").cast("long"),
         }
-    ).drop("_words", "_lines")
+    ).drop(by_word, by_line)
 
 
 def ledger(docs: DataFrame, text: str = "text") -> DataFrame:

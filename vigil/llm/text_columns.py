@@ -26,6 +26,25 @@ def text_or_empty(column: str) -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit(""))
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until df has no such column."""
+    while name.lower() in map(str.lower, df.columns):
+        name += "_"
+    return name
+
+
+def row_keys() -> tuple[Column, Column]:
+    """Two hashes that identify a row by ``doc_id`` and ``text_hash``, null ids included."""
+    return F.xxhash64("doc_id", "text_hash"), F.col("text_hash")
+
+
+def keyed(docs: DataFrame) -> tuple[DataFrame, list[str]]:
+    """docs with the hashes of ``row_keys`` in two new columns, and their names."""
+    names = [unused(docs, "row_key"), unused(docs, "text_key")]
+    text_hash = F.xxhash64("text")
+    return docs.withColumns({names[0]: F.xxhash64("doc_id", text_hash), names[1]: text_hash}), names
+
+
 def labelled_texts(documents: DataFrame, labels: DataFrame, label: str, folds: int, held_out: int, rows: int = TRAINING_ROWS) -> DataFrame:
     """(text, n_chars, label) of at most ``rows`` labelled documents outside the held-out fold.
 
