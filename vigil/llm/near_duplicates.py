@@ -42,7 +42,7 @@ REGISTERS = BANDS * BAND_REGISTERS
 BASE = 1.02
 # Pairs whose sketches are e**14 times likelier at a lower similarity aren't compared.
 LOG_LIKELIHOOD_MARGIN = 14.0
-SIGNATURE_WORDS = 4
+SIGNATURE_WORDS = 16
 
 _MULTIPLIERS = mix(np.arange(1, REGISTERS + 1, dtype=np.uint64)) | np.uint64(1)
 
