@@ -17,9 +17,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vigil.llm.factorization import BUCKETS, FactorizationMachine, distinct_features, fit
+from vigil.llm.factorization import BUCKETS, FactorizationMachine, distinct_features, fit, informative_buckets
 from vigil.llm.text_arrays import ALPHANUMERIC_WORDS, SPACED_WORDS, Words, byte_class, mix, slices, text_buffers, word_hashes
-from vigil.llm.text_columns import documents, fold, labelled_texts
+from vigil.llm.text_columns import documents, fold, labelled_texts, written
 from vigil.session import table_path
 
 Features = tuple[np.ndarray, np.ndarray]
@@ -107,9 +107,10 @@ def quality_features(texts: pa.Array, lengths: pa.Array, known: np.ndarray | Non
 
 
 def train(sample: DataFrame, features: Callable[..., Features], most: int) -> FactorizationMachine:
-    """Fit on a bounded sample of (text, n_chars, label). Executors extract the features; only those reach the driver.
+    """Fit on a bounded sample of (text, n_chars, label).
 
-    ``most`` bounds the buckets that the model keeps.
+    Executors extract the features and count them by bucket; the driver chooses at most
+    ``most`` buckets and gets only those of each row.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -118,23 +119,28 @@ def train(sample: DataFrame, features: Callable[..., Features], most: int) -> Fa
             lists = pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(buckets, pa.int32()))
             yield pa.RecordBatch.from_arrays([lists, batch["label"]], ["buckets", "label"])
 
-    rows = sample.mapInArrow(extract, "buckets array<int>, label int").toArrow().combine_chunks()
-    if not rows.num_rows:
-        return fit(np.zeros(0, dtype=np.int64), np.zeros(1, dtype=np.int64), np.zeros(0), most)
-    # In a fixed order, whatever the order in which tasks end.
-    lists = rows["buckets"].combine_chunks()
-    buckets, bounds = lists.flatten().to_numpy().astype(np.int64), np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
-    labels = rows["label"].to_numpy().astype(np.float64)
+    extracted = written(sample.mapInArrow(extract, "buckets array<int>, label int"), "features")
+    found = extracted.select(F.explode("buckets").alias("bucket"), "label").groupBy("bucket").agg(F.count("*").alias("rows"), F.sum("label").alias("positive"))
+    counts, total = found.toArrow(), extracted.agg(F.count("*").alias("rows"), F.coalesce(F.sum("label"), F.lit(0)).alias("positive")).first()
+    rows, positive = np.zeros(BUCKETS), np.zeros(BUCKETS)
+    rows[counts["bucket"].to_numpy()], positive[counts["bucket"].to_numpy()] = counts["rows"].to_numpy(), counts["positive"].to_numpy()
+    kept = informative_buckets(rows, positive, total["rows"], total["positive"], most)
+
+    # Sorted, so that the fit doesn't depend on the order in which tasks end.
+    chosen = extracted.select(F.array_sort(F.array_intersect("buckets", F.lit(kept.tolist()).cast("array<int>"))).alias("buckets"), "label")
+    held = chosen.toArrow()
+    lists, labels = held["buckets"].combine_chunks(), held["label"].to_numpy().astype(np.float64)
+    sizes = lists.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64) if len(lists) else np.zeros(0, dtype=np.int64)
+    bounds, buckets = np.concatenate([[0], np.cumsum(sizes)]), lists.flatten().to_numpy(zero_copy_only=False).astype(np.int64)
     sums = np.concatenate([[0], np.cumsum(buckets * 2654435761 % 1000003)])
-    order = np.lexsort((labels, sums[bounds[1:]] - sums[bounds[:-1]], np.diff(bounds)))
-    sizes = np.diff(bounds)[order]
-    ends = np.concatenate([[0], np.cumsum(sizes)])
-    return fit(buckets[np.arange(ends[-1]) + np.repeat(bounds[order] - ends[:-1], sizes)], ends, labels[order], most)
+    order = np.lexsort((labels, sums[bounds[1:]] - sums[bounds[:-1]], sizes))
+    ends = np.concatenate([[0], np.cumsum(sizes[order])])
+    return fit(buckets[np.arange(ends[-1]) + np.repeat(bounds[order] - ends[:-1], sizes[order])], ends, labels[order], kept)
 
 
 def scorer(spark: SparkSession, model: FactorizationMachine, features: Callable[..., Features]) -> Callable[[str, str], Column]:
     """A column function of (text column, length column) that gives the probability of label 1."""
-    shared = spark.sparkContext.broadcast(model)  # at most BUCKETS slots and KEPT_BUCKETS weights
+    shared = spark.sparkContext.broadcast(model)  # BUCKETS slots and the weights of the kept ones
 
     def score(texts: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for text, length in texts:

@@ -18,7 +18,6 @@ from dataclasses import dataclass
 import numpy as np
 
 BUCKETS = 1 << 18
-KEPT_BUCKETS = 1024
 FACTORS = 8
 
 
@@ -57,22 +56,23 @@ class FactorizationMachine:
         return 1 / (1 + np.exp(-np.clip(logits, -30, 30)))
 
 
-def informative_buckets(buckets: np.ndarray, bounds: np.ndarray, labels: np.ndarray, most: int) -> np.ndarray:
-    """Buckets found in at least five rows whose share of positive rows is furthest from the average."""
-    rows = np.repeat(np.arange(len(labels)), np.diff(bounds))
-    n = np.bincount(buckets, minlength=BUCKETS)
-    positive = np.bincount(buckets, weights=labels[rows], minlength=BUCKETS)
-    rate = labels.mean()
-    z = np.abs(positive - n * rate) / np.sqrt(np.maximum(n, 1) * max(rate * (1 - rate), 1e-9))
-    z[n < 5] = 0
+def informative_buckets(rows: np.ndarray, positive: np.ndarray, n_rows: int, n_positive: int, most: int) -> np.ndarray:
+    """Buckets found in at least five rows whose share of positive rows is furthest from the average.
+
+    ``rows`` and ``positive`` count, for each bucket, the rows and the positive rows that have it.
+    """
+    rate = n_positive / max(n_rows, 1)
+    z = np.abs(positive - rows * rate) / np.sqrt(np.maximum(rows, 1) * max(rate * (1 - rate), 1e-9))
+    z[rows < 5] = 0
     best = np.argsort(-z, kind="stable")[:most]
     return np.sort(best[z[best] > 2])
 
 
-def fit(buckets: np.ndarray, bounds: np.ndarray, labels: np.ndarray, most: int = KEPT_BUCKETS, epochs: int = 20, batch: int = 256, rate: float = 0.1, decay: float = 1e-5, seed: int = 11) -> FactorizationMachine:
-    """Adagrad on the logistic loss. Without rows, or with one label only, every score is the smoothed share of label 1."""
+def fit(buckets: np.ndarray, bounds: np.ndarray, labels: np.ndarray, kept: np.ndarray, epochs: int = 20, batch: int = 256, rate: float = 0.1, decay: float = 1e-5, seed: int = 11) -> FactorizationMachine:
+    """Adagrad on the logistic loss, for the ``kept`` buckets. Without rows, or with one label only, every score is the smoothed share of label 1."""
     share = (labels.sum() + 0.5) / (len(labels) + 1)
-    kept = informative_buckets(buckets, bounds, labels, most) if 0 < labels.sum() < len(labels) else np.zeros(0, dtype=np.int64)
+    if not 0 < labels.sum() < len(labels):
+        kept = np.zeros(0, dtype=np.int64)
     slot = np.full(BUCKETS, -1, dtype=np.int32)
     slot[kept] = np.arange(len(kept))
     rng = np.random.default_rng(seed)
