@@ -105,3 +105,68 @@ def test_ingest_rules(spark, small_dir):
         elif r["prediction"].get("probability") is not None:
             assert r["confidence"] == pytest.approx(float(r["prediction"]["probability"]))
         assert r["day"] == r["ts"].date() and isinstance(r["metadata"], dict)
+
+
+def test_histories_keep_other_runs_and_replace_their_own(spark, tmp_path):
+    from vigil.sources.sinks import write_run
+
+    path = str(tmp_path / "history")
+    rows = spark.range(3)
+    write_run(rows, path, job="a", run="at 2026-01-01 00:00:00")
+    write_run(rows, path, job="b", run="at 2026-01-01 00:00:00")
+    write_run(rows, path, job="a", run="at 2026-01-02 00:00:00")
+    write_run(rows, path, job="a", run="at 2026-01-02 00:00:00")
+    assert spark.read.parquet(path).count() == 9
+    write_run(rows.limit(0), path, job="b", run="at 2026-01-01 00:00:00")
+    assert {r["job"] for r in spark.read.parquet(path).collect()} == {"a"}
+
+
+def test_both_fairness_jobs_keep_their_audits(spark, small_dir):
+    from vigil.plans import fairness_jobs
+    from vigil.session import dataset_path
+
+    wanted = sum(job(spark, small_dir).count() for job in (fairness_jobs.fairness_audit_run, fairness_jobs.fairness_task_run))
+    fairness_jobs.fairness_audit_run(spark, small_dir)
+    history = spark.read.parquet(dataset_path(spark, small_dir, "fairness_audit_history"))
+    assert history.count() == wanted
+    assert history.select("id").distinct().count() == wanted
+
+
+def test_alerts_carry_the_value_of_the_run_before(spark, small_dir):
+    from vigil.plans import performance_jobs
+    from vigil.session import dataset_path
+
+    runs = {day: performance_jobs.performance_snapshot_run(spark, small_dir, f"{day} 00:00:00").collect() for day in ("2025-12-31", "2026-01-01")}
+    first = {(r["client_id"], r["model_name"]): r["accuracy"] for r in runs["2025-12-31"]}
+    given = duckdb.connect().execute(f"SELECT max(calculated_at) FROM '{_parquet(small_dir, 'perf_snapshots')}' WHERE calculated_at < TIMESTAMP '2026-01-01'").fetchone()[0]
+    alerts = spark.read.parquet(dataset_path(spark, small_dir, "performance_alerts")).where("metric_name = 'accuracy' and triggered_at = timestamp'2026-01-01'").collect()
+    assert alerts
+    if str(given) < "2025-12-31":
+        assert all(r["previous_value"] == first[r["client_id"], r["model_name"]] for r in alerts if (r["client_id"], r["model_name"]) in first)
+
+
+def test_retention_with_a_cutoff_inside_a_day(spark, tmp_path):
+    import datetime
+
+    from vigil.sources.retention import apply_retention
+
+    hours = [datetime.datetime(2026, 1, 1, h) for h in (0, 11, 12, 23)] + [datetime.datetime(2025, 12, 1)]
+    log = spark.createDataFrame([("t", h) for h in hours], "client_id string, ts timestamp")
+    counts = apply_retention(log, str(tmp_path / "log"), "2026-01-11 12:00:00", 10)
+    assert [(r["deleted"], r["kept"]) for r in counts.collect()] == [(3, 2)]
+    assert {r["ts"].hour for r in spark.read.parquet(str(tmp_path / "log")).collect()} == {12, 23}
+
+
+def test_ks_test_of_samples_whose_integer_statistic_exceeds_a_long(spark):
+    from vigil.functions.ks import p_value
+
+    row = spark.sql("select cast('20000000000000000000' as decimal(38,0)) h, 5000000000L n, 5000000000L m")
+    assert row.select(p_value(F.col("h"), F.col("n"), F.col("m"))).first()[0] == 0.0
+
+
+def test_json_objects_are_read_strictly(spark):
+    from vigil.functions.jsonx import parse_object
+
+    texts = ["{\"class\": \"a\"}\n", "{'class': 'a'}", "{\"class\": \"a\"} junk", "[1]"]
+    rows = spark.createDataFrame([(t,) for t in texts], "text string").select(parse_object("text").alias("m")).collect()
+    assert [r["m"] for r in rows] == [{"class": "a"}, None, None, None]

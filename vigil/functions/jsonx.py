@@ -26,8 +26,9 @@ def _as_col(c: Column | str) -> Column:
 
 
 def parse_object_raw(text: Column | str) -> Column:
-    """JSON object text to a map; keys repeat if the text repeats them."""
-    return F.from_json(_as_col(text), STRING_MAP)
+    """JSON object text to a map; keys repeat if the text repeats them. Text after the object makes it NULL."""
+    whole = _as_col(text)
+    return F.from_json(F.when(whole.rlike(r"\}\s*\z"), whole), STRING_MAP, {"allowSingleQuotes": "false"})
 
 
 def dedup_last(m: Column) -> Column:

@@ -94,5 +94,5 @@ def p_value(h: Column, n: Column, m: Column, exact_limit: int = EXACT_LIMIT) ->
     # Python UDFs run for every row regardless of the branch taken, so large tests
     # get zero sizes (an immediate return) instead of an O(n*m) computation.
     zero = F.lit(0).cast("bigint")
-    exact = exact_p_value_udf(F.when(small, n).otherwise(zero), F.when(small, m).otherwise(zero), h)
+    exact = exact_p_value_udf(*(F.when(small, x.cast("bigint")).otherwise(zero) for x in (n, m, h)))
     return F.when(small, exact).otherwise(asymptotic_p_value(d, n, m))

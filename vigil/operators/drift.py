@@ -65,7 +65,7 @@ def ks_statistic(values: DataFrame, group: list[str]) -> DataFrame:
 def ks_test(values: DataFrame, group: list[str], exact_limit: int = 10_000) -> DataFrame:
     """KS statistic and two-sided p-value per group; groups need both sides."""
     stat = ks_statistic(values, group).filter((F.col("n") > 0) & (F.col("m") > 0))
-    return stat.withColumn("p_value", p_value(F.col("h").cast("bigint"), F.col("n"), F.col("m"), exact_limit))
+    return stat.withColumn("p_value", p_value(F.col("h"), F.col("n"), F.col("m"), exact_limit))
 
 
 def severity(p) -> F.Column:

@@ -176,11 +176,11 @@ def disparate_impact_strict(
     )
 
 
-def audit_rows(result: DataFrame, as_of: str) -> DataFrame:
+def audit_rows(result: DataFrame, as_of: str, job: str) -> DataFrame:
     """Fairness results as audit-history rows stamped ``as_of``.
 
-    The id is a hash of (client_id, model_name, attribute, as_of), so a re-run of the
-    same audit produces the same ids.
+    The id is a hash of (job, client_id, model_name, attribute, as_of), so a re-run of the
+    same audit produces the same ids, and different jobs never share one.
     """
     stamp = F.lit(as_of).cast("timestamp")
     metrics = F.to_json(
@@ -191,14 +191,13 @@ def audit_rows(result: DataFrame, as_of: str) -> DataFrame:
         )
     )
     return result.select(
-        F.xxhash64("client_id", "model_name", "attribute", stamp).alias("id"),
+        F.xxhash64(F.lit(job), "client_id", "model_name", "attribute", stamp).alias("id"),
         "client_id",
         stamp.alias("timestamp"),
         "model_name",
         F.col("attribute").alias("protected_attribute"),
         metrics.alias("metrics"),
         "status",
-        F.to_date(stamp).alias("run_day"),
     )
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vigil import AS_OF
 from vigil.operators import drift
 from vigil.session import dataset_path
-from vigil.sources.sinks import materialize, write_run_partition
+from vigil.sources.sinks import materialize, write_run
 from vigil.sources.tables import SCREENING_FEATURES, parse_log, read_log, read_table
 
 
@@ -89,9 +89,8 @@ def drift_alert_run(spark: SparkSession, data_dir: str, as_of: str = AS_OF) -> D
         "feature",
         F.col("ks_statistic").alias("drift_score"),
         "severity",
-        F.to_date(stamp).alias("run_day"),
     )
-    write_run_partition(alerts, dataset_path(spark, data_dir, "drift_alert_history"), "run_day")
+    write_run(alerts, dataset_path(spark, data_dir, "drift_alert_history"), run=f"at {as_of}")
     return stored
 
 

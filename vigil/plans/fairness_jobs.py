@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vigil import AS_OF
 from vigil.operators import fairness
 from vigil.sources.outcomes import attach_outcomes, usable
-from vigil.sources.sinks import materialize, write_run_partition
+from vigil.sources.sinks import materialize, write_run
 from vigil.sources.tables import parse_log, read_log, read_table
 from vigil.session import dataset_path
 
@@ -18,7 +18,7 @@ AUDIT_COLUMNS = ["client_id", "model_name", "attribute", "n_rows", "groups", "di
 def _store_audits(spark: SparkSession, data_dir: str, result: DataFrame, name: str, as_of: str) -> DataFrame:
     """Write the run's result, append it to the audit history, return the result."""
     stored = materialize(spark, result, dataset_path(spark, data_dir, "runs", name))
-    write_run_partition(fairness.audit_rows(stored, as_of), dataset_path(spark, data_dir, "fairness_audit_history"), "run_day")
+    write_run(fairness.audit_rows(stored, as_of, name), dataset_path(spark, data_dir, "fairness_audit_history"), job=name, run=f"at {as_of}")
     return stored
 
 

@@ -92,22 +92,12 @@ def last_n(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retention_cleanup(spark: SparkSession, data_dir: str, as_of: str = AS_OF, retention_days: int = 90) -> DataFrame:
-    """Store the log by day, then delete rows older than the retention period.
+    """Store the log by day without rows older than the retention period.
 
-    Returns per tenant the rows deleted and kept; the stored log keeps exactly the
-    kept rows and loses the day folders that became empty.
+    Returns per tenant the rows deleted and kept.
     """
     log_path = dataset_path(spark, data_dir, "retention", "prediction_log")
-    slots = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Contiguous day ranges per task: a few large files per day instead of one per task and day.
-    stored = (
-        read_log(spark, data_dir)
-        .withColumn("day", F.to_date("ts"))
-        .repartitionByRange(slots, "day", "client_id", "ts")
-        .sortWithinPartitions("day", "client_id", "ts")
-    )
-    write_table(stored, log_path, ["day"])
-    counts = retention.apply_retention(spark, log_path, as_of, retention_days)
+    counts = retention.apply_retention(read_log(spark, data_dir), log_path, as_of, retention_days)
     return counts.select("client_id", "deleted", "kept")
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from vigil.functions.numeric import r4
 from vigil.operators import explain, models, screening
 from vigil.session import dataset_path
-from vigil.sources.sinks import materialize, write_run_partition, write_table
+from vigil.sources.sinks import exists, materialize, write_run, write_table
 from vigil.sources.tables import SCREENING_FEATURES, read_table
 
 VERSION = "1.0.0"
@@ -25,14 +25,8 @@ VERSION = "1.0.0"
 MODEL_SPEC = "spec-2"
 
 
-def _store(spark: SparkSession, data_dir: str) -> str:
-    return dataset_path(spark, data_dir, "models", MODEL_SPEC)
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
+def _store(spark: SparkSession, data_dir: str, version: str = VERSION) -> str:
+    return dataset_path(spark, data_dir, "models", MODEL_SPEC, version)
 
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -41,18 +35,19 @@ def _split(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.stratified_split(records).coalesce(spark.sparkContext.defaultParallelism).cache()
 
 
-def model_version(model_type: str) -> str:
-    return f"{model_type}-{VERSION}"
+def model_version(model_type: str, version: str = VERSION) -> str:
+    return f"{model_type}-{version}"
 
 
-def train_register_models(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
+def train_register_models(spark: SparkSession, data_dir: str, seed: int = 42, version: str = VERSION) -> DataFrame:
     """Train boosted trees, a random forest and logistic regression; evaluate; register.
 
     Saves each fitted pipeline (preparation included), appends one registry event per
     model (the boosted trees as champion) and writes the test split in raw units as
-    the drift baseline.
+    the drift baseline. Models and registry events of other versions stay; training a
+    version again replaces its own.
     """
-    store = _store(spark, data_dir)
+    store = _store(spark, data_dir, version)
     split = _split(spark, data_dir)
     train = split.filter(F.col("split") == "train").drop("split").cache()
     test = split.filter(F.col("split") == "test").drop("split").cache()
@@ -67,7 +62,7 @@ def train_register_models(spark: SparkSession, data_dir: str, seed: int = 42) ->
             spark,
             models.evaluate(models.score(fitted, test)).select(
                 F.lit(model_type).alias("model_type"),
-                F.lit(VERSION).alias("version"),
+                F.lit(version).alias("version"),
                 F.lit(n_train).cast("bigint").alias("n_train"),
                 F.lit(n_test).cast("bigint").alias("n_test"),
                 "*",
@@ -106,19 +101,18 @@ def train_register_models(spark: SparkSession, data_dir: str, seed: int = 42) ->
         ).alias("metrics"),
         "model_path",
         "is_champion",
-        F.lit(store.rsplit("/", 1)[-1]).alias("training_set"),
     )
-    write_run_partition(events, dataset_path(spark, data_dir, "registry_events"), "training_set")
+    write_run(events, dataset_path(spark, data_dir, "registry_events"), training=f"{MODEL_SPEC}-{version}")
     return result.select(
         "model_type", "version", "n_train", "n_test", "accuracy", "precision", "recall", "f1_score", "roc_auc",
         "tn", "fp", "fn", "tp", "is_champion",
     )
 
 
-def champion(spark: SparkSession, data_dir: str, seed: int = 42) -> tuple[PipelineModel, str]:
-    """The registered boosted-tree champion for this data folder (trained if absent)."""
-    path = f"{_store(spark, data_dir)}/{models.CHAMPION_TYPE}"
-    if not _exists(spark, path + "/metadata"):
+def champion(spark: SparkSession, data_dir: str, seed: int = 42, version: str = VERSION) -> tuple[PipelineModel, str]:
+    """The boosted-tree champion of a version for this data folder (trained if absent)."""
+    path = f"{_store(spark, data_dir, version)}/{models.CHAMPION_TYPE}"
+    if not exists(spark, path + "/metadata"):
         split = _split(spark, data_dir)
         train = split.filter(F.col("split") == "train").drop("split").cache()
         fitted = models.fit_model(train, models.fit_preparation(train), models.CHAMPION_TYPE, train.count(), seed)
@@ -126,17 +120,21 @@ def champion(spark: SparkSession, data_dir: str, seed: int = 42) -> tuple[Pipeli
     return PipelineModel.load(path), path
 
 
-def _scored(spark: SparkSession, data_dir: str) -> models.ScoredBatch:
-    model, _ = champion(spark, data_dir)
+def _scored(spark: SparkSession, data_dir: str, version: str = VERSION) -> models.ScoredBatch:
+    model, _ = champion(spark, data_dir, version=version)
     subjects = read_table(spark, data_dir, "scored_subjects")
-    return models.score_subjects(model, subjects, model_version(models.CHAMPION_TYPE))
+    return models.score_subjects(model, subjects, model_version(models.CHAMPION_TYPE, version))
+
 
+def score_and_log(spark: SparkSession, data_dir: str, batch_id: str = "all", version: str = VERSION) -> DataFrame:
+    """Validate and score every logged subject with a version's champion; append the scored rows.
 
-def score_and_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Validate and score every logged subject with the champion; append the scored rows."""
-    batch = _scored(spark, data_dir)
+    The scoring log keeps the rows of every batch and version; scoring a batch again
+    replaces its own.
+    """
+    batch = _scored(spark, data_dir, version)
     results = materialize(spark, batch.results, dataset_path(spark, data_dir, "runs", "score_and_log"))
-    write_run_partition(batch.log_rows, dataset_path(spark, data_dir, "scoring_log"), "model_version")
+    write_run(batch.log_rows, dataset_path(spark, data_dir, "scoring_log"), batch=batch_id, model=version)
     return results
 
 

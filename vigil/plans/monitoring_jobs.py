@@ -14,7 +14,7 @@ from vigil.operators.sequence import top_n_per_key
 from vigil.plans import drift_jobs, fairness_jobs, log_jobs, performance_jobs
 from vigil.session import dataset_path
 from vigil.sources.outcomes import attach_outcomes
-from vigil.sources.sinks import materialize, write_run_partition
+from vigil.sources.sinks import materialize, write_run
 from vigil.sources.tables import read_log, read_scoring_log, read_table
 
 KEYS = ["client_id", "model_name"]
@@ -133,7 +133,6 @@ def retrain_evaluation(
         stamp.alias("timestamp"),
         F.lit("retraining_due").alias("type"),
         F.to_json(F.struct(*KEYS, "priority", "triggers")).alias("details"),
-        F.to_date(stamp).alias("run_day"),
     )
-    write_run_partition(alerts, dataset_path(spark, data_dir, "production_alerts"), "run_day")
+    write_run(alerts, dataset_path(spark, data_dir, "production_alerts"), run=f"at {as_of}")
     return stored

@@ -9,7 +9,7 @@ from vigil import AS_OF
 from vigil.operators import performance as perf
 from vigil.session import dataset_path
 from vigil.sources.outcomes import attach_outcomes, usable
-from vigil.sources.sinks import materialize, write_run_partition
+from vigil.sources.sinks import materialize, write_run
 from vigil.sources.tables import read_log, read_table
 
 
@@ -57,7 +57,7 @@ def performance_snapshot_run(spark: SparkSession, data_dir: str, as_of: str = AS
     """Snapshot every model's last-30-day performance, store it and raise alerts.
 
     The snapshot is appended (per run) to the performance history; alerts carry the
-    value of the latest stored snapshot, the one before this run.
+    value of the latest snapshot before ``as_of``, from the given table or an earlier run.
     """
     result = perf.period_performance(labelled(spark, data_dir), as_of, period_days)
     stored = materialize(spark, result, dataset_path(spark, data_dir, "runs", "performance_snapshot_run"))
@@ -77,16 +77,18 @@ def performance_snapshot_run(spark: SparkSession, data_dir: str, as_of: str = AS
         "recall_score",
         "f1_score",
         stamp.alias("calculated_at"),
-        F.to_date(stamp).alias("run_day"),
     )
-    write_run_partition(snapshot_rows, dataset_path(spark, data_dir, "performance_history"), "run_day")
-    alerts = perf.snapshot_alerts(stored.filter(F.col("status") == "ok"), read_table(spark, data_dir, "perf_snapshots"))
+    history = dataset_path(spark, data_dir, "performance_history")
+    write_run(snapshot_rows, history, run=f"at {as_of}")
+    known = read_table(spark, data_dir, "perf_snapshots")
+    compared = ["id", "client_id", "model_name", "accuracy", "precision_score", "recall_score", "f1_score", "calculated_at"]
+    earlier = known.select(*compared).unionByName(spark.read.parquet(history).select(*compared)).filter(F.col("calculated_at") < stamp)
+    alerts = perf.snapshot_alerts(stored.filter(F.col("status") == "ok"), earlier)
     alert_rows = alerts.select(
         F.xxhash64("client_id", "model_name", "metric_name", stamp).alias("id"),
         "*",
         F.lit("active").alias("status"),
         stamp.alias("triggered_at"),
-        F.to_date(stamp).alias("run_day"),
     )
-    write_run_partition(alert_rows, dataset_path(spark, data_dir, "performance_alerts"), "run_day")
+    write_run(alert_rows, dataset_path(spark, data_dir, "performance_alerts"), run=f"at {as_of}")
     return stored

@@ -16,7 +16,7 @@ from vigil.streaming import jobs
 
 # Changes whenever a stream's output rules change, so outputs and checkpoints written
 # under earlier rules are never resumed.
-STREAM_SPEC = "spec-2"
+STREAM_SPEC = "spec-3"
 
 
 def _paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
@@ -52,7 +52,7 @@ def stream_usage_meter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per-model daily calls and positives from a watermarked stateful stream."""
+    """Per-model daily calls and positives from a stateful stream."""
     base, checkpoint = _paths(spark, data_dir, "daily_activity")
     path, schema = _source(spark, data_dir)
     _twice(lambda: jobs.start_daily_activity(jobs.log_stream(spark, path, schema), f"{base}/changes", checkpoint))

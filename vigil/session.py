@@ -54,7 +54,7 @@ def output_path(spark: SparkSession, *parts: str) -> str:
 
 def dataset_key(data_dir: str) -> str:
     """Short stable key of an input folder, so outputs of different inputs never mix."""
-    return hashlib.sha1(os.path.abspath(data_dir).encode()).hexdigest()[:12]
+    return hashlib.sha1((data_dir.rstrip("/") if "://" in data_dir else os.path.abspath(data_dir)).encode()).hexdigest()[:12]
 
 
 def dataset_path(spark: SparkSession, data_dir: str, *parts: str) -> str:

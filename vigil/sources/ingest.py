@@ -149,7 +149,8 @@ def read_ingested_log(spark, path: str) -> DataFrame:
 
 
 def read_quarantine(spark, path: str) -> DataFrame:
-    return spark.read.option("basePath", path).parquet(path.rstrip("/") + "/status=quarantined").select(
+    """Rows set aside by the ingest; none if every row was good."""
+    return spark.read.parquet(path).where("status = 'quarantined'").select(
         "id", "client_id", "model_name", "ts", "raw_features", "raw_prediction", "reason"
     )
 

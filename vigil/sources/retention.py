@@ -1,16 +1,15 @@
 """Retention: delete logged predictions older than the retention period.
 
-The stored log is partitioned by day. Days that hold only expired rows are
-dropped as whole partition folders; days that mix expired and kept rows are
-rewritten in place with dynamic partition overwrite; other days are untouched.
+The log is stored anew, partitioned by day, with exactly the rows that are kept.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.numeric import count_if
+from vigil.sources.sinks import materialize, write_table
 
 
 def expired(as_of: str, retention_days: int):
@@ -25,39 +24,15 @@ def retention_counts(log: DataFrame, as_of: str, retention_days: int = 90) -> Da
     )
 
 
-def _delete_folder(spark: SparkSession, path: str) -> None:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    fs.delete(p, True)
+def apply_retention(log: DataFrame, path: str, as_of: str, retention_days: int = 90) -> DataFrame:
+    """Store the log at ``path``, by day, without expired rows. Returns ``retention_counts``.
 
-
-def apply_retention(spark: SparkSession, log_path: str, as_of: str, retention_days: int = 90) -> DataFrame:
-    """Rewrite a day-partitioned log written by this library without expired rows.
-
-    Returns the per-tenant counts computed before the rewrite.
+    Days that hold only expired rows have no folder. The counts are written next to the
+    log, so they never change with it.
     """
-    log = spark.read.parquet(log_path)
-    counts = retention_counts(log, as_of, retention_days).cache()
-    counts.count()
-    gone = expired(as_of, retention_days)
-    per_day = log.groupBy("day").agg(count_if(gone).alias("gone"), count_if(~gone).alias("keep")).cache()
-    mixed = [r["day"] for r in per_day.filter((F.col("gone") > 0) & (F.col("keep") > 0)).select("day").collect()]
-    empty = [r["day"] for r in per_day.filter((F.col("gone") > 0) & (F.col("keep") == 0)).select("day").collect()]
-    if mixed:
-        # Stage the kept rows of mixed days first: a job may not read and overwrite
-        # the same partitions.
-        kept = log.filter(F.col("day").isin(mixed) & ~gone)
-        staged = log_path.rstrip("/") + "_retention_stage"
-        kept.write.mode("overwrite").parquet(staged)
-        (
-            spark.read.parquet(staged)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("day")
-            .parquet(log_path)
-        )
-        _delete_folder(spark, staged)
-    for day in empty:
-        _delete_folder(spark, f"{log_path.rstrip('/')}/day={day}")
+    counts = materialize(log.sparkSession, retention_counts(log, as_of, retention_days), path.rstrip("/") + "_counts")
+    order = ["day", "client_id", "ts"]
+    # Contiguous day ranges per task: a few large files per day instead of one per task and day.
+    kept = log.filter(~expired(as_of, retention_days)).withColumn("day", F.to_date("ts"))
+    write_table(kept.repartitionByRange(*order).sortWithinPartitions(*order), path, ["day"])
     return counts

@@ -1,12 +1,14 @@
 """Writers for result tables and histories.
 
-Histories are partitioned by run and written with dynamic partition overwrite, so a
-re-run of the same run (after a lost executor or a retried job) replaces its own
-partition instead of appending a second copy.
+Histories hold one folder for each run. Other runs never touch it, and a re-run of the
+same run (after a lost executor or a retried job) replaces its own rows instead of
+appending a second copy.
 """
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -18,15 +20,19 @@ def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
     writer.save(path)
 
 
-def write_run_partition(df: DataFrame, path: str, run_col: str) -> None:
-    """Replace only the partitions of ``run_col`` present in ``df``."""
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(run_col)
-        .format("parquet")
-        .save(path)
-    )
+def write_run(df: DataFrame, path: str, **run: str) -> None:
+    """Write df as the rows of one run of the history at ``path``; an empty df clears that run's earlier rows.
+
+    ``run`` names the run, such as ``job="audit", stamp="2026-01-01"``; readers see these as columns.
+    """
+    folder = "/".join(f"{name}={re.sub('[^A-Za-z0-9._]+', '-', value)}" for name, value in run.items())
+    write_table(df, f"{path}/{folder}")
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is at ``path``, in any store that Spark reaches."""
+    place = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(place)
 
 
 def materialize(spark: SparkSession, df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:

@@ -103,19 +103,17 @@ def read_usage(spark: SparkSession, path: str) -> DataFrame:
     return fold_changelog(spark, path, ["client_id"], ["calls", "last_ts"])
 
 
-def daily_activity(stream: DataFrame, lateness: str = "7 days") -> DataFrame:
+def daily_activity(stream: DataFrame) -> DataFrame:
     """Per (tenant, model, UTC day): calls and positive predictions.
 
-    Rows up to ``lateness`` behind the newest event time seen are still counted;
-    state of older days is dropped once the watermark passes them.
+    Every row counts, however late it arrives, so the result is the same for any split
+    into micro-batches. The state is one small row for each tenant, model and day.
     """
     cls = F.lower(map_get(parse_object("prediction"), "class"))
     positive = cls.isNotNull() & ~cls.isin(*NEGATIVE_CLASSES)
     return (
-        stream.withWatermark("ts", lateness)
-        .groupBy("client_id", "model_name", F.window("ts", "1 day").alias("w"))
+        stream.groupBy("client_id", "model_name", F.to_date("ts").alias("day"))
         .agg(F.count(F.lit(1)).alias("n"), F.sum(F.when(positive, 1).otherwise(0)).cast("bigint").alias("positive"))
-        .select("client_id", "model_name", F.to_date(F.col("w.start")).alias("day"), "n", "positive")
     )
 
 
