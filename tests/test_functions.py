@@ -34,6 +34,17 @@ def test_class_rule_examples(spark):
     assert got['{"class": "A", "class": "B"}'] == "b"
 
 
+def test_numbers_stay_as_written(spark):
+    # Made up for the test; the last four aren't JSON objects.
+    texts = [
+        '{"a": 41814.90, "b":-1e5 ,"c": {"d": [1.50, 2.0], "e": "3.10"}, "f": "g: 1.50, \\"h\\": 2.0}", "i": null}',
+        '{"a": 01}', '{"a": 1.}', '{1: 2}', "{'a': 1}",
+    ]
+    first, *rest = (r["m"] for r in _one_col(spark, texts, "j string").select(parse_object("j").alias("m")).collect())
+    assert first == {"a": "41814.90", "b": "-1e5", "c": '{"d":[1.50,2.0],"e":"3.10"}', "f": 'g: 1.50, "h": 2.0}', "i": None}
+    assert rest == [None] * 4
+
+
 def test_number_of_requires_a_fully_written_number(spark):
     values = ["5", "-2.5", "1e3", ".5", "  5 ", "5x", "true", "NaN", None, "+7"]
     df = _one_col(spark, values, "t string").select("t", number_of(F.col("t")).alias("n"))

@@ -1,7 +1,7 @@
 """Schemaless JSON columns read JVM-side.
 
 JSON objects are parsed once into ``map<string,string>``: strings unquoted, numbers
-and booleans as text, nested values as JSON text and JSON null as a NULL value under
+and booleans as written, nested values as JSON text and JSON null as a NULL value under
 a present key. Text that is not a JSON object parses to NULL. A repeated key keeps
 its last occurrence.
 """
@@ -20,15 +20,29 @@ CLASS_KEYS = ("class", "label", "prediction", "outcome", "result")
 # A decimal number written in full, with optional sign, fraction and exponent.
 NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
+# A Unicode noncharacter, which text for interchange doesn't hold.
+_MARK = "\ufdd0"
+# The next number of a JSON text outside its strings, with all that comes before it.
+_NEXT_NUMBER = (
+    r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)'
+    r"(-?(?:0|[1-9][0-9]*+)(?:[.][0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,}\]])"
+)
+_MARKED_NUMBER = f'"?{_MARK}([0-9.eE+-]++){_MARK}"?'
+
 
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def parse_object_raw(text: Column | str) -> Column:
-    """JSON object text to a map; keys repeat if the text repeats them. Text after the object makes it NULL."""
+    """JSON object text to a map; keys repeat if the text repeats them. Text after the object makes it NULL.
+
+    The JSON reader would rewrite numbers (1.50 as 1.5), so they are read as marked
+    strings, in nested values too; ``parse_object`` takes the marks away.
+    """
     whole = _as_col(text)
-    return F.from_json(F.when(whole.rlike(r"\}\s*\z"), whole), STRING_MAP, {"allowSingleQuotes": "false"})
+    marked = F.regexp_replace(whole, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
+    return F.from_json(F.when(whole.rlike(r"\}\s*\z"), marked), STRING_MAP, {"allowSingleQuotes": "false"})
 
 
 def dedup_last(m: Column) -> Column:
@@ -48,7 +62,7 @@ def parse_object(text: Column | str) -> Column:
 
     Use it in its own projection so the parse runs once per row.
     """
-    return dedup_last(parse_object_raw(text))
+    return F.transform_values(dedup_last(parse_object_raw(text)), lambda _, value: F.regexp_replace(value, _MARKED_NUMBER, "$1"))
 
 
 def map_get(m: Column, key: str) -> Column:

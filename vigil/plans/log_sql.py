@@ -25,13 +25,20 @@ NUMBER_OF_SQL = (
     "THEN TRY_CAST({x} AS DOUBLE) END)"
 )
 
+# The value of key {k} of a JSON object {x} as text, numbers as written: they are read as
+# strings between noncharacters, which are then removed.
+VALUE_AS_WRITTEN_SQL = (
+    """regexp_replace(json_extract_string(regexp_replace({x}, '(":\\s*)(-?[0-9][0-9.eE+-]*)', '\\1"\ufdd0\\2\ufdd0"', 'g'), """
+    """'$."' || {k} || '"'), '"?\ufdd0"?', '', 'g')"""
+)
+
 EXTRACT_CLASS_SQL = f"SELECT id, {CLASS_OF_SQL.format(x='prediction')} AS predicted_class FROM tracked_predictions"
 
 EXTRACT_FEATURE_SQL = f"""
 WITH k AS (
   SELECT id, client_id, model_name, features, unnest(json_keys(features)) AS feature
   FROM tracked_predictions WHERE {IS_OBJECT_SQL.format(x='features')}),
-v AS (SELECT id, client_id, model_name, feature, json_extract_string(features, '$."' || feature || '"') AS value_text FROM k)
+v AS (SELECT id, client_id, model_name, feature, {VALUE_AS_WRITTEN_SQL.format(x='features', k='feature')} AS value_text FROM k)
 SELECT id, client_id, model_name, feature, value_text, {NUMBER_OF_SQL.format(x='value_text')} AS value_number
 FROM v WHERE value_text IS NOT NULL
 """
@@ -259,7 +266,7 @@ SELECT id, client_id, ts, ws AS window_start, cnt <= 100 AS allowed FROM r
 
 _MAP_OF = """
 {name}_keys AS (SELECT id, {col}, unnest(json_keys({col})) AS k FROM t WHERE {IS_OBJ}),
-{name}_map AS (SELECT id, map_from_entries(list({{'k': k, 'v': json_extract_string({col}, '$."' || k || '"')}})) AS m
+{name}_map AS (SELECT id, map_from_entries(list({{'k': k, 'v': {VALUE}}})) AS m
                FROM {name}_keys GROUP BY id)
 """
 
@@ -269,11 +276,11 @@ INGEST_PREDICTIONS_SQL = (
     + " AND "
     + IS_OBJECT_SQL.format(x="prediction")
     + "),"
-    + _MAP_OF.format(name="f", col="features", IS_OBJ=IS_OBJECT_SQL.format(x="features"))
+    + _MAP_OF.format(name="f", col="features", IS_OBJ=IS_OBJECT_SQL.format(x="features"), VALUE=VALUE_AS_WRITTEN_SQL.format(x="features", k="k"))
     + ","
-    + _MAP_OF.format(name="p", col="prediction", IS_OBJ=IS_OBJECT_SQL.format(x="prediction"))
+    + _MAP_OF.format(name="p", col="prediction", IS_OBJ=IS_OBJECT_SQL.format(x="prediction"), VALUE=VALUE_AS_WRITTEN_SQL.format(x="prediction", k="k"))
     + ","
-    + _MAP_OF.format(name="md", col="metadata", IS_OBJ=IS_OBJECT_SQL.format(x="metadata"))
+    + _MAP_OF.format(name="md", col="metadata", IS_OBJ=IS_OBJECT_SQL.format(x="metadata"), VALUE=VALUE_AS_WRITTEN_SQL.format(x="metadata", k="k"))
     + f"""
 SELECT t.id, t.client_id, coalesce(t.prediction_id, 'pred_auto_' || CAST(t.id AS VARCHAR)) AS prediction_id, t.model_name, t.ts,
        CAST(t.ts AS DATE) AS day,
