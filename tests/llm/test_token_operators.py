@@ -10,6 +10,7 @@ import pytest
 from cases import ODD_TEXTS, SCHEMA, documents, random_words
 from tokenizers import Tokenizer
 
+from vigil.llm import packing
 from vigil.llm.packing import best_fit, pack, plan
 from vigil.llm.token_counts import TokenCounter, count_tokens
 
@@ -84,3 +85,11 @@ def test_plans_place_every_piece_once():
             for length, m in pattern:
                 placed[length] += m * n
         assert (placed == histogram).all()
+
+
+def test_word_ids_stay_right_when_the_kept_words_are_renewed(monkeypatch, tokenizer_dir):
+    monkeypatch.setattr(packing, "KEPT_WORDS", 3)
+    path = os.path.join(tokenizer_dir, "word_bpe_49k.json")
+    texts = ["one two three, four", "one two five! six seven eight", "", "one  nine\nten one. two", "one two three, four"]
+    expected = [np.array(e.ids, dtype="<u4").tobytes() for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert list(packing.WordEncoder(path).encode(texts)) == expected

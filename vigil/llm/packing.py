@@ -28,7 +28,8 @@ from vigil.llm.text_columns import documents, written
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
-# Word parts whose ids a worker keeps; it starts anew when full.
+# Word parts after which a worker starts to keep ids anew. It has the ones before at hand
+# until then, so common words are never encoded again.
 KEPT_WORDS = 400_000
 # Parts in which the pieces of one length are numbered.
 NUMBERING_PARTS = 1024
@@ -43,13 +44,15 @@ class WordEncoder:
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
         self._ids: dict[str, bytes] = {"": b""}
+        self._before: dict[str, bytes] = {}
 
     def _learn(self, parts: set[str]) -> None:
         """Encode new parts. Stops after a letter or digit are split from the word, so both are kept apart."""
-        if len(self._ids) > KEPT_WORDS:
-            self._ids = {"": b""}
         split = {}
         for part in parts:
+            if part in self._before:
+                self._ids[part] = self._before[part]
+                continue
             word = part.rstrip(_STOPS)
             split[part] = (word, part[len(word) :]) if word and word[-1].isalnum() else (part, "")
         new = [w for w in {w for pair in split.values() for w in pair} if w not in self._ids]
@@ -63,10 +66,11 @@ class WordEncoder:
         for text in texts:
             parts = text.replace("\n", " ").split(" ")
             missing = set(parts).difference(self._ids)
+            if missing and len(self._ids) > KEPT_WORDS:
+                self._before, self._ids = self._ids, {"": b""}
+                missing = set(parts) - {""}
             if missing:
                 self._learn(missing)
-                if not self._ids.keys() >= set(parts):  # the kept words were dropped
-                    self._learn(set(parts).difference(self._ids))
             yield b"".join(map(self._ids.__getitem__, parts))
 
 
