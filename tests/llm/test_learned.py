@@ -53,6 +53,13 @@ def test_held_out_languages_are_predicted(spark, data_root):
     assert np.mean([r.lang_pred == r.lang for r in rows]) > 0.9
 
 
+def test_copies_of_a_text_hide_no_other_text_and_no_language(spark):
+    labelled = [("der hund und die katze sind auf dem dach", "de")] * 9000 + [("the cat sat on the mat with the other cat", "en")] * 6000 + [("we should bring some fresh bread", "en")]
+    filters = learn(spark.createDataFrame(labelled, "text string, lang string"))
+    docs = documents(spark, ["und der hund", "the other mat", "bring fresh bread"]).drop("score")
+    assert [r.lang_pred for r in identify(docs, filters).orderBy("doc_id").collect()] == ["de", "en", "en"]
+
+
 def test_languages_of_odd_texts(spark):
     labelled = [("the cat sat on the mat with the other cat", "en"), ("der hund und die katze sind auf dem dach", "de"), (None, "en"), ("no language", None)] * 20
     filters = learn(spark.createDataFrame(labelled, "text string, lang string"))

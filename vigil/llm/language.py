@@ -27,7 +27,7 @@ PROBES = 3
 # An n-gram belongs to a language if it makes up at least this share of the language's
 # n-grams; so a language has at most 20,000 of them.
 LEAST_SHARE = 5e-5
-# Labelled texts to learn a language from, at most.
+# Distinct labelled texts to learn a language from, about as many at most.
 TEXTS_PER_LANGUAGE = 4000
 
 _LETTERS = np.full(256, ord(" "), dtype=np.uint32)
@@ -79,15 +79,17 @@ class LanguageFilters:
 
 
 def learn(labelled: DataFrame) -> LanguageFilters:
-    """Filters from (text, lang) rows. Languages are ordered by their number of rows, which decides ties."""
-    counts = labelled.where("lang is not null and text is not null").groupBy("lang").count()
+    """Filters from (text, lang) rows; copies of a text count once. Languages are ordered by their number of rows, which decides ties."""
+    labelled = labelled.where("lang is not null and text is not null")
+    copies = labelled.groupBy("lang", F.xxhash64("text").alias("text_hash")).count()
+    counts = copies.groupBy("lang").agg(F.sum("count").alias("count"), F.count("*").alias("texts"))
     rows = sorted(counts.collect(), key=lambda r: (-r["count"], r["lang"]))  # a row a language
     languages = [r["lang"] for r in rows]
     if not languages:
         return LanguageFilters([], np.zeros((1, SLOTS), dtype=np.uint64))
-    share = F.create_map(*[F.lit(x) for r in rows for x in (r["lang"], min(1.0, TEXTS_PER_LANGUAGE / r["count"]))])
+    share = F.create_map(*[F.lit(x) for r in rows for x in (r["lang"], min(1.0, TEXTS_PER_LANGUAGE / r["texts"]))])
     # A text's hash decides whether it is in the sample.
-    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * share[F.col("lang")])
+    sample = labelled.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < 1_000_000 * share[F.col("lang")]).select("text", "lang").distinct()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -100,7 +102,7 @@ def learn(labelled: DataFrame) -> LanguageFilters:
                     values, n = np.unique(grams[own], return_counts=True)
                     yield pa.RecordBatch.from_pydict({"lang": pa.array([name] * len(values), pa.string()), "gram": pa.array(values, pa.int64()), "n": pa.array(n, pa.int64())})
 
-    grams = sample.select("text", "lang").mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    grams = sample.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     totals = grams.groupBy("lang").agg(F.sum("n").alias("total"))
     common = grams.join(totals, "lang").where(F.col("n") >= LEAST_SHARE * F.col("total")).select("lang", "gram")
     place = {name: i for i, name in enumerate(languages)}
