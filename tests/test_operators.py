@@ -296,3 +296,23 @@ def test_rate_limit_sessions_match_a_sequential_scan(spark):
             want[rid] = (start, count <= 3)
     assert split == want
     assert whole == want
+
+
+def test_medians_are_exact_without_a_task_for_a_whole_feature(spark):
+    # Made up: many distinct values, an even and an odd number of them, zeros, repeats, and a feature without values.
+    i = F.col("id")
+    records = spark.range(150_001).select(
+        F.when(i > 0, F.rand(1)).alias("pregnancies"),
+        F.when(i % 3 > 0, F.pmod(F.xxhash64("id"), F.lit(1 << 40)) / 7).otherwise(0.0).alias("glucose"),
+        (i % 4).cast("double").alias("blood_pressure"),
+        F.when(i == 5, 2.5).otherwise(float("nan")).alias("skin_thickness"),
+        F.lit(0.0).alias("insulin"),
+        F.when(i < 2, i + 1.0).alias("bmi"),
+        (-i).cast("double").alias("diabetes_pedigree"),
+        F.lit(40.0).alias("age"),
+    )
+    found = screening.medians(records)
+    plain = records.agg(*[F.median(F.when(~screening.missing_mask(f), F.col(f))).alias(f) for f in records.columns])
+    assert found.first() == plain.first()
+    plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (found, plain)]
+    assert ["percentile(" in p or "median(" in p for p in plans] == [False, True]

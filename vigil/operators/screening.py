@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.bands import dashboard_band, risk_level as risk_expr
 from vigil.functions.numeric import count_if, r4, rnd, size_or_zero
-from vigil.operators.sequence import cumulative_sums, join_small, top_n_per_key
+from vigil.operators.sequence import cumulative_sums, join_small, quantile_bucket, top_n_per_key
 from vigil.sources.tables import SCREENING_FEATURES, ZERO_MEANS_MISSING
 
 # Plausible ranges of screening features; values strictly outside are violations.
@@ -279,8 +279,24 @@ def missing_mask(f: str):
 
 
 def medians(records: DataFrame) -> DataFrame:
-    """One row of exact medians of present values per feature."""
-    return records.agg(*[F.median(F.when(~missing_mask(f), F.col(f))).alias(f) for f in SCREENING_FEATURES])
+    """One row of exact medians of present values per feature.
+
+    Values are counted, and bucketed running sums of the counts find the middle ranks, so
+    no task holds all distinct values of a feature.
+    """
+    present_values = records.select(*[F.when(~missing_mask(f), F.col(f)).alias(f) for f in SCREENING_FEATURES])
+    counts = _long(present_values).filter(F.col("value").isNotNull()).groupBy("feature", "value").agg(F.count(F.lit(1)).alias("n"))
+    cum = cumulative_sums(quantile_bucket(counts, ["feature"], "value"), ["feature"], "_bucket", ["value"], ["n"])
+    ranked = join_small(cum, counts.groupBy("feature").agg(F.sum("n").alias("total")), "feature")
+
+    def at_rank(f: str, rank):
+        holds = (F.col("feature") == f) & (F.col("cum_n") >= rank) & (F.col("cum_n") - F.col("n") < rank)
+        return F.max(F.when(holds, F.col("value")))
+
+    lower, upper = F.floor((F.col("total") + 1) / 2), F.floor(F.col("total") / 2) + 1
+    found = ranked.agg(*[(at_rank(f, lower) * 0.5 + at_rank(f, upper) * 0.5).alias(f) for f in SCREENING_FEATURES]).first()
+    # Found once, as callers use each median in several places of a plan.
+    return records.sparkSession.range(1).select(*[F.lit(found[f]).cast("double").alias(f) for f in SCREENING_FEATURES])
 
 
 def impute_with(records: DataFrame, meds: DataFrame) -> DataFrame:
