@@ -170,3 +170,14 @@ def test_json_objects_are_read_strictly(spark):
     texts = ["{\"class\": \"a\"}\n", "{'class': 'a'}", "{\"class\": \"a\"} junk", "[1]"]
     rows = spark.createDataFrame([(t,) for t in texts], "text string").select(parse_object("text").alias("m")).collect()
     assert [r["m"] for r in rows] == [{"class": "a"}, None, None, None]
+
+
+def test_every_run_reports_the_requested_regulations_that_are_unknown(spark, small_dir):
+    from vigil.plans import compliance_jobs
+    from vigil.session import dataset_path
+
+    known = spark.read.parquet(_parquet(small_dir, "regulations")).first()["regulation_id"]
+    path = dataset_path(spark, small_dir, "compliance", "unknown_regulations")
+    for requested, unknown in (((known, "NO_SUCH_RULE"), ["NO_SUCH_RULE"]), ((), [])):
+        compliance_jobs.applicable_regulations(spark, small_dir, regulation_ids=requested)
+        assert [r["regulation_id"] for r in spark.read.parquet(path).collect()] == unknown
