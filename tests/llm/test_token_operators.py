@@ -20,7 +20,7 @@ def tokenizer_dir():
     return os.environ.get("TOKENIZER_DIR") or pytest.skip("TOKENIZER_DIR is not set")
 
 
-PARTS = ["don't", "WE'LL", " ", "  ", "\n", "\t \n", "é", "漢字", "🙂", "x1y2", "...", "?!", "1234567", "<|endoftext|>", " ", " ", "\x1c", "internationalisation", "aaaaaaaa", "-", "é"]
+PARTS = ["TARİHİ.", "İ.", "\u0958.", "don't", "WE'LL", " ", "  ", "\n", "\t \n", "é", "漢字", "🙂", "x1y2", "...", "?!", "1234567", "<|endoftext|>", " ", " ", "\x1c", "internationalisation", "aaaaaaaa", "-", "é"]
 
 
 def mixed_texts():
@@ -87,6 +87,15 @@ def test_plans_place_every_piece_once():
         assert (placed == histogram).all()
 
 
+def test_word_ids_are_the_library_s(tokenizer_dir):
+    """Letters whose normal form ends in a mark, other scripts, stops and white space in any order."""
+    path, rng = os.path.join(tokenizer_dir, "word_bpe_49k.json"), random.Random(1)
+    parts = ["İ", "TARİHİ", "a", "Ab", "é", "é", ".", ",", "'s", "x1", "٣", "漢字", "ก็", "\u0958", "ß", "ŉ", "ǰ", "🙂", "\x1c", "\x85", "\u3000", "<|endoftext|>", "ﬁ", "’"]
+    texts = ["".join(rng.choice(parts) + rng.choice(["", " ", "", "\n"]) for _ in range(rng.randrange(1, 25))) for _ in range(5000)]
+    expected = [np.array(e.ids, dtype="<u4").tobytes() for e in Tokenizer.from_file(path).encode_batch(texts, add_special_tokens=False)]
+    assert list(packing.WordEncoder(path).encode(texts)) == expected
+
+
 def test_word_ids_stay_right_when_the_kept_words_are_renewed(monkeypatch, tokenizer_dir):
     monkeypatch.setattr(packing, "KEPT_WORDS", 3)
     path = os.path.join(tokenizer_dir, "word_bpe_49k.json")

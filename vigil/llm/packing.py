@@ -17,6 +17,7 @@ import zlib
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
+from unicodedata import normalize
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ KEPT_WORDS = 400_000
 NUMBERING_PARTS = 1024
 
 _STOPS = ".,;:!?"
+_END_OF_WORD = "</w>"
+_DOTTED_I = "\u0130"  # a letter and a mark in lower case
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
@@ -43,24 +46,50 @@ class WordEncoder:
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
+        vocabulary = self._tokenizer.get_vocab()
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith(_END_OF_WORD)]] = True
         self._ids: dict[str, bytes] = {"": b""}
         self._before: dict[str, bytes] = {}
 
+    def _encode_apart(self, words: list[str]) -> None:
+        for word, encoding in zip(words, self._tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
+            self._ids[word] = np.array(encoding.ids, dtype="<u4").tobytes()
+
+    def _encode_together(self, words: list[str]) -> None:
+        """Encode words of letters alone as one text, which is cut after each token that ends a word."""
+        ids = np.array(self._tokenizer.encode(" ".join(words), add_special_tokens=False).ids, dtype="<u4")
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(words):  # a letter that the tokenizer takes for something else splits a word
+            return self._encode_apart(words)
+        data, start = ids.tobytes(), 0
+        for word, end in zip(words, (4 * ends).tolist(), strict=True):
+            self._ids[word] = data[start:end]
+            start = end
+
     def _learn(self, parts: set[str]) -> None:
         """Encode new parts. Stops after a letter or digit are split from the word, so both are kept apart."""
-        split = {}
+        known, before, split, letters, others = self._ids, self._before, [], set(), set()
         for part in parts:
-            if part in self._before:
-                self._ids[part] = self._before[part]
+            if part in before:
+                known[part] = before[part]
                 continue
             word = part.rstrip(_STOPS)
-            split[part] = (word, part[len(word) :]) if word and word[-1].isalnum() else (part, "")
-        new = [w for w in {w for pair in split.values() for w in pair} if w not in self._ids]
-        for word, encoding in zip(new, self._tokenizer.encode_batch_fast(new, add_special_tokens=False), strict=True):
-            self._ids[word] = np.array(encoding.ids, dtype="<u4").tobytes()
-        for part, (word, stops) in split.items():
-            if stops:
-                self._ids[part] = self._ids[word] + self._ids[stops]
+            last = word[-1:]
+            if last > "\x7f":  # the tokenizer's normal form of a letter may end in a mark, which goes with the stops
+                last = normalize("NFC", last).lower()[-1]
+            if not last.isalnum():
+                word = part
+            elif word is not part:
+                split.append((part, word, part[len(word) :]))
+                others.add(part[len(word) :])
+            (letters if word.isalpha() and _DOTTED_I not in word else others).add(word)
+        if letters := [w for w in letters if w not in known]:
+            self._encode_together(letters)
+        if others := [w for w in others if w not in known]:
+            self._encode_apart(others)
+        for part, word, stops in split:
+            known[part] = known[word] + known[stops]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
