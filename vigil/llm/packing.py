@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
@@ -36,71 +37,49 @@ KEPT_WORDS = 400_000
 NUMBERING_PARTS = 1024
 
 _STOPS = ".,;:!?"
-_END_OF_WORD = "</w>"
-_DOTTED_I = "\u0130"  # a letter and a mark in lower case
+_UINT32 = "I"
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+class _WordIds(dict):
+    """Token ids by word, as bytes. A word is encoded when it is first asked for."""
+
+    def __init__(self, tokenizer: Tokenizer, before: dict[str, bytes]):
+        super().__init__({"": b""})
+        self._tokenizer, self._model, self.before = tokenizer, tokenizer.model, before
+
+    def __missing__(self, part: str) -> bytes:
+        found = self.before.get(part)
+        if found is None:
+            found = self._encoded(part)
+        self[part] = found
+        return found
+
+    def _encoded(self, part: str) -> bytes:
+        if part.isascii() and part.isalpha():  # one word for the tokenizer's model, without further steps
+            return array(_UINT32, [token.id for token in self._model.tokenize(part.lower())]).tobytes()
+        word = part.rstrip(_STOPS)
+        last = word[-1:]
+        if last > "\x7f":  # the tokenizer's normal form of a letter may end in a mark, which goes with the stops
+            last = normalize("NFC", last).lower()[-1]
+        if word != part and last.isalnum():
+            return self[word] + self[part[len(word) :]]
+        return array(_UINT32, self._tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
+
+
 class WordEncoder:
-    """Token ids of texts for a tokenizer that drops white space, as little-endian 32-bit integers."""
+    """Token ids of texts for a tokenizer that drops white space, as 32-bit integers of this machine (little-endian)."""
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
-        vocabulary = self._tokenizer.get_vocab()
-        self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
-        self._ends_word[[i for token, i in vocabulary.items() if token.endswith(_END_OF_WORD)]] = True
-        self._ids: dict[str, bytes] = {"": b""}
-        self._before: dict[str, bytes] = {}
-
-    def _encode_apart(self, words: list[str]) -> None:
-        for word, encoding in zip(words, self._tokenizer.encode_batch_fast(words, add_special_tokens=False), strict=True):
-            self._ids[word] = np.array(encoding.ids, dtype="<u4").tobytes()
-
-    def _encode_together(self, words: list[str]) -> None:
-        """Encode words of letters alone as one text, which is cut after each token that ends a word."""
-        ids = np.array(self._tokenizer.encode(" ".join(words), add_special_tokens=False).ids, dtype="<u4")
-        ends = np.flatnonzero(self._ends_word[ids]) + 1
-        if len(ends) != len(words):  # a letter that the tokenizer takes for something else splits a word
-            return self._encode_apart(words)
-        data, start = ids.tobytes(), 0
-        for word, end in zip(words, (4 * ends).tolist(), strict=True):
-            self._ids[word] = data[start:end]
-            start = end
-
-    def _learn(self, parts: set[str]) -> None:
-        """Encode new parts. Stops after a letter or digit are split from the word, so both are kept apart."""
-        known, before, split, letters, others = self._ids, self._before, [], set(), set()
-        for part in parts:
-            if part in before:
-                known[part] = before[part]
-                continue
-            word = part.rstrip(_STOPS)
-            last = word[-1:]
-            if last > "\x7f":  # the tokenizer's normal form of a letter may end in a mark, which goes with the stops
-                last = normalize("NFC", last).lower()[-1]
-            if not last.isalnum():
-                word = part
-            elif word is not part:
-                split.append((part, word, part[len(word) :]))
-                others.add(part[len(word) :])
-            (letters if word.isalpha() and _DOTTED_I not in word else others).add(word)
-        if letters := [w for w in letters if w not in known]:
-            self._encode_together(letters)
-        if others := [w for w in others if w not in known]:
-            self._encode_apart(others)
-        for part, word, stops in split:
-            known[part] = known[word] + known[stops]
+        self._ids = _WordIds(self._tokenizer, {})
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
-            parts = text.replace("\n", " ").split(" ")
-            missing = set(parts).difference(self._ids)
-            if missing and len(self._ids) > KEPT_WORDS:
-                self._before, self._ids = self._ids, {"": b""}
-                missing = set(parts) - {""}
-            if missing:
-                self._learn(missing)
-            yield b"".join(map(self._ids.__getitem__, parts))
+            if len(self._ids) > KEPT_WORDS:
+                self._ids.before = {}
+                self._ids = _WordIds(self._tokenizer, self._ids)
+            yield b"".join(map(self._ids.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 _encoders: dict[str, WordEncoder] = {}
