@@ -41,12 +41,25 @@ _UINT32 = "I"
 _PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
+class _Letters(dict):
+    """What the tokenizer makes of each letter before its model; None for characters that it splits from letters."""
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._split = tokenizer.pre_tokenizer.pre_tokenize_str
+
+    def __missing__(self, character: str) -> str | None:
+        pieces = self._split("a" + character)
+        self[character] = (pieces[0][0][1:] or None) if len(pieces) == 1 else None  # nothing is left of white space
+        return self[character]
+
+
 class _WordIds(dict):
     """Token ids by word, as bytes. A word is encoded when it is first asked for."""
 
-    def __init__(self, tokenizer: Tokenizer, before: dict[str, bytes]):
+    def __init__(self, tokenizer: Tokenizer, letters: _Letters, before: dict[str, bytes]):
         super().__init__({"": b""})
-        self._tokenizer, self._model, self.before = tokenizer, tokenizer.model, before
+        self._tokenizer, self._letters, self.before = tokenizer, letters, before
+        self._model, self._normal = tokenizer.model, tokenizer.normalizer.normalize_str
 
     def __missing__(self, part: str) -> bytes:
         found = self.before.get(part)
@@ -56,29 +69,37 @@ class _WordIds(dict):
         return found
 
     def _encoded(self, part: str) -> bytes:
-        if part.isascii() and part.isalpha():  # one word for the tokenizer's model, without further steps
-            return array(_UINT32, [token.id for token in self._model.tokenize(part.lower())]).tobytes()
+        if part.isascii() and part.isalpha():
+            return self._of_letters(part.lower())
         word = part.rstrip(_STOPS)
         last = word[-1:]
         if last > "\x7f":  # the tokenizer's normal form of a letter may end in a mark, which goes with the stops
             last = normalize("NFC", last).lower()[-1]
         if word != part and last.isalnum():
             return self[word] + self[part[len(word) :]]
+        letters = [self._letters[c] for c in self._normal(part)]
+        if None not in letters:
+            return self._of_letters("".join(letters))
         return array(_UINT32, self._tokenizer.encode(part, add_special_tokens=False).ids).tobytes()
 
+    def _of_letters(self, word: str) -> bytes:
+        """Ids of letters alone, which are one word for the tokenizer's model."""
+        return array(_UINT32, [token.id for token in self._model.tokenize(word)]).tobytes()
+
 
 class WordEncoder:
     """Token ids of texts for a tokenizer that drops white space, as 32-bit integers of this machine (little-endian)."""
 
     def __init__(self, path: str):
-        self._tokenizer = Tokenizer.from_file(path)
-        self._ids = _WordIds(self._tokenizer, {})
+        tokenizer = Tokenizer.from_file(path)
+        self._tools = tokenizer, _Letters(tokenizer)
+        self._ids = _WordIds(*self._tools, {})
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         for text in texts:
             if len(self._ids) > KEPT_WORDS:
                 self._ids.before = {}
-                self._ids = _WordIds(self._tokenizer, self._ids)
+                self._ids = _WordIds(*self._tools, self._ids)
             yield b"".join(map(self._ids.__getitem__, text.replace("\n", " ").split(" ")))
 
 

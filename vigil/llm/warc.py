@@ -45,8 +45,9 @@ def payload_digest(payload: bytes) -> str:
 
 
 def train_dictionary(pages: DataFrame) -> bytes:
-    """A compression dictionary from the first bytes of a bounded sample of payloads."""
-    sample = pages.orderBy(F.xxhash64("payload"), "page_id").limit(DICTIONARY_PAGES).select(F.substring("payload", 1, DICTIONARY_PAGE_BYTES).alias("payload"))
+    """A compression dictionary from the first bytes of a sample of payloads, of the same bounded size for any number of pages."""
+    share = min(1.0, DICTIONARY_PAGES / max(pages.count(), 1))
+    sample = pages.sample(share, seed=0).select(F.substring("payload", 1, DICTIONARY_PAGE_BYTES).alias("payload")).limit(DICTIONARY_PAGES)
     payloads = [bytes(r["payload"]) for r in sample.collect() if r["payload"]]
     try:
         return zstd.train_dictionary(DICTIONARY_BYTES, payloads).as_bytes()
