@@ -22,6 +22,7 @@ TABLES = (
     "perf_alerts",
     "alert_updates",
     "regulations",
+    "model_use_cases",
 )
 
 

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vigil.functions.bands import dashboard_band, fairness_band, risk_level
-from vigil.functions.jsonx import class_of, number_of, parse_object
+from vigil.functions.jsonx import class_of, is_object, number_of, parse_object, string_at
 from vigil.functions.ks import asymptotic_p_value, exact_p_value
 from vigil.functions.numeric import r4, rnd, safe_div
 
@@ -45,6 +45,22 @@ def test_numbers_stay_as_written(spark):
     assert rest == [None] * 4
 
 
+def test_only_whole_objects_are_read(spark):
+    # Made-up texts: more than one object, text after it, other quotes, a cut one.
+    bad = ['{"a":1} {"b":2}', '{"class":"a"} x}', '{"a":1},{"b":2}', '{"a":1}}', "{'a': 1}", '{"a":1', '{"a":1}]', '"a"', "", " "]
+    good = [' {"a": {"b": [1]}} ', "{}", '{"a": 0.0005, "b": 12345678.5, "c": 1E3}']
+    df = _one_col(spark, bad + good, "j string").select("j", parse_object("j").alias("m"), is_object("j").alias("ok"))
+    got = {r["j"]: (r["m"], r["ok"]) for r in df.collect()}
+    assert [got[t] for t in bad] == [(None, False)] * len(bad)
+    assert [got[t] for t in good] == [({"a": '{"b":[1]}'}, True), ({}, True), ({"a": "0.0005", "b": "12345678.5", "c": "1E3"}, True)]
+
+
+def test_strings_are_told_from_other_values(spark):
+    texts = ['{"class": "yes"}', '{"class": 1}', '{"class": "1"}', '{"class": true}', '{"class": "true"}', '{"class": {"a": 1}}', '{"class": null}', "{}", "no"]
+    df = _one_col(spark, texts, "j string").select("j", parse_object("j").alias("m")).select(string_at("j", F.col("m"), "class").alias("s"))
+    assert [r["s"] for r in df.collect()] == ["yes", None, "1", None, "true", None, None, None, None]
+
+
 def test_number_of_requires_a_fully_written_number(spark):
     values = ["5", "-2.5", "1e3", ".5", "  5 ", "5x", "true", "NaN", None, "+7"]
     df = _one_col(spark, values, "t string").select("t", number_of(F.col("t")).alias("n"))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vigil.operators import alerts, compliance, drift, fairness, performance, registry, screening
+from vigil.operators import ratelimit
 from vigil.operators.ratelimit import rate_limit_flags
 from vigil.operators.sequence import running_count
 from vigil.sources.outcomes import attach_outcomes
@@ -239,6 +240,17 @@ def test_read_feature_csv_renames_and_keeps_the_features(spark, tmp_path):
     assert df.orderBy("age").first()["diabetes_pedigree"] == 0.25
 
 
+def test_read_feature_csv_finds_columns_by_each_file_s_headings(spark, tmp_path):
+    from vigil.sources.tables import read_feature_csv
+
+    # Made-up records: other orders and cases, an extra and a missing column, empty and odd values, a repeated line.
+    (tmp_path / "a.csv").write_text("Pregnancies,Glucose,BloodPressure,SkinThickness,Insulin,BMI,DiabetesPedigreeFunction,Age,Outcome\n1,2,3,4,5,6,0.7,8,1\n1,2,3,4,5,6,0.7,8,1\n")
+    (tmp_path / "b.csv").write_text('age,note,BMI,insulin,skin_thickness,diabetes_pedigree,glucose,pregnancies\r\n8,"a, b",6,,x,0.7,0,1\r\n\r\n')
+    (tmp_path / "c.csv").write_text("Age\n")
+    rows = sorted(map(tuple, read_feature_csv(spark, str(tmp_path)).collect()), key=str)
+    assert rows == sorted([(1.0, 0.0, None, None, None, 6.0, 0.7, 8.0), *[(1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 0.7, 8.0)] * 2], key=str)
+
+
 def test_read_reports_tolerates_missing_and_corrupt_files(spark, tmp_path):
     from vigil.sources.tables import read_reports
 
@@ -268,24 +280,20 @@ def test_bucketed_cumulative_sums_match_a_window(spark):
     assert got == want
 
 
-def test_rate_limit_sessions_match_a_sequential_scan(spark):
+@pytest.mark.parametrize("seed", range(3))
+def test_rate_limits_match_a_sequential_scan(spark, monkeypatch, seed):
+    """Also for a tenant that never pauses, for calls at the same time, and when hours are cut into batches."""
     import random
 
-    rnd = random.Random(5)
-    base = dt.datetime(2025, 3, 1)
-    rows, i = [], 0
-    for client, n in (("hot", 900), ("a", 60), ("b", 25)):
+    monkeypatch.setattr(ratelimit, "HOUR", [3_600_000_000, 90_000_000, 7_000_000][seed])
+    rnd, base, rows = random.Random(seed), dt.datetime(2025, 3, 1), []
+    for client, n, steps in (("never pauses", 900, [0, 0.5, 3, 8, 20, 59.9]), ("bursts", 300, [0, 1, 2, 60, 61, 300, 5000]), ("rare", 25, [1e4, 1e5])):
         t = 0.0
         for _ in range(n):
-            # Bursts with pauses, some longer than the window, across hour boundaries.
-            t += rnd.choice([0.5, 1.0, 2.0, 5.0, 20.0, 61.0, 300.0, 1800.0])
-            rows.append((i, client, base + dt.timedelta(seconds=t)))
-            i += 1
-    rows.append((i, "hot", rows[5][2]))  # an exact timestamp tie, broken by id
+            t += rnd.choice(steps)
+            rows.append((len(rows), client, base + dt.timedelta(seconds=t)))
     log = spark.createDataFrame(rows, "id bigint, client_id string, ts timestamp")
-    split = {r["id"]: (r["window_start"], r["allowed"]) for r in rate_limit_flags(log, 3, 60, hot_rows=0).collect()}
-    whole = {r["id"]: (r["window_start"], r["allowed"]) for r in rate_limit_flags(log, 3, 60).collect()}
-
+    found = {r["id"]: (r["window_start"], r["allowed"]) for r in rate_limit_flags(log, 3, 60).collect()}
     want = {}
     for client in {r[1] for r in rows}:
         start, count = None, 0
@@ -294,8 +302,19 @@ def test_rate_limit_sessions_match_a_sequential_scan(spark):
                 start, count = ts, 0
             count += 1
             want[rid] = (start, count <= 3)
-    assert split == want
-    assert whole == want
+    assert found == want
+
+
+def test_frames_never_cut_an_hour():
+    import pandas as pd
+
+    calls = pd.DataFrame({"client_id": list("aaabbbbbbc"), "hour": [0, 0, 1, 1, 1, 1, 1, 2, 2, 2], "n": range(10)})
+    for size in range(1, 11):
+        frames = list(ratelimit.whole_hours(calls.iloc[i : i + size] for i in range(0, 10, size)))
+        assert pd.concat(frames)["n"].tolist() == list(range(10))
+        groups = [set(map(tuple, f[["client_id", "hour"]].to_numpy())) for f in frames]
+        assert sum(map(len, groups)) == len(set.union(*groups)) == 5
+
 
 
 def test_medians_are_exact_without_a_task_for_a_whole_feature(spark):
@@ -316,3 +335,22 @@ def test_medians_are_exact_without_a_task_for_a_whole_feature(spark):
     assert found.first() == plain.first()
     plans = [df._jdf.queryExecution().optimizedPlan().toString() for df in (found, plain)]
     assert ["percentile(" in p or "median(" in p for p in plans] == [False, True]
+
+
+def test_compliance_run_scores_applicable_regulations_with_the_caller_s_checks(spark):
+    log = _log(spark, [_row(1, prediction={"class": "A"}), _row(2, prediction={"class": "A"}, model="other"), _row(3, prediction={"class": "A"}, model="silent")])
+    audits = spark.createDataFrame([], "id bigint, client_id string, timestamp timestamp, model_name string, metrics string")
+    drift = spark.createDataFrame([], "client_id string, timestamp timestamp, model_name string")
+    requirement = "requirement_id: string, check_name: string, position: int, weight: int, mandatory: boolean"
+    regulations = spark.createDataFrame(
+        [("R1", "active", [" Hiring"], [("a", "documentation", 1, 2, True), ("b", "human_oversight", 2, 1, False)]), ("R2", "active", ["lending"], [("c", "documentation", 1, 1, True)]), ("R3", "draft", ["hiring"], [("d", "documentation", 1, 1, True)])],
+        f"regulation_id string, status string, applies_to array<string>, requirements array<struct<{requirement}>>",
+    )
+    client, model = log.select("client_id", "model_name").where("id = 1").first()
+    uses = spark.createDataFrame([(client, model, "HIRING "), (client, model, None), (client, "other", "farming")], "client_id string, model_name string, use_case string")
+    applicable = compliance.regulations_of_models(log, audits, uses, regulations)
+    signed = {"human_oversight": lambda evidence: evidence.models.select("*", F.lit(90).alias("score"), F.lit(True).alias("passed"))}
+    rows = compliance.requirement_results(log, audits, drift, regulations, AS_OF, applicable, {**compliance.CHECKS, **signed}).collect()
+    assert {(r["model_name"], r["requirement_id"], r["score"], r["passed"]) for r in rows} == {
+        (model, "a", 60, True), (model, "b", 90, True), ("silent", "a", 60, True), ("silent", "b", 90, True), ("silent", "c", 60, True)
+    }

@@ -22,27 +22,46 @@ NUMBER_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)([eE][+-]?[0-9]+)?$"
 
 # A Unicode noncharacter, which text for interchange doesn't hold.
 _MARK = "\ufdd0"
+# Numbers that the JSON reader may write anew: with a last zero, an exponent, or very
+# many or few digits.
+_REWRITTEN_NUMBER = r"[.][0-9]*0(?![0-9])|[0-9][eE]|[0-9.]{8}|[.]00"
 # The next number of a JSON text outside its strings, with all that comes before it.
 _NEXT_NUMBER = (
     r'\G([^"0-9-]*+(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"[^"0-9-]*+)*+)'
     r"(-?(?:0|[1-9][0-9]*+)(?:[.][0-9]++)?+(?:[eE][+-]?[0-9]++)?+)(?=\s*+[,}\]])"
 )
 _MARKED_NUMBER = f'"?{_MARK}([0-9.eE+-]++){_MARK}"?'
+# The text is read as the first of two values, so the second is only there if the text
+# is one value and nothing more.
+_VALUE, _END = f"{_MARK}value", f"{_MARK}end"
 
 
 def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def read_object(text: Column | str, value_type: str | T.DataType) -> Column:
+    """A text that is one JSON object and nothing more, read as a map or struct type; NULL for others."""
+    kind = value_type if isinstance(value_type, str) else value_type.simpleString()
+    wrapped = F.concat(F.lit(f'{{"{_VALUE}":'), _as_col(text), F.lit(f',"{_END}":1}}'))
+    read = F.from_json(wrapped, f"struct<`{_VALUE}`: {kind}, `{_END}`: int>", {"allowSingleQuotes": "false"})
+    return F.when(read[_END] == 1, read[_VALUE])
+
+
+def _rewritten(text: Column | str) -> Column:
+    return _as_col(text).rlike(_REWRITTEN_NUMBER)
+
+
 def parse_object_raw(text: Column | str) -> Column:
-    """JSON object text to a map; keys repeat if the text repeats them. Text after the object makes it NULL.
+    """JSON object text to a map; keys repeat if the text repeats them.
 
-    The JSON reader would rewrite numbers (1.50 as 1.5), so they are read as marked
-    strings, in nested values too; ``parse_object`` takes the marks away.
+    The JSON reader would rewrite some numbers (1.50 as 1.5). In texts with such numbers
+    they are read as marked strings, in nested values too; ``parse_object`` takes the
+    marks away.
     """
     whole = _as_col(text)
     marked = F.regexp_replace(whole, _NEXT_NUMBER, f'$1"{_MARK}$2{_MARK}"')
-    return F.from_json(F.when(whole.rlike(r"\}\s*\z"), marked), STRING_MAP, {"allowSingleQuotes": "false"})
+    return read_object(F.when(_rewritten(whole), marked).otherwise(whole), STRING_MAP)
 
 
 def dedup_last(m: Column) -> Column:
@@ -62,7 +81,8 @@ def parse_object(text: Column | str) -> Column:
 
     Use it in its own projection so the parse runs once per row.
     """
-    return F.transform_values(dedup_last(parse_object_raw(text)), lambda _, value: F.regexp_replace(value, _MARKED_NUMBER, "$1"))
+    found = dedup_last(parse_object_raw(text))
+    return F.when(_rewritten(text), F.transform_values(found, lambda _, value: F.regexp_replace(value, _MARKED_NUMBER, "$1"))).otherwise(found)
 
 
 def map_get(m: Column, key: str) -> Column:
@@ -92,4 +112,15 @@ def number_of(text: Column) -> Column:
 
 def is_object(text: Column | str) -> Column:
     """True when the text parses as a JSON object."""
-    return parse_object_raw(text).isNotNull()
+    return read_object(text, STRING_MAP).isNotNull()
+
+
+def string_at(text: Column | str, m: Column, key: str) -> Column:
+    """Value of a key of a parsed object if it is a JSON string, else NULL.
+
+    A number, boolean, array or object may look like a string in ``m``, so only such
+    values are looked up in the text again.
+    """
+    value = map_get(m, key)
+    found = F.try_variant_get(F.try_parse_json(_as_col(text)), f"$.{key}", "variant")
+    return F.when(~value.rlike(r"^(-?[0-9]|true$|false$|\[|\{)") | (F.schema_of_variant(found) == "STRING"), value)

@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vigil.functions.bands import FAVOURABLE_CLASSES, NEGATIVE_CLASSES, fairness_band
-from vigil.functions.jsonx import map_get, number_of
+from vigil.functions.jsonx import map_get, number_of, string_at
 from vigil.functions.numeric import count_if, r4, safe_div
 
 KEYS = ["client_id", "model_name"]
@@ -40,8 +40,8 @@ def _attribute_values(attributes) -> Column:
 
 
 def _per_group(rows: DataFrame, kept: Column, positive: Column, attributes) -> DataFrame:
-    """Counts per (key, attribute, group); rows that are not kept share a NULL group."""
-    exploded = rows.select(*KEYS, "confidence", "prediction_map", "features_map", _attribute_values(attributes))
+    """Counts per (key, attribute, group) of rows with their class in ``cls``; rows that are not kept share a NULL group."""
+    exploded = rows.select(*KEYS, "confidence", "cls", _attribute_values(attributes))
     exploded = exploded.select(
         *KEYS,
         "confidence",
@@ -69,10 +69,10 @@ def disparate_impact(
 
     ``log`` must be parsed (features_map, prediction_map). A row is positive unless
     its lower-cased 'class' is one of NEGATIVE_CLASSES; rows without a feature value
-    or a 'class' value are counted in n_rows only.
+    or without a string as 'class' are counted in n_rows only.
     """
-    rows = _window_rows(log, as_of, lookback_days)
-    cls = map_get(F.col("prediction_map"), "class")
+    rows = _window_rows(log, as_of, lookback_days).withColumn("cls", string_at("prediction", F.col("prediction_map"), "class"))
+    cls = F.col("cls")
     kept = F.col("a.grp").isNotNull() & cls.isNotNull()
     positive = kept & ~F.lower(cls).isin(*NEGATIVE_CLASSES)
     groups = _per_group(rows, kept, positive, attributes)
@@ -131,8 +131,8 @@ def disparate_impact_strict(
     Rows with a NULL class stay in and count as negative; rates are unrounded; zero
     rates count, so a never-approved group gives 0. Passes inside [0.8, 1.25].
     """
-    rows = _window_rows(log, as_of, lookback_days)
-    cls = map_get(F.col("prediction_map"), "class")
+    rows = _window_rows(log, as_of, lookback_days).withColumn("cls", map_get(F.col("prediction_map"), "class"))
+    cls = F.col("cls")
     kept = F.col("a.grp").isNotNull()
     positive = kept & cls.eqNullSafe(F.lit(favourable))
     groups = _per_group(rows, kept, positive, attributes)

@@ -82,6 +82,21 @@ def meter_usage(log: DataFrame) -> DataFrame:
     return counted.select("id", "client_id", "ts", "usage_after")
 
 
+def synced_usage(tenants: DataFrame, log: DataFrame) -> DataFrame:
+    """The tenants with ``usage_count`` set to their logged calls, and the columns calls and stored_count (the old counter).
+
+    A tenant without calls keeps its counter. Calls of unknown tenants change nothing.
+    """
+    calls = log.groupBy("client_id").agg(F.count("*").alias("calls"))
+    joined = tenants.withColumn("stored_count", F.col("usage_count").cast("bigint")).join(calls, "client_id", "left")
+    return joined.select(
+        *[c for c in tenants.columns if c != "usage_count"],
+        "stored_count",
+        F.coalesce("calls", F.lit(0)).alias("calls"),
+        F.coalesce("calls", "stored_count").alias("usage_count"),
+    )
+
+
 def admit_requests(log: DataFrame, tenants: DataFrame, default_limit: int = DEFAULT_LIMIT) -> DataFrame:
     """Accept or refuse each call: unknown tenant, inactive, over limit, accepted.
 

@@ -11,7 +11,7 @@ from zero.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.numeric import count_if, f1, r4, safe_div
@@ -364,3 +364,20 @@ def snapshot_alerts(current: DataFrame, history: DataFrame, thresholds=THRESHOLD
         severity_of_gap(gap).alias("severity"),
         "previous_value",
     )
+
+
+def calibration(rows: DataFrame) -> DataFrame:
+    """Confidence against accuracy in ten equal bins per model, and the mean gap between them over all bins.
+
+    Rows whose stored confidence isn't in [0, 1] are left out; 1.0 is in the last bin.
+    """
+    edges = F.array(*[F.lit(k / 10) for k in range(1, 10)])
+    stated = rows.where("model_name IS NOT NULL AND confidence BETWEEN 0 AND 1")
+    bins = stated.groupBy(*KEYS, (F.size(F.filter(edges, lambda edge: edge <= F.col("confidence"))) + 1).alias("bin")).agg(
+        F.count("*").alias("n"),
+        F.avg("confidence").alias("mean_confidence"),
+        F.avg((F.col("predicted_class") == F.col("actual_class")).cast("double")).alias("accuracy"),
+    )
+    model = Window.partitionBy(*KEYS)
+    gap = F.col("n") * F.abs(F.col("accuracy") - F.col("mean_confidence"))
+    return bins.withColumn("calibration_error", F.sum(gap).over(model) / F.sum("n").over(model))

@@ -1,17 +1,15 @@
 """Rate limiting with windows opened by the first call after the last one expired.
 
 A window opens at a call's ts when no window is open or the open one started
-``window_seconds`` or more earlier; it covers [start, start + window). Within a
-window the first ``limit`` calls are allowed; rejected calls count but never extend
-or reopen a window.
-
-Each window's start depends on the previous window, so neither ``window`` nor
-``session_window`` expresses it. The chain does restart at every gap of at least one
-window between consecutive calls of a tenant (the open window has then expired), so
-a tenant's calls split into independent sessions. Session starts are found with
-skew-safe bucketed lags; sessions are spread over tasks and each is scanned in
-(ts, id) order by an Arrow-batched pass that keeps only the current window. Only a
-tenant that never pauses for a whole window stays in one task.
+``window_seconds`` or more earlier; it covers [start, start + window). Within a window the
+first ``limit`` calls are allowed; rejected calls count but never extend or reopen one.
+
+Each window starts where the one before lets it, so neither ``window`` nor
+``session_window`` expresses the rule, and a tenant that never pauses has one long chain.
+It is cut into hours. What an hour does to the chain depends only on when the window that
+is open at its start expires, so every hour is first summed up alone: which window is open
+at its end, for each such time. These small maps are followed from hour to hour, and then
+all hours are flagged in parallel. No task holds the calls of a whole tenant.
 """
 
 from __future__ import annotations
@@ -21,124 +19,138 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from vigil.functions.executor import ship_by_value
-from vigil.operators.sequence import cumulative_sums, join_small
 
 ship_by_value(sys.modules[__name__])
 
-OUTPUT_SCHEMA = T.StructType(
-    [
-        T.StructField("id", T.LongType()),
-        T.StructField("client_id", T.StringType()),
-        T.StructField("ts", T.TimestampType()),
-        T.StructField("window_start", T.TimestampType()),
-        T.StructField("allowed", T.BooleanType()),
-    ]
-)
-
-
-class WindowState:
-    """The open window of the session being scanned: key, start (epoch µs), count."""
-
-    def __init__(self):
-        self.key = None
-        self.start: int | None = None
-        self.count = 0
-
-    def scan(self, keys: list, micros: np.ndarray, limit: int, window_us: int):
-        starts = np.empty(len(micros), dtype=np.int64)
-        allowed = np.empty(len(micros), dtype=bool)
-        for i in range(len(micros)):
-            k, t = keys[i], int(micros[i])
-            if k != self.key:
-                self.key, self.start, self.count = k, None, 0
-            if self.start is None or t - self.start >= window_us:
-                self.start, self.count = t, 0
-            self.count += 1
-            starts[i] = self.start
-            allowed[i] = self.count <= limit
-        return starts, allowed
-
-
-def _to_micros(ts: pd.Series) -> np.ndarray:
-    values = ts.dt.tz_localize(None) if getattr(ts.dt, "tz", None) is not None else ts
-    return values.astype("datetime64[us]").astype(np.int64).to_numpy()
-
-
-def _from_micros(micros: np.ndarray) -> pd.Series:
-    return pd.Series(micros.astype("datetime64[us]"))
-
-
-def flag_partition(batches: Iterator[pd.DataFrame], limit: int, window_seconds: int, state: WindowState | None = None):
-    """Scan batches sorted by (client_id, session, ts, id)."""
-    state = state or WindowState()
-    window_us = int(window_seconds) * 1_000_000
-    for pdf in batches:
-        if pdf.empty:
+KEYS = ["client_id", "hour"]
+HOUR = 3_600_000_000  # microseconds, as all times here
+
+
+def whole_hours(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The same sorted rows in frames that never cut a tenant's hour."""
+    rest = []
+    for batch in batches:
+        if batch.empty:
             continue
-        micros = _to_micros(pdf["ts"])
-        keys = list(zip(pdf["client_id"].tolist(), pdf["_session"].tolist()))
-        starts, allowed = state.scan(keys, micros, limit, window_us)
-        yield pd.DataFrame(
-            {
-                "id": pdf["id"].to_numpy(),
-                "client_id": pdf["client_id"].to_numpy(),
-                "ts": pdf["ts"],
-                "window_start": _from_micros(starts),
-                "allowed": allowed,
-            }
-        )
-
-
-def sessions(calls: DataFrame, window_seconds: int) -> DataFrame:
-    """Add ``_session``: per tenant, the number of session starts up to the call.
-
-    A call starts a session when it is the tenant's first or comes at least one
-    window after the tenant's previous call. Lags are taken within hour buckets and
-    the first call of a bucket looks at the previous bucket's last call, so no task
-    holds a whole tenant.
-    """
-    window_us = int(window_seconds) * 1_000_000
-    b = calls.withColumn("_hour", F.date_trunc("hour", F.col("ts")))
-    prev = F.lag("ts").over(Window.partitionBy("client_id", "_hour").orderBy("ts", "id"))
-    local = b.withColumn("_prev", prev)
-    last = b.groupBy("client_id", "_hour").agg(F.max("ts").alias("_last"))
-    before = last.withColumn("_before", F.lag("_last").over(Window.partitionBy("client_id").orderBy("_hour")))
-    joined = join_small(local, before.select("client_id", "_hour", "_before"), ["client_id", "_hour"])
-    previous = F.coalesce(F.col("_prev"), F.col("_before"))
-    starts = previous.isNull() | (F.unix_micros(F.col("ts")) - F.unix_micros(previous) >= F.lit(window_us))
-    flagged = joined.withColumn("_start", starts.cast("bigint")).drop("_prev", "_before")
-    counted = cumulative_sums(flagged, ["client_id"], "_hour", ["ts", "id"], ["_start"])
-    return counted.withColumnRenamed("cum__start", "_session").drop("_hour", "_start")
-
-
-# A tenant with more calls than this is split into sessions before the scan.
-HOT_TENANT_ROWS = 1_000_000
-
-
-def rate_limit_flags(
-    log: DataFrame,
-    limit: int = 100,
-    window_seconds: int = 60,
-    partitions: int | None = None,
-    hot_rows: int = HOT_TENANT_ROWS,
-) -> DataFrame:
-    """One row per call with its window start and whether it is allowed.
-
-    One small aggregate finds the busiest tenant; when it has more than ``hot_rows``
-    calls, tenants are split into sessions first, otherwise each tenant is one scan.
+        last = batch[KEYS].ne(batch[KEYS].iloc[-1]).any(axis=1).to_numpy().nonzero()[0]
+        if len(last):  # the last hour starts in this batch
+            yield pd.concat([*rest, batch.iloc[: last[-1] + 1]], ignore_index=True)
+            rest = [batch.iloc[last[-1] + 1 :]]
+        elif rest and (rest[-1][KEYS].iloc[-1] != batch[KEYS].iloc[0]).any():
+            yield pd.concat(rest, ignore_index=True)
+            rest = [batch]
+        else:
+            rest.append(batch)
+    if rest:
+        yield pd.concat(rest, ignore_index=True)
+
+
+class Hours:
+    """The calls of whole hours (client_id, hour, at), with the call that would open the next window after each."""
+
+    def __init__(self, calls: pd.DataFrame, window: int):
+        n = len(calls)
+        self.at = calls["at"].to_numpy()
+        changes = (calls[KEYS] != calls[KEYS].shift()).any(axis=1).to_numpy()
+        changes[0] = True
+        self.first = np.flatnonzero(changes)
+        self.group = np.cumsum(changes) - 1
+        self.end = np.append(self.first[1:], n)[self.group]
+        # Times on one axis: hours are so far apart that no window reaches from one into the next.
+        self.span = HOUR + window + 1
+        self.axis = self.at - calls["hour"].to_numpy() + self.group * self.span
+        self.next = np.searchsorted(self.axis, self.axis + window)
+
+    def from_expiry(self, expiry: np.ndarray) -> np.ndarray:
+        """For each hour, its first call at or after a time since the hour's start."""
+        return np.searchsorted(self.axis, np.arange(len(self.first)) * self.span + np.minimum(expiry, self.span - 1))
+
+
+def hour_maps(calls: pd.DataFrame, window: int) -> pd.DataFrame:
+    """For each hour: if the open window expires by ``until``, the window that is open at the end (start, calls).
+
+    Rows are in order of ``until``; the first that isn't too early counts. ``n`` is the hour's calls.
     """
-    spark = log.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    calls = log.select("id", "client_id", "ts")
-    busiest = calls.groupBy("client_id").agg(F.count(F.lit(1)).alias("n")).agg(F.max("n")).first()[0] or 0
-    if busiest > hot_rows:
-        keyed = sessions(calls, window_seconds)
-    else:
-        keyed = calls.withColumn("_session", F.lit(0).cast("bigint"))
-    ordered = keyed.repartition(n, "client_id", "_session").sortWithinPartitions("client_id", "_session", "ts", "id")
-    return ordered.mapInPandas(lambda it: flag_partition(it, limit, window_seconds), OUTPUT_SCHEMA)
+    hours = Hours(calls, window)
+    last = np.where(hours.next < hours.end, hours.next, np.arange(len(calls)))
+    while True:  # jump twice as far each time
+        further = last[last]
+        if (further == last).all():
+            break
+        last = further
+    reached = hours.from_expiry(np.full(len(hours.first), window))[hours.group]
+    fresh = np.append(True, hours.axis[1:] != hours.axis[:-1])  # of equal times, the first call opens the window
+    able = np.flatnonzero(fresh & (np.arange(len(calls)) <= reached))  # calls that can be the first after the open window
+    kept = able[np.append(last[able[1:]] != last[able[:-1]], True)]
+    size = (hours.end - hours.first[hours.group])[kept]
+    return calls.iloc[kept][KEYS].assign(until=hours.at[kept], start=hours.at[last[kept]], calls=(hours.end - last)[kept], n=size)
+
+
+def follow(maps: Iterator[pd.DataFrame], window: int) -> Iterator[pd.DataFrame]:
+    """The window that is open when each hour starts (start, calls), from maps in order of tenant, hour and until."""
+    client, hour, start, calls, done = None, None, None, 0, True
+    n = 0
+    for batch in maps:
+        found = []
+        for c, h, until, new_start, new_calls, size in batch[[*KEYS, "until", "start", "calls", "n"]].itertuples(index=False, name=None):
+            if (c, h) != (client, hour):
+                if not done:  # every call of the last hour was in the open window
+                    calls += n
+                if c != client:
+                    start = None
+                client, hour, done, n = c, h, False, size
+                if start is not None and start + window > h:
+                    found.append((c, h, start, calls))
+            if not done and (start is None or until >= start + window):
+                start, calls, done = new_start, new_calls, True
+        yield pd.DataFrame(found, columns=[*KEYS, "open_start", "open_calls"])
+
+
+def flags(calls: pd.DataFrame, limit: int, window: int) -> pd.DataFrame:
+    """Calls of whole hours, with open_start and open_calls on each, flagged."""
+    hours = Hours(calls, window)
+    rows = np.arange(len(calls))
+    is_open = calls["open_start"].notna().to_numpy()
+    open_start = calls["open_start"].fillna(0).to_numpy(dtype=np.int64)
+    open_calls = calls["open_calls"].fillna(0).to_numpy(dtype=np.int64)
+    begins = hours.first
+    expiry = np.where(is_open[begins], open_start[begins] + window - calls["hour"].to_numpy()[begins], 0)
+    opening, reached = np.zeros(len(calls), dtype=bool), hours.from_expiry(np.maximum(expiry, 0))
+    ends = hours.end[begins]
+    while (inside := reached < ends).any():
+        reached, ends = reached[inside], ends[inside]
+        opening[reached] = True
+        reached = hours.next[reached]
+    opener = np.maximum.accumulate(np.where(opening, rows, -1))
+    first = begins[hours.group]
+    carried = opener < first  # in the window that was open before the hour
+    start = np.where(carried, open_start, hours.at[np.maximum(opener, 0)])
+    count = np.where(carried, open_calls + rows - first, rows - opener) + 1
+    return calls[["id", "client_id", "at"]].assign(window_start=start, allowed=count <= limit)
+
+
+def rate_limit_flags(log: DataFrame, limit: int = 100, window_seconds: int = 60) -> DataFrame:
+    """One row per call with its window start and whether it is allowed: id, client_id, ts, window_start, allowed."""
+    window = int(window_seconds) * 1_000_000
+    at = F.unix_micros("ts")
+    calls = log.select("id", "client_id", at.alias("at"), (at - F.pmod(at, F.lit(HOUR))).alias("hour"))
+
+    def map_hours(batches):
+        for frame in whole_hours(batches):
+            yield hour_maps(frame, window)
+
+    def flag_hours(batches):
+        for frame in whole_hours(batches):
+            yield flags(frame, limit, window)
+
+    times = calls.select(*KEYS, "at").repartition(*KEYS).sortWithinPartitions(*KEYS, "at")
+    maps = times.mapInPandas(map_hours, "client_id string, hour long, until long, start long, calls long, n long")
+    chained = maps.repartition("client_id").sortWithinPartitions(*KEYS, "until")
+    opened = chained.mapInPandas(lambda batches: follow(batches, window), "client_id string, hour long, open_start long, open_calls long")
+    joined = calls.join(opened, KEYS, "left").repartition(*KEYS).sortWithinPartitions(*KEYS, "at", "id")
+    flagged = joined.mapInPandas(flag_hours, "id long, client_id string, at long, window_start long, allowed boolean")
+    return flagged.select("id", "client_id", F.timestamp_micros("at").alias("ts"), F.timestamp_micros("window_start").alias("window_start"), "allowed")

@@ -33,7 +33,7 @@ def registered_versions(events: DataFrame) -> DataFrame:
 
 
 def registry_state(events: DataFrame) -> DataFrame:
-    versions = registered_versions(events).cache()
+    versions = registered_versions(events)
     asked = events.filter((F.col("event") == "register") & F.coalesce(F.col("is_champion"), F.lit(False))).select(
         *VERSION_KEYS, "ts", "event_id"
     )

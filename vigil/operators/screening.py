@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.bands import dashboard_band, risk_level as risk_expr
+from vigil.functions.jsonx import is_object, read_object
 from vigil.functions.numeric import count_if, r4, rnd, size_or_zero
 from vigil.operators.sequence import cumulative_sums, join_small, quantile_bucket, top_n_per_key
 from vigil.sources.tables import SCREENING_FEATURES, ZERO_MEANS_MISSING
@@ -368,12 +369,10 @@ AUDIT_METRICS_SCHEMA = (
 
 def load_report_history(audits: DataFrame) -> DataFrame:
     """Stored audits with their JSON metrics parsed into typed fields."""
-    from vigil.functions.jsonx import STRING_MAP
-
     parsed = audits.select(
         "*",
-        F.from_json("metrics", STRING_MAP).isNotNull().alias("parse_ok"),
-        F.from_json("metrics", AUDIT_METRICS_SCHEMA).alias("_m"),
+        is_object("metrics").alias("parse_ok"),
+        read_object("metrics", AUDIT_METRICS_SCHEMA).alias("_m"),
     )
     ok = F.col("parse_ok")
     return parsed.select(

@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from vigil.operators import alerts, registry
-from vigil.session import dataset_path
+from vigil.operators import alerts, erasure, registry
+from vigil.operators.log_ops import synced_usage
+from vigil.session import dataset_path, table_path
 from vigil.sources.outcomes import attach_outcomes
 from vigil.sources.sinks import write_table
+from vigil.sources.stored import StoredTables
 from vigil.sources.tables import read_log, read_table
 
 
@@ -40,3 +43,31 @@ def model_registry_state(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compare_models(spark: SparkSession, data_dir: str) -> DataFrame:
     return registry.compare_models(registry.registry_state(read_table(spark, data_dir, "model_events")))
+
+
+def erase(store: StoredTables, tables: dict[str, DataFrame], erased: DataFrame) -> DataFrame:
+    """Store the tables without the erased tenants (client_id), all at once, and count rows: table_name, deleted, kept."""
+    kept = store.replace(erasure.without_tenants(tables, erased))
+    counts = [(name, df.count(), kept[name].count()) for name, df in tables.items()]  # from the files' row counts
+    return store.spark.createDataFrame([(name, before - after, after) for name, before, after in counts], "table_name string, deleted long, kept long")
+
+
+def erase_tenants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Erase the closed tenants from every table that holds rows of tenants."""
+    tables = {name: spark.read.parquet(table_path(data_dir, name)) for name in erasure.TENANT_TABLES}
+    closed = tables["tenants"].where("NOT is_active")
+    return erase(StoredTables(spark, dataset_path(spark, data_dir, "without_closed_tenants")), tables, closed)
+
+
+def sync_usage(store: StoredTables, tenants: DataFrame, log: DataFrame) -> DataFrame:
+    """Store the tenants with their usage counters brought up to date: client_id, stored_count, calls, usage_count."""
+    counted = synced_usage(tenants, log)
+    counter = F.col("usage_count")
+    new = store.replace({"counted": counted, "tenants": counted.select(*[counter if c == "usage_count" else F.col(c) for c in tenants.columns])})
+    return new["counted"].select("client_id", "stored_count", "calls", "usage_count")
+
+
+def sync_usage_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring every tenant's stored usage counter up to date with its logged calls."""
+    tenants, log = (spark.read.parquet(table_path(data_dir, name)) for name in ("tenants", "tracked_predictions"))
+    return sync_usage(StoredTables(spark, dataset_path(spark, data_dir, "metered_tenants")), tenants, log)

@@ -108,3 +108,31 @@ SELECT client_id, model_name, version, model_type, status,
 FROM state
 """
 )
+
+_ERASED = "client_id IN (SELECT client_id FROM tenants WHERE NOT is_active)"
+_OF_ERASED_ALERTS = f"alert_id IN (SELECT id FROM perf_alerts WHERE {_ERASED})"
+ERASE_TENANTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) FILTER (WHERE {gone}) AS deleted, count(*) FILTER (WHERE NOT coalesce({gone}, false)) AS kept FROM {name}"
+    for name, gone in [
+        *[
+            (name, _ERASED)
+            for name in (
+                "tenants",
+                "tracked_predictions",
+                "outcome_reports",
+                "model_events",
+                "fairness_audits",
+                "drift_alerts",
+                "perf_snapshots",
+                "perf_alerts",
+                "model_use_cases",
+            )
+        ],
+        ("alert_updates", f"({_ERASED} OR {_OF_ERASED_ALERTS})"),
+    ]
+)
+
+SYNC_USAGE_RUN_SQL = """
+SELECT client_id, usage_count::BIGINT AS stored_count, coalesce(calls, 0) AS calls, coalesce(calls, usage_count)::BIGINT AS usage_count
+FROM tenants LEFT JOIN (SELECT client_id, count(*) AS calls FROM tracked_predictions GROUP BY 1) USING (client_id)
+"""

@@ -1,13 +1,14 @@
-"""Model jobs: train and register the screening classifiers, score, explain, what-if.
+"""Model jobs: train and register the screening classifiers, promote, score, explain, what-if.
 
-Trained models are saved below the shared storage folder, keyed by the data folder
-they were trained on, so scoring and explanation jobs reuse the registered champion
-instead of training again.
+The registry says which model scores. It is a history of events below the shared storage
+folder: each training registers its models, and a promotion makes one of them the champion
+of a deployment. Saved models and events are never replaced by later trainings.
 """
 
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -15,18 +16,57 @@ from pyspark.sql import functions as F
 
 from vigil.functions.numeric import r4
 from vigil.operators import explain, models, screening
+from vigil.operators.registry import registry_state
 from vigil.session import dataset_path
-from vigil.sources.sinks import exists, materialize, write_run, write_table
+from vigil.sources.sinks import exists, materialize, run_id, write_run, write_table
 from vigil.sources.tables import SCREENING_FEATURES, read_table
 
-VERSION = "1.0.0"
 # Changes whenever preparation, model settings or output columns change, so a model
 # saved by an earlier specification is never loaded.
-MODEL_SPEC = "spec-2"
+MODEL_SPEC = "spec-3"
+# The deployment that scores subjects, and one to try other champions beside it.
+SCREENING, TRIAL = "screening", "screening-trial"
+OWNER = "platform"
+EVENTS_SCHEMA = (
+    "event_id bigint, client_id string, model_name string, model_type string, version string, event string, ts timestamp, "
+    "metrics string, model_path string, is_champion boolean"
+)
 
 
-def _store(spark: SparkSession, data_dir: str, version: str = VERSION) -> str:
-    return dataset_path(spark, data_dir, "models", MODEL_SPEC, version)
+class Registered(NamedTuple):
+    """A registered model. Its version names the type too, so it is unique in a deployment."""
+
+    model_type: str
+    version: str
+    path: str
+
+    def load(self) -> PipelineModel:
+        return PipelineModel.load(self.path)
+
+
+def _registry(spark: SparkSession, data_dir: str) -> str:
+    return dataset_path(spark, data_dir, "registry", MODEL_SPEC)
+
+
+def registry_events(spark: SparkSession, data_dir: str, deployment: str = SCREENING) -> DataFrame:
+    """All register and promote events of a deployment."""
+    path = _registry(spark, data_dir)
+    events = spark.read.schema(EVENTS_SCHEMA).parquet(path) if exists(spark, path) else spark.createDataFrame([], EVENTS_SCHEMA)
+    return events.where(F.col("model_name") == deployment)
+
+
+def _record(events: DataFrame, data_dir: str) -> None:
+    columns = [F.col(f.split()[0]).cast(f.split()[1]) for f in EVENTS_SCHEMA.split(", ")]
+    write_run(events.select(*columns), _registry(events.sparkSession, data_dir), run=run_id())
+
+
+def _newest(events: DataFrame, model_type: str | None = None, version: str | None = None) -> Registered | None:
+    found = events.where("event = 'register'")
+    for column, value in (("model_type", model_type), ("version", version)):
+        if value is not None:
+            found = found.where(F.col(column) == value)
+    rows = found.orderBy(F.desc("ts"), F.desc("event_id")).select("model_type", "version", F.col("model_path").alias("path")).take(1)
+    return Registered(**rows[0].asDict()) if rows else None
 
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,19 +75,22 @@ def _split(spark: SparkSession, data_dir: str) -> DataFrame:
     return screening.stratified_split(records).coalesce(spark.sparkContext.defaultParallelism).cache()
 
 
-def model_version(model_type: str, version: str = VERSION) -> str:
-    return f"{model_type}-{version}"
+def _next_version(spark: SparkSession, data_dir: str) -> str:
+    number = 0
+    while exists(spark, dataset_path(spark, data_dir, "models", MODEL_SPEC, f"1.{number}.0")):
+        number += 1
+    return f"1.{number}.0"
 
 
-def train_register_models(spark: SparkSession, data_dir: str, seed: int = 42, version: str = VERSION) -> DataFrame:
+def train_register_models(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """Train boosted trees, a random forest and logistic regression; evaluate; register.
 
-    Saves each fitted pipeline (preparation included), appends one registry event per
-    model (the boosted trees as champion) and writes the test split in raw units as
-    the drift baseline. Models and registry events of other versions stay; training a
-    version again replaces its own.
+    Each training is a new version. It saves each fitted pipeline (preparation included),
+    registers the models with the boosted trees as champion, and writes the test split in
+    raw units as the drift baseline.
     """
-    store = _store(spark, data_dir, version)
+    version = _next_version(spark, data_dir)
+    store = dataset_path(spark, data_dir, "models", MODEL_SPEC, version)
     split = _split(spark, data_dir)
     train = split.filter(F.col("split") == "train").drop("split").cache()
     test = split.filter(F.col("split") == "test").drop("split").cache()
@@ -57,7 +100,7 @@ def train_register_models(spark: SparkSession, data_dir: str, seed: int = 42, ve
     def fit_and_evaluate(model_type: str) -> DataFrame:
         fitted = models.fit_model(train, prep, model_type, n_train, seed)
         path = f"{store}/{model_type}"
-        fitted.write().overwrite().save(path)
+        fitted.write().save(path)
         return materialize(
             spark,
             models.evaluate(models.score(fitted, test)).select(
@@ -81,69 +124,123 @@ def train_register_models(spark: SparkSession, data_dir: str, seed: int = 42, ve
         rows = rows.unionByName(part)
     result = materialize(spark, rows, f"{store}/evaluation")
     write_table(test, f"{store}/baseline")
-    stamp = F.current_timestamp()
-    events = result.select(
-        F.xxhash64("model_type", "version", F.lit(store)).alias("event_id"),
-        F.lit("screening").alias("model_name"),
-        "model_type",
-        "version",
-        F.lit("register").alias("event"),
-        stamp.alias("ts"),
-        F.to_json(
-            F.struct(
-                "accuracy",
-                "precision",
-                "recall",
-                "f1_score",
-                "roc_auc",
-                F.array(F.array("tn", "fp"), F.array("fn", "tp")).alias("confusion_matrix"),
-            )
-        ).alias("metrics"),
-        "model_path",
-        "is_champion",
+    metrics = F.struct("accuracy", "precision", "recall", "f1_score", "roc_auc", F.array(F.array("tn", "fp"), F.array("fn", "tp")).alias("confusion_matrix"))
+    name = F.concat_ws("-", "model_type", "version")
+    _record(
+        result.select(
+            F.xxhash64("model_path").alias("event_id"),
+            F.lit(OWNER).alias("client_id"),
+            F.lit(SCREENING).alias("model_name"),
+            "model_type",
+            name.alias("version"),
+            F.lit("register").alias("event"),
+            F.current_timestamp().alias("ts"),
+            F.to_json(metrics).alias("metrics"),
+            "model_path",
+            "is_champion",
+        ),
+        data_dir,
     )
-    write_run(events, dataset_path(spark, data_dir, "registry_events"), training=f"{MODEL_SPEC}-{version}")
     return result.select(
         "model_type", "version", "n_train", "n_test", "accuracy", "precision", "recall", "f1_score", "roc_auc",
         "tn", "fp", "fn", "tp", "is_champion",
     )
 
 
-def champion(spark: SparkSession, data_dir: str, seed: int = 42, version: str = VERSION) -> tuple[PipelineModel, str]:
-    """The boosted-tree champion of a version for this data folder (trained if absent)."""
-    path = f"{_store(spark, data_dir, version)}/{models.CHAMPION_TYPE}"
-    if not exists(spark, path + "/metadata"):
-        split = _split(spark, data_dir)
-        train = split.filter(F.col("split") == "train").drop("split").cache()
-        fitted = models.fit_model(train, models.fit_preparation(train), models.CHAMPION_TYPE, train.count(), seed)
-        fitted.write().overwrite().save(path)
-    return PipelineModel.load(path), path
+def _champion(spark: SparkSession, data_dir: str, deployment: str) -> Registered | None:
+    events = registry_events(spark, data_dir, deployment)
+    found = registry_state(events).where("status = 'champion'").select("version").take(1)
+    return _newest(events, version=found[0]["version"]) if found else None
 
 
-def _scored(spark: SparkSession, data_dir: str, version: str = VERSION) -> models.ScoredBatch:
-    model, _ = champion(spark, data_dir, version=version)
-    subjects = read_table(spark, data_dir, "scored_subjects")
-    return models.score_subjects(model, subjects, model_version(models.CHAMPION_TYPE, version))
+def champion(spark: SparkSession, data_dir: str, deployment: str = SCREENING) -> Registered:
+    """The model that scores for a deployment, by the registry. Models are trained first if there are none.
 
+    A deployment without models of its own starts from the newest training.
+    """
+    found = _champion(spark, data_dir, deployment)
+    if found:
+        return found
+    if not _newest(registry_events(spark, data_dir)):
+        train_register_models(spark, data_dir)
+    if deployment != SCREENING:
+        registered = registry_events(spark, data_dir).where("event = 'register'")
+        newest = registered.groupBy("model_type").agg(F.max_by(F.struct("*"), "ts").alias("e")).select("e.*")
+        _record(newest.withColumn("model_name", F.lit(deployment)), data_dir)
+    return _champion(spark, data_dir, deployment)
+
+
+def promote(spark: SparkSession, data_dir: str, model_type: str, deployment: str = SCREENING) -> Registered:
+    """Make the newest registered model of a type the deployment's champion, and return the champion.
+
+    A type without registered models changes nothing.
+    """
+    current = champion(spark, data_dir, deployment)
+    new = _newest(registry_events(spark, data_dir, deployment), model_type)
+    if new is None or new == current:
+        return current
+    event = spark.range(1).select(
+        F.xxhash64(F.lit(new.version), F.current_timestamp()).alias("event_id"),
+        F.lit(OWNER).alias("client_id"),
+        F.lit(deployment).alias("model_name"),
+        F.lit(new.model_type).alias("model_type"),
+        F.lit(new.version).alias("version"),
+        F.lit("promote").alias("event"),
+        F.current_timestamp().alias("ts"),
+        *[F.lit(None).alias(c) for c in ("metrics", "model_path", "is_champion")],
+    )
+    _record(event, data_dir)
+    return new
 
-def score_and_log(spark: SparkSession, data_dir: str, batch_id: str = "all", version: str = VERSION) -> DataFrame:
-    """Validate and score every logged subject with a version's champion; append the scored rows.
 
-    The scoring log keeps the rows of every batch and version; scoring a batch again
-    replaces its own.
+def _scored(spark: SparkSession, data_dir: str, chosen: Registered) -> models.ScoredBatch:
+    return models.score_subjects(chosen.load(), read_table(spark, data_dir, "scored_subjects"), chosen.version)
+
+
+def scoring_log(spark: SparkSession, data_dir: str) -> str:
+    """Where all scored rows are logged, in a folder for each batch."""
+    return dataset_path(spark, data_dir, "scored_rows")
+
+
+def score_and_log(spark: SparkSession, data_dir: str, deployment: str = SCREENING, batch_id: str | None = None) -> DataFrame:
+    """Validate and score every logged subject with a deployment's champion; append the scored rows.
+
+    The scoring log keeps the rows of every batch. Each call is a new batch unless it
+    names one; naming a batch again replaces its rows.
     """
-    batch = _scored(spark, data_dir, version)
-    results = materialize(spark, batch.results, dataset_path(spark, data_dir, "runs", "score_and_log"))
-    write_run(batch.log_rows, dataset_path(spark, data_dir, "scoring_log"), batch=batch_id, model=version)
+    chosen = champion(spark, data_dir, deployment)
+    batch = _scored(spark, data_dir, chosen)
+    results = materialize(spark, batch.results, dataset_path(spark, data_dir, "runs", f"scored_by_{deployment}"))
+    write_run(batch.log_rows, scoring_log(spark, data_dir), batch=batch_id or run_id())
     return results
 
 
+def promote_and_score(spark: SparkSession, data_dir: str, model_type: str = "random_forest", deployment: str = TRIAL) -> DataFrame:
+    """Promote a challenger and score every logged subject with it.
+
+    It runs in a deployment of its own by default, so the main one keeps its champion.
+    """
+    chosen = promote(spark, data_dir, model_type, deployment)
+    results = score_and_log(spark, data_dir, deployment)
+    return results.select(
+        "id", "status", "missing", "prediction", "label", "confidence", "risk_level", F.lit(chosen.model_type).alias("model_type"), "model_version"
+    )
+
+
 def batch_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return models.batch_summary(_scored(spark, data_dir).results)
+    return models.batch_summary(_scored(spark, data_dir, champion(spark, data_dir)).results)
+
+
+def _trees(spark: SparkSession, data_dir: str) -> tuple[PipelineModel, str]:
+    """The boosted trees that are champion, or else the newest ones, and where they are saved."""
+    chosen = champion(spark, data_dir)
+    if chosen.model_type != "boosted_trees":
+        chosen = _newest(registry_events(spark, data_dir), "boosted_trees") or chosen
+    return chosen.load(), chosen.path
 
 
 def _explained(spark: SparkSession, data_dir: str, rows: DataFrame) -> DataFrame:
-    model, path = champion(spark, data_dir)
+    model, path = _trees(spark, data_dir)
     complete = rows
     for f in SCREENING_FEATURES:
         complete = complete.filter(F.col(f).isNotNull() & ~F.isnan(F.col(f)))
@@ -212,5 +309,5 @@ def top_contributors(spark: SparkSession, data_dir: str, k: int = 5) -> DataFram
 
 
 def counterfactuals(spark: SparkSession, data_dir: str, target: int = 0, max_changes: int = 3) -> DataFrame:
-    model, _ = champion(spark, data_dir)
+    model, _ = _trees(spark, data_dir)
     return models.counterfactuals(model, read_table(spark, data_dir, "scored_subjects"), target, max_changes)

@@ -8,14 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil import AS_OF
-from vigil.operators import performance, screening
+from vigil.operators import performance, retraining, screening
 from vigil.operators.log_ops import latest_by
 from vigil.operators.sequence import top_n_per_key
 from vigil.plans import drift_jobs, fairness_jobs, log_jobs, performance_jobs
 from vigil.session import dataset_path
-from vigil.sources.outcomes import attach_outcomes
-from vigil.sources.sinks import materialize, write_run
-from vigil.sources.tables import read_log, read_scoring_log, read_table
+from vigil.sources.outcomes import attach_outcomes, usable
+from vigil.sources.sinks import materialize, run_id, write_run
+from vigil.sources.tables import parse_log, read_log, read_scoring_log, read_table
 
 KEYS = ["client_id", "model_name"]
 
@@ -67,6 +67,7 @@ def retrain_evaluation(
     threshold: float = 0.05,
     min_quality: float = 0.7,
     volume: int = 500,
+    labelled: DataFrame | None = None,
 ) -> DataFrame:
     """Whether each tenant model should be retrained, with its triggers.
 
@@ -74,9 +75,11 @@ def retrain_evaluation(
     the baseline; latest stored drift alert HIGH or CRITICAL; quality score of the
     newest scored subjects below ``min_quality``. More than ``volume`` predictions
     adds an INFO trigger only. Two or more severe triggers make it urgent. Models
-    due for retraining get an alert row in the retraining alert log.
+    due for retraining get an alert row in the retraining alert log. ``labelled`` is the
+    labelled log, if there is one already.
     """
-    labelled = attach_outcomes(read_log(spark, data_dir), read_table(spark, data_dir, "outcome_reports")).labelled
+    if labelled is None:
+        labelled = attach_outcomes(read_log(spark, data_dir), read_table(spark, data_dir, "outcome_reports")).labelled
     current = performance.current_performance(labelled, as_of)
     degradation = performance.baseline_degradation(current, baseline, threshold)
     drift = latest_by(read_table(spark, data_dir, "drift_alerts"), KEYS, "timestamp", ["severity"], "drift_")
@@ -136,3 +139,36 @@ def retrain_evaluation(
     )
     write_run(alerts, dataset_path(spark, data_dir, "production_alerts"), run=f"at {as_of}")
     return stored
+
+
+def retrain_due_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain all models that are due on their own labelled predictions, and register the results as challengers.
+
+    All models of a run are stored in one table, a row each.
+    """
+    log = parse_log(read_log(spark, data_dir)).select("id", *KEYS, "prediction_id", "ts", "confidence", "features_map", "predicted_class")
+    labelled = attach_outcomes(log, read_table(spark, data_dir, "outcome_reports")).labelled
+    labelled = materialize(spark, labelled, dataset_path(spark, data_dir, "runs", "labelled_features"))
+    due = retrain_evaluation(spark, data_dir, labelled=labelled).where("should_retrain").select(*KEYS)
+    rows = usable(labelled).where("model_name IS NOT NULL AND actual_class != 'none'").join(due, KEYS)
+    split = materialize(spark, retraining.split_by_time(rows), dataset_path(spark, data_dir, "runs", "retraining_rows"))
+    train, test = split.where("NOT is_test"), split.where("is_test")
+    run = run_id()
+    path = dataset_path(spark, data_dir, "retrained_models", run)
+    fitted = materialize(spark, retraining.fit(train), path)
+    sizes = train.groupBy(*KEYS).agg(F.count("*").alias("n_train"), F.first("n_classes").cast("int").alias("n_classes"))
+    result = sizes.join(retraining.evaluate(test, fitted), KEYS).select(*KEYS, "n_train", "n_test", "n_classes", "accuracy", "previous_accuracy")
+    result = materialize(spark, result, dataset_path(spark, data_dir, "runs", "retrain_due_models"))
+    events = result.select(
+        F.xxhash64(*KEYS, F.lit(run)).alias("event_id"),
+        *KEYS,
+        F.lit("ridge_classifier").alias("model_type"),
+        F.lit(run).alias("version"),
+        F.lit("register").alias("event"),
+        F.current_timestamp().alias("ts"),
+        F.to_json(F.struct("accuracy", "previous_accuracy", "n_train", "n_test")).alias("metrics"),
+        F.lit(path).alias("model_path"),
+        F.lit(False).alias("is_champion"),
+    )
+    write_run(events, dataset_path(spark, data_dir, "retrained_events"), run=run)
+    return result

@@ -33,6 +33,11 @@ def multiclass_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return perf.multiclass_metrics(_counts(spark, data_dir))
 
 
+def calibration_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each model's stated confidence can be trusted."""
+    return perf.calibration(usable(labelled(spark, data_dir)))
+
+
 def daily_performance(spark: SparkSession, data_dir: str) -> DataFrame:
     return perf.daily_performance(usable(labelled(spark, data_dir)))
 

@@ -9,7 +9,8 @@ from vigil import AS_OF
 from vigil.operators import screening
 from vigil.operators.sequence import top_n_per_key
 from vigil.session import dataset_path, table_path
-from vigil.sources.sinks import exists, materialize, write_table
+from vigil.sources.sinks import materialize, write_table
+from vigil.sources.stored import StoredTables
 from vigil.sources.tables import SCREENING_FEATURES, read_scoring_log, read_table
 
 EXPORT_SCHEMA = (
@@ -81,11 +82,11 @@ def data_quality_run(spark: SparkSession, data_dir: str, n: int = 100, min_rows:
         F.first("alert").alias("alert"),
         F.collect_list(F.struct(*[c for c in profile.columns if c not in ("quality_score", "alert")])).alias("features"),
     ).select(F.current_timestamp().alias("timestamp"), "*")
-    log_path = dataset_path(spark, data_dir, "quality_log")
-    combined = spark.read.parquet(log_path).unionByName(report) if exists(spark, log_path) else report
+    reports = StoredTables(spark, dataset_path(spark, data_dir, "quality_reports"))
+    earlier = reports.read("quality_log")
+    combined = report if earlier is None else earlier.unionByName(report)
     kept = top_n_per_key(combined.withColumn("_all", F.lit(1)), ["_all"], [F.col("timestamp").desc()], keep_reports).drop("_all", "rank")
-    staged = materialize(spark, kept, log_path + "_next")
-    write_table(staged, log_path)
+    reports.replace({"quality_log": kept})
     return profile
 
 

@@ -8,9 +8,12 @@ folder, so a later run over the same input resumes from its checkpoint.
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
+from vigil.plans import model_jobs
 from vigil.session import dataset_path, table_path
+from vigil.sources.tables import SCREENING_FEATURES
 from vigil.streaming import jobs
 
 
@@ -24,8 +27,8 @@ def _paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
     return base, base + "/_checkpoint"
 
 
-def _source(spark: SparkSession, data_dir: str) -> tuple[str, object]:
-    path = table_path(data_dir, "tracked_predictions")
+def _source(spark: SparkSession, data_dir: str, table: str = "tracked_predictions") -> tuple[str, object]:
+    path = table_path(data_dir, table)
     return path, spark.read.parquet(path).schema
 
 
@@ -43,6 +46,23 @@ def stream_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.read_ingested(spark, f"{base}/log")
 
 
+def stream_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Subjects scored as they arrive, by the champion that the registry names at that time; one row a subject."""
+    base, checkpoint = _paths(spark, data_dir, "scores")
+    path, schema = _source(spark, data_dir, "scored_subjects")
+    subjects = jobs.log_stream(spark, path, schema).select("id", "patient_id", *SCREENING_FEATURES)
+    loaded: dict[str, PipelineModel] = {}
+
+    def champion() -> tuple[PipelineModel, str]:
+        chosen = model_jobs.champion(spark, data_dir)
+        if chosen.version not in loaded:
+            loaded[chosen.version] = chosen.load()
+        return loaded[chosen.version], chosen.version
+
+    _twice(lambda: jobs.start_scoring(subjects, champion, f"{base}/results", model_jobs.scoring_log(spark, data_dir), checkpoint, "stream"))
+    return jobs.read_scores(spark, f"{base}/results")
+
+
 def stream_usage_meter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per-tenant calls and latest call time, kept up to date by a stateful stream."""
     base, checkpoint = _paths(spark, data_dir, "usage")

@@ -49,19 +49,32 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spread(df) if name in FACT_TABLES else df
 
 
-# Headered feature CSV columns that are not plain lower-case names of the log columns.
-CSV_RENAMES = {"bloodpressure": "blood_pressure", "skinthickness": "skin_thickness", "diabetespedigreefunction": "diabetes_pedigree"}
+def _heading(text):
+    """A heading without case, blanks, underscores and a last "function" (of the diabetes pedigree)."""
+    return F.regexp_replace(F.lower(F.regexp_replace(text, "[\\s_\ufeff]", "")), "function$", "")
 
 
-def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Headered CSV of screening records: lower-cased names, snake case, eight features as doubles.
+def read_feature_csv(spark: SparkSession, *paths: str) -> DataFrame:
+    """The eight features from headered CSV files, as doubles, whatever the order and case of their columns.
 
-    Every column is read as text (no schema inference pass over the data) and the
-    eight features are cast; other columns are dropped.
+    Each file's first line says where its columns are; lines equal to it are headings too.
+    Other columns are left out, a missing one is NULL, and so is a value that is empty or
+    no number. Files are split and read by the executors; a quoted value has no line breaks.
     """
-    raw = spark.read.option("header", "true").option("inferSchema", "false").csv(path)
-    named = raw.toDF(*[CSV_RENAMES.get(c.strip().lower(), c.strip().lower()) for c in raw.columns])
-    return named.select(*[F.col(f).try_cast("double").alias(f) for f in SCREENING_FEATURES])
+    lines = spark.read.text(list(paths)).select("value", "_metadata.file_path", F.col("_metadata.file_block_start").alias("start"))
+    first = lines.where("start = 0").withColumn("number", F.monotonically_increasing_id())
+    headings = first.groupBy("file_path").agg(F.min_by("value", "number").alias("heading"))
+    # One row: how many columns the widest file has.
+    width = headings.agg(F.max(F.size(F.split("heading", ",")))).first()[0] or 1
+    row = ", ".join(f"c{i} string" for i in range(width))
+
+    def values(text: str):
+        fields = F.from_csv(text, row)
+        return F.array(*[fields[f"c{i}"] for i in range(width)])
+
+    places = headings.select("file_path", "heading", F.transform(values("heading"), _heading).alias("names"))
+    data = lines.join(places, "file_path").where("value != heading AND trim(value) != ''").select("names", values("value").alias("found"))
+    return data.select(*[F.get("found", (F.array_position("names", f.replace("_", "")) - 1).cast("int")).try_cast("double").alias(f) for f in SCREENING_FEATURES])
 
 
 def read_reports(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -13,10 +13,11 @@ Every stream is checkpointed and restartable:
 from __future__ import annotations
 
 import sys
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +26,9 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from vigil.functions.bands import NEGATIVE_CLASSES
 from vigil.functions.executor import ship_by_value
 from vigil.functions.jsonx import map_get, parse_object
+from vigil.operators.models import score_subjects
 from vigil.sources import ingest
+from vigil.sources.sinks import write_run, write_table
 
 ship_by_value(sys.modules[__name__])
 
@@ -71,6 +74,33 @@ def read_ingested(spark: SparkSession, log_path: str) -> DataFrame:
     return spark.read.parquet(log_path).select(*ingest.LOG_COLUMNS)
 
 
+# Scoring ------------------------------------------------------------------------------
+
+
+def start_scoring(stream: DataFrame, champion: Callable[[], tuple[PipelineModel, str]], results_path: str, log_path: str, checkpoint: str, name: str, available_now: bool = True):
+    """Score a stream of raw subjects with the model and version that ``champion`` gives for each micro-batch.
+
+    Results, errors included, go to ``results_path``, and scored rows to the log at
+    ``log_path``, each in a folder for the micro-batch, so a replayed one replaces its own.
+    ``name`` tells this stream's batches in the log from others.
+    """
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        model, version = champion()
+        scored = score_subjects(model, batch.persist(), version)
+        write_table(scored.results, f"{results_path}/batch={batch_id}")
+        write_run(scored.log_rows, log_path, batch=f"{name}-{batch_id}")
+        batch.unpersist()
+
+    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    return writer.start()
+
+
+def read_scores(spark: SparkSession, results_path: str) -> DataFrame:
+    return spark.read.parquet(results_path).drop("batch")
+
+
 # Counters folded from a change log ----------------------------------------------------
 
 
