@@ -32,7 +32,8 @@ SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 0
 # Word parts after which a worker starts to keep ids anew. It has the ones before at hand
 # until then, so common words are never encoded again.
-KEPT_WORDS = 400_000
+KEPT_WORDS = 150_000
+TEXTS_AT_ONCE = 256
 # Parts in which the pieces of one length are numbered.
 NUMBERING_PARTS = 1024
 
@@ -118,7 +119,7 @@ def token_pieces(docs: DataFrame, path: str, capacity: int = SEQUENCE_TOKENS) ->
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for each core
         if path not in _encoders:
             _encoders[path] = WordEncoder(path)
-        for batch in batches:
+        for batch in (whole.slice(i, TEXTS_AT_ONCE) for whole in batches for i in range(0, max(whole.num_rows, 1), TEXTS_AT_ONCE)):
             rows = []
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), _encoders[path].encode([t or "" for t in batch["text"].to_pylist()]), strict=True):
                 ids += end
