@@ -4,6 +4,8 @@ import contextlib
 import io
 import re
 
+import pytest
+
 
 def _explain(df) -> str:
     out = io.StringIO()
@@ -54,3 +56,11 @@ def test_partial_aggregation_before_the_shuffle_of_labelled_rows(spark, small_di
     rows = usable(attach_outcomes(read_log(spark, small_dir), read_table(spark, small_dir, "outcome_reports")).labelled)
     plan = _explain(performance.pair_counts(rows))
     assert re.search(r"partial_count", plan)
+
+
+def test_features_are_parsed_once(spark, small_dir):
+    from vigil.plans import log_jobs
+
+    plan = log_jobs.extract_feature(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    # One reader for texts as they are, one for texts with marked numbers; each row needs one of them.
+    assert plan.count("from_json(") == 2
