@@ -64,3 +64,18 @@ def test_features_are_parsed_once(spark, small_dir):
     plan = log_jobs.extract_feature(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
     # One reader for texts as they are, one for texts with marked numbers; each row needs one of them.
     assert plan.count("from_json(") == 2
+
+
+def _tables_read(df) -> int:
+    return df._jdf.queryExecution().optimizedPlan().collectLeaves().size()
+
+
+# Labels are attached in one read of the reports and two of the log: its first ids, and its rows.
+ATTACHED_ONCE = 3
+
+
+@pytest.mark.parametrize("job", ["multiclass_metrics"])
+def test_labels_are_attached_once_for_performance(spark, small_dir, job):
+    from vigil.plans import performance_jobs
+
+    assert _tables_read(getattr(performance_jobs, job)(spark, small_dir)) == ATTACHED_ONCE

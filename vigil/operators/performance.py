@@ -2,8 +2,8 @@
 
 Inputs are usable labelled rows (predicted_class and actual_class both readable,
 see :func:`vigil.sources.outcomes.usable`). Every metric is computed from one
-aggregate of (key, actual, predicted) counts, so the large input is scanned once
-and everything after it works on a table of at most classes² rows per model.
+aggregate of (key, actual, predicted) counts, which is read once, so the large input
+is scanned once too. Everything after it works on at most classes² rows per model.
 
 A ratio with a zero denominator is 0. Ratios are rounded to 4 places half away
 from zero.
@@ -11,7 +11,7 @@ from zero.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.numeric import count_if, f1, r4, safe_div
@@ -36,70 +36,59 @@ def pair_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def class_sets(counts: DataFrame) -> DataFrame:
-    """Distinct classes per key: predicted union actual."""
-    return (
-        counts.select(*KEYS, F.col("actual").alias("class"))
-        .unionByName(counts.select(*KEYS, F.col("predicted").alias("class")))
-        .distinct()
-    )
-
-
 def confusion_matrix(counts: DataFrame) -> DataFrame:
     """Dense actual-by-predicted counts per key, zeros included."""
-    classes = class_sets(counts)
-    pairs = classes.select(*KEYS, F.col("class").alias("actual")).join(
-        classes.select(*KEYS, F.col("class").alias("predicted")), KEYS
-    )
-    return pairs.join(counts, [*KEYS, "actual", "predicted"], "left").select(
-        *KEYS, "actual", "predicted", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n")
+    cell = "struct<predicted:string,n:bigint>"
+    parts = F.array(
+        F.struct(F.col("actual").alias("class"), F.struct("predicted", "n").cast(cell).alias("cell")),
+        F.struct(F.col("predicted").alias("class"), F.lit(None).cast(cell).alias("cell")),
     )
-
-
-def per_class(counts: DataFrame) -> DataFrame:
-    """One-vs-rest counts per (key, class): support, predicted, correct."""
-    support = counts.groupBy(*KEYS, F.col("actual").alias("class")).agg(F.sum("n").alias("support"))
-    predicted = counts.groupBy(*KEYS, F.col("predicted").alias("class")).agg(F.sum("n").alias("predicted"))
-    correct = counts.filter(F.col("actual") == F.col("predicted")).select(*KEYS, F.col("actual").alias("class"), F.col("n").alias("correct"))
+    rows = counts.select(*KEYS, F.inline(parts)).groupBy(*KEYS, "class").agg(F.collect_list("cell").alias("cells"))
+    rows = rows.withColumn("classes", F.collect_list("class").over(Window.partitionBy(*KEYS)))
+    zeros = F.transform("classes", lambda c: F.struct(c.alias("predicted"), F.lit(0).cast("bigint").alias("n")))
     return (
-        class_sets(counts)
-        .join(support, [*KEYS, "class"], "left")
-        .join(predicted, [*KEYS, "class"], "left")
-        .join(correct, [*KEYS, "class"], "left")
-        .select(
-            *KEYS,
-            "class",
-            F.coalesce("support", F.lit(0)).cast("bigint").alias("support"),
-            F.coalesce("predicted", F.lit(0)).cast("bigint").alias("predicted"),
-            F.coalesce("correct", F.lit(0)).cast("bigint").alias("correct"),
-        )
+        rows.select(*KEYS, F.col("class").alias("actual"), F.inline(F.concat("cells", zeros)))
+        .groupBy(*KEYS, "actual", "predicted")
+        .agg(F.sum("n").alias("n"))
     )
 
 
-def key_totals(counts: DataFrame) -> DataFrame:
-    """Per key: usable rows, correct rows, number of classes, greatest class."""
-    totals = counts.groupBy(*KEYS).agg(
-        F.sum("n").alias("usable"),
-        F.sum(F.when(F.col("actual") == F.col("predicted"), F.col("n")).otherwise(0)).alias("correct"),
-    )
-    classes = class_sets(counts).groupBy(*KEYS).agg(
-        F.count(F.lit(1)).alias("n_classes"), F.max("class").alias("positive_class")
-    )
-    return totals.join(classes, KEYS)
-
+def per_class(counts: DataFrame, carried: tuple[str, ...] = ()) -> DataFrame:
+    """One-vs-rest counts per (key, class): support, predicted, correct.
 
-def _binary_counts(counts: DataFrame, totals: DataFrame) -> DataFrame:
-    two = totals.filter(F.col("n_classes") == 2).select(*KEYS, "positive_class")
-    joined = counts.join(two, KEYS)
-    pa = F.col("actual") == F.col("positive_class")
-    pp = F.col("predicted") == F.col("positive_class")
-
-    def cell(cond):
-        return F.sum(F.when(cond, F.col("n")).otherwise(0)).cast("bigint")
-
-    return joined.groupBy(*KEYS, "positive_class").agg(
-        cell(pp & pa).alias("tp"), cell(~pp & ~pa).alias("tn"), cell(pp & ~pa).alias("fp"), cell(~pp & pa).alias("fn")
-    )
+    Sums of the ``carried`` columns are kept with the actual class.
+    """
+    none = F.lit(0).cast("bigint")
+    hit = F.when(F.col("actual") == F.col("predicted"), F.col("n")).otherwise(none)
+    names = ("class", "support", "predicted", "correct", *carried)
+    of_actual = (F.col("actual"), F.col("n"), none, hit, *map(F.col, carried))
+    of_predicted = (F.col("predicted"), none, F.col("n"), none, *[none for _ in carried])
+    parts = F.array(*[F.struct(*[v.alias(name) for v, name in zip(values, names)]) for values in (of_actual, of_predicted)])
+    return counts.select(*KEYS, F.inline(parts)).groupBy(*KEYS, "class").agg(*[F.sum(c).alias(c) for c in names[1:]])
+
+
+def _class_ratios(classes: DataFrame) -> DataFrame:
+    """``per_class`` rows with their rounded precision and recall, and f1 from these."""
+    return classes.select(
+        "*",
+        r4(safe_div(F.col("correct"), F.col("predicted"))).alias("precision"),
+        r4(safe_div(F.col("correct"), F.col("support"))).alias("recall"),
+    ).withColumn("f1_score", r4(f1(F.col("precision"), F.col("recall"))))
+
+
+def _key_totals() -> list[Column]:
+    """Aggregates of ``per_class`` rows per key: usable rows, number of classes, greatest class and,
+    where there are two classes, the counts of the binary table with the greatest as positive."""
+    greatest = {c: F.max_by(c, "class") for c in ("support", "predicted", "correct")}
+    return [
+        F.sum("support").alias("usable"),
+        F.count("class").alias("n_classes"),
+        F.max("class").alias("positive_class"),
+        greatest["correct"].alias("tp"),
+        F.min_by("correct", "class").alias("tn"),
+        (greatest["predicted"] - greatest["correct"]).alias("fp"),
+        (greatest["support"] - greatest["correct"]).alias("fn"),
+    ]
 
 
 def _binary_ratios(tp, tn, fp, fn):
@@ -117,7 +106,7 @@ def _binary_ratios(tp, tn, fp, fn):
 
 def binary_metrics(counts: DataFrame) -> DataFrame:
     """Keys with exactly two classes; the positive class sorts last."""
-    cells = _binary_counts(counts, key_totals(counts))
+    cells = per_class(counts).groupBy(*KEYS).agg(*_key_totals()).filter(F.col("n_classes") == 2)
     c = F.col
     ratios = _binary_ratios(c("tp"), c("tn"), c("fp"), c("fn"))
     return cells.select(*KEYS, "positive_class", "tp", "tn", "fp", "fn", *[v.alias(k) for k, v in ratios.items()])
@@ -125,47 +114,39 @@ def binary_metrics(counts: DataFrame) -> DataFrame:
 
 def multiclass_metrics(counts: DataFrame) -> DataFrame:
     """One-vs-rest metrics per class; f1 from the rounded precision and recall."""
-    classes = per_class(counts)
-    totals = key_totals(counts).select(*KEYS, r4(safe_div(F.col("correct"), F.col("usable"))).alias("accuracy"))
-    p = r4(safe_div(F.col("correct"), F.col("predicted")))
-    r = r4(safe_div(F.col("correct"), F.col("support")))
-    out = classes.select(*KEYS, "class", "support", "predicted", p.alias("precision"), r.alias("recall"))
-    return out.withColumn("f1_score", r4(f1(F.col("precision"), F.col("recall")))).join(totals, KEYS).select(
-        *KEYS, "class", "support", "predicted", "precision", "recall", "f1_score", "accuracy"
+    key = Window.partitionBy(*KEYS)
+    accuracy = r4(safe_div(F.sum("correct").over(key), F.sum("support").over(key)))
+    return _class_ratios(per_class(counts)).select(
+        *KEYS, "class", "support", "predicted", "precision", "recall", "f1_score", accuracy.alias("accuracy")
     )
 
 
-def period_metrics(counts: DataFrame) -> DataFrame:
-    """Snapshot metrics per key: binary with 2 classes, macro one-vs-rest otherwise."""
-    totals = key_totals(counts)
-    cells = _binary_counts(counts, totals)
+def period_metrics(classes: DataFrame) -> DataFrame:
+    """Snapshot metrics per key from its ``per_class`` rows: binary with 2 classes, macro one-vs-rest otherwise.
+
+    A key that only has a row without a class gets n_classes 0.
+    """
+    known = F.col("class").isNotNull()
+    totals = _class_ratios(classes).groupBy(*KEYS).agg(
+        *_key_totals(),
+        F.sum("total_predictions").alias("total_predictions"),
+        F.sum("with_outcomes").alias("with_outcomes"),
+        r4(safe_div(F.sum("correct"), F.sum("support"))).alias("m_accuracy"),
+        *[F.avg(F.when(known, F.col(c))).alias(f"m_{c}") for c in ("precision", "recall", "f1_score")],
+    )
     c = F.col
     ratios = _binary_ratios(c("tp"), c("tn"), c("fp"), c("fn"))
-    binary = cells.select(
-        *KEYS,
-        ratios["accuracy"].alias("b_accuracy"),
-        ratios["precision"].alias("b_precision"),
-        ratios["recall"].alias("b_recall"),
-        ratios["f1_score"].alias("b_f1"),
-    )
-    macro = (
-        multiclass_metrics(counts)
-        .groupBy(*KEYS)
-        .agg(
-            F.first("accuracy").alias("m_accuracy"),
-            F.avg("precision").alias("m_precision"),
-            F.avg("recall").alias("m_recall"),
-            F.avg("f1_score").alias("m_f1"),
-        )
-    )
-    two = F.col("n_classes") == 2
-    return totals.join(binary, KEYS, "left").join(macro, KEYS, "left").select(
+    two, some = c("n_classes") == 2, c("n_classes") > 0
+    return totals.select(
         *KEYS,
-        F.col("n_classes").cast("int").alias("n_classes"),
-        F.when(two, c("b_accuracy")).otherwise(r4(c("m_accuracy"))).alias("accuracy"),
-        F.when(two, c("b_precision")).otherwise(r4(c("m_precision"))).alias("precision_score"),
-        F.when(two, c("b_recall")).otherwise(r4(c("m_recall"))).alias("recall_score"),
-        F.when(two, c("b_f1")).otherwise(r4(c("m_f1"))).alias("f1_score"),
+        "total_predictions",
+        "with_outcomes",
+        F.when(some, c("n_classes").cast("int")).alias("n_classes"),
+        F.when(two, ratios["accuracy"]).when(some, c("m_accuracy")).alias("accuracy"),
+        F.when(two, ratios["precision"]).otherwise(r4(c("m_precision"))).alias("precision_score"),
+        F.when(two, ratios["recall"]).otherwise(r4(c("m_recall"))).alias("recall_score"),
+        F.when(two, ratios["f1_score"]).otherwise(r4(c("m_f1_score"))).alias("f1_score"),
+        F.when(some, F.lit("ok")).otherwise(F.lit("error")).alias("status"),
     )
 
 
@@ -179,38 +160,44 @@ def period_performance(labelled: DataFrame, as_of: str, period_days: int = 30) -
     rows = labelled.filter(
         F.col("model_name").isNotNull() & (F.col("ts") >= end - F.make_dt_interval(F.lit(period_days))) & (F.col("ts") <= end)
     )
-    volumes = rows.groupBy(*KEYS).agg(
-        F.count(F.lit(1)).cast("bigint").alias("total_predictions"), count_if(F.col("has_outcome")).alias("with_outcomes")
-    )
-    usable_rows = rows.filter(F.col("predicted_class").isNotNull() & F.col("actual_class").isNotNull())
-    metrics = period_metrics(pair_counts(usable_rows))
-    return volumes.join(metrics, KEYS, "left").select(
-        *KEYS,
-        "total_predictions",
-        "with_outcomes",
-        "n_classes",
-        "accuracy",
-        "precision_score",
-        "recall_score",
-        "f1_score",
-        F.when(F.col("n_classes").isNull(), F.lit("error")).otherwise(F.lit("ok")).alias("status"),
-    )
+    # Rows that aren't usable are counted together, without classes.
+    usable_row = F.col("predicted_class").isNotNull() & F.col("actual_class").isNotNull()
+    counts = rows.groupBy(
+        *KEYS, F.when(usable_row, F.col("actual_class")).alias("actual"), F.when(usable_row, F.col("predicted_class")).alias("predicted")
+    ).agg(F.count(F.lit(1)).alias("total_predictions"), count_if(F.col("has_outcome")).alias("with_outcomes"))
+    counts = counts.withColumn("n", F.when(F.col("actual").isNotNull(), F.col("total_predictions")).otherwise(F.lit(0)))
+    return period_metrics(per_class(counts, ("total_predictions", "with_outcomes")))
 
 
 def daily_performance(usable_rows: DataFrame, min_rows: int = 5) -> DataFrame:
     """Per model and UTC day, for models with exactly two classes and min_rows rows."""
-    counts = pair_counts(usable_rows)
-    totals = key_totals(counts).filter((F.col("n_classes") == 2) & (F.col("usable") >= min_rows)).select(*KEYS, "positive_class")
-    rows = usable_rows.filter(F.col("model_name").isNotNull()).join(totals, KEYS)
+    day = [*KEYS, F.to_date("ts").alias("day"), "actual_class", "predicted_class"]
+    counts = usable_rows.filter(F.col("model_name").isNotNull()).groupBy(*day).agg(
+        F.count(F.lit(1)).alias("n"), F.sum("confidence").alias("confidence"), F.count("confidence").alias("stated")
+    )
+    key = Window.partitionBy(*KEYS)
+    counts = counts.select(
+        "*",
+        F.sum("n").over(key).alias("usable"),
+        F.min(F.least("actual_class", "predicted_class")).over(key).alias("negative_class"),
+        F.max(F.greatest("actual_class", "predicted_class")).over(key).alias("positive_class"),
+    )
     pp = F.col("predicted_class") == F.col("positive_class")
     pa = F.col("actual_class") == F.col("positive_class")
-    daily = rows.groupBy(*KEYS, F.to_date("ts").alias("day")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("n"),
-        count_if(pp & pa).alias("tp"),
-        count_if(~pp & ~pa).alias("tn"),
-        count_if(pp & ~pa).alias("fp"),
-        count_if(~pp & pa).alias("fn"),
-        F.avg("confidence").alias("mean_confidence"),
+    # With two classes, each class is the least or the greatest one.
+    other = (~pp & (F.col("predicted_class") != F.col("negative_class"))) | (~pa & (F.col("actual_class") != F.col("negative_class")))
+    two = (F.col("negative_class") != F.col("positive_class")) & ~F.max(other).over(key)
+
+    def cell(cond):
+        return F.sum(F.when(cond, F.col("n")).otherwise(0)).cast("bigint")
+
+    daily = counts.withColumn("two", two).filter(F.col("two") & (F.col("usable") >= min_rows)).groupBy(*KEYS, "day").agg(
+        F.sum("n").alias("n"),
+        cell(pp & pa).alias("tp"),
+        cell(~pp & ~pa).alias("tn"),
+        cell(pp & ~pa).alias("fp"),
+        cell(~pp & pa).alias("fn"),
+        F.try_divide(F.sum("confidence"), F.sum("stated")).alias("mean_confidence"),
     )
     c = F.col
     ratios = _binary_ratios(c("tp"), c("tn"), c("fp"), c("fn"))
