@@ -79,3 +79,10 @@ def test_labels_are_attached_once_for_performance(spark, small_dir, job):
     from vigil.plans import performance_jobs
 
     assert _tables_read(getattr(performance_jobs, job)(spark, small_dir)) == ATTACHED_ONCE
+
+
+@pytest.mark.parametrize("job", ["group_disparities"])
+def test_labels_are_attached_once_for_fairness(spark, small_dir, job):
+    from vigil.plans import fairness_jobs
+
+    assert _tables_read(getattr(fairness_jobs, job)(spark, small_dir)) == ATTACHED_ONCE

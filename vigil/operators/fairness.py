@@ -16,7 +16,7 @@ feature, never by row count.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vigil.functions.bands import FAVOURABLE_CLASSES, NEGATIVE_CLASSES, fairness_band
@@ -204,6 +204,8 @@ def audit_rows(result: DataFrame, as_of: str, job: str) -> DataFrame:
 # Outcome-based fairness ---------------------------------------------------------
 
 OUTCOME_ATTRIBUTES = ("gender", "region", "age_band")
+# Features that these come from.
+GROUP_FEATURES = ("gender", "region", "age")
 
 
 def _attribute_groups(rows: DataFrame) -> Column:
@@ -218,8 +220,8 @@ def _attribute_groups(rows: DataFrame) -> Column:
     ).alias("a")
 
 
-def group_fairness(usable_rows: DataFrame, favourable=FAVOURABLE_CLASSES) -> DataFrame:
-    """Per (client, model, attribute, group): counts and r4 rates; NULL groups skipped.
+def all_groups(usable_rows: DataFrame, favourable=FAVOURABLE_CLASSES) -> DataFrame:
+    """Per (client, model, attribute, group): counts and r4 rates, with a NULL group for rows without a value.
 
     ``usable_rows`` are labelled rows with non-NULL predicted_class and actual_class
     and a parsed features_map.
@@ -232,8 +234,7 @@ def group_fairness(usable_rows: DataFrame, favourable=FAVOURABLE_CLASSES) -> Dat
     )
     rows = rows.select(*KEYS, "pp", "ap", F.col("a.attribute").alias("attribute"), F.col("a.grp").alias("group"))
     counts = (
-        rows.filter(F.col("group").isNotNull())
-        .groupBy(*KEYS, "attribute", "group")
+        rows.groupBy(*KEYS, "attribute", "group")
         .agg(
             F.count(F.lit(1)).alias("size"),
             count_if(F.col("pp")).alias("predicted_positive"),
@@ -263,60 +264,71 @@ def group_fairness(usable_rows: DataFrame, favourable=FAVOURABLE_CLASSES) -> Dat
     )
 
 
-def group_disparities(groups: DataFrame) -> DataFrame:
-    """Each group against the largest of its (client, model, attribute).
+def group_fairness(usable_rows: DataFrame, favourable=FAVOURABLE_CLASSES) -> DataFrame:
+    """``all_groups`` without the NULL groups."""
+    return all_groups(usable_rows, favourable).filter(F.col("group").isNotNull())
 
-    Ties for the largest go to the smallest group text. Keys with one group give no rows.
+
+def _compared(groups: DataFrame) -> DataFrame:
+    """Groups with the gaps to the largest group of their (client, model, attribute), and their number.
+
+    Ties for the largest go to the smallest group text.
     """
-    scope = [*KEYS, "attribute"]
-    ref = groups.groupBy(*scope).agg(F.count(F.lit(1)).alias("n_groups"), F.max("size").alias("max_size"))
-    # Reference group: largest size, ties to the smallest group text.
-    ref_pick = (
-        groups.join(ref.select(*scope, "max_size", "n_groups"), scope)
-        .filter(F.col("size") == F.col("max_size"))
-        .groupBy(*scope)
-        .agg(
-            F.min_by(
-                F.struct(
-                    F.col("group").alias("reference_group"),
-                    F.col("selection_rate").alias("ref_sel"),
-                    F.col("tpr").alias("ref_tpr"),
-                    F.col("fpr").alias("ref_fpr"),
-                ),
-                F.col("group"),
-            ).alias("r"),
-            F.first("n_groups").alias("n_groups"),
-        )
-        .filter(F.col("n_groups") >= 2)
-        .select(*scope, "r.*")
+    scope = Window.partitionBy(*KEYS, "attribute")
+    reference = F.struct("group", "selection_rate", "tpr", "fpr")
+    found = groups.select(
+        "*",
+        F.count(F.lit(1)).over(scope).alias("n_groups"),
+        F.min_by(reference, F.struct(-F.col("size"), F.col("group"))).over(scope).alias("ref"),
     )
-    joined = groups.join(ref_pick, scope).filter(F.col("group") != F.col("reference_group"))
-    ratio = F.when(F.col("ref_sel") == 0, F.lit(0.0)).otherwise(F.col("selection_rate") / F.col("ref_sel"))
-    tpr_gap = F.abs(F.col("tpr") - F.col("ref_tpr"))
-    odds_gap = (tpr_gap + F.abs(F.col("fpr") - F.col("ref_fpr"))) / F.lit(2.0)
-    return joined.select(
-        *scope,
-        "group",
-        "reference_group",
+    ref_sel = F.col("ref.selection_rate")
+    ratio = F.when(ref_sel == 0, F.lit(0.0)).otherwise(F.col("selection_rate") / ref_sel)
+    tpr_gap = F.abs(F.col("tpr") - F.col("ref.tpr"))
+    odds_gap = (tpr_gap + F.abs(F.col("fpr") - F.col("ref.fpr"))) / F.lit(2.0)
+    return found.select(
+        "*",
+        F.col("ref.group").alias("reference_group"),
         r4(ratio).alias("impact_ratio"),
         ((ratio >= F.lit(0.8)) & (ratio <= F.lit(1.25))).alias("passes_80_rule"),
         r4(tpr_gap).alias("tpr_gap"),
         r4(odds_gap).alias("odds_gap"),
-        r4(F.col("selection_rate") - F.col("ref_sel")).alias("selection_gap"),
+        r4(F.col("selection_rate") - ref_sel).alias("selection_gap"),
     )
 
 
-def fairness_assessment(usable_rows: DataFrame, groups: DataFrame, disparities: DataFrame, min_rows: int = 10) -> DataFrame:
-    """Verdict per (client, model, attribute) from its disparities."""
+def group_disparities(groups: DataFrame) -> DataFrame:
+    """Each group against the largest of its (client, model, attribute).
+
+    Ties for the largest go to the smallest group text. Keys with one group give no rows.
+    """
+    return _compared(groups).filter(F.col("group") != F.col("reference_group")).select(
+        *KEYS,
+        "attribute",
+        "group",
+        "reference_group",
+        "impact_ratio",
+        "passes_80_rule",
+        "tpr_gap",
+        "odds_gap",
+        "selection_gap",
+    )
+
+
+def fairness_assessment(groups: DataFrame, min_rows: int = 10) -> DataFrame:
+    """Verdict per (client, model, attribute) from the disparities of its groups.
+
+    ``groups`` are those of ``all_groups``: rows without a group count for ``min_rows``.
+    """
     scope = [*KEYS, "attribute"]
-    n_rows = usable_rows.filter(F.col("model_name").isNotNull()).groupBy(*KEYS).agg(F.count(F.lit(1)).alias("n_rows"))
-    n_groups = groups.groupBy(*scope).agg(F.count(F.lit(1)).alias("n_groups"))
-    summary = disparities.groupBy(*scope).agg(
-        F.bool_and("passes_80_rule").alias("passes_80_rule"),
-        F.max("tpr_gap").alias("max_tpr_gap"),
-        F.max("odds_gap").alias("max_odds_gap"),
+    counted = groups.withColumn("n_rows", F.sum("size").over(Window.partitionBy(*scope)))
+    other = F.col("group") != F.col("reference_group")
+    base = _compared(counted.filter(F.col("group").isNotNull())).groupBy(*scope).agg(
+        F.first("n_rows").alias("n_rows"),
+        F.first("n_groups").alias("n_groups"),
+        F.bool_and(F.when(other, F.col("passes_80_rule"))).alias("passes_80_rule"),
+        F.max(F.when(other, F.col("tpr_gap"))).alias("max_tpr_gap"),
+        F.max(F.when(other, F.col("odds_gap"))).alias("max_odds_gap"),
     )
-    base = n_groups.join(n_rows, KEYS).join(summary, scope, "left")
     sufficient = (F.col("n_rows") >= min_rows) & (F.col("n_groups") >= 2)
     issues = (
         F.when(~F.col("passes_80_rule"), 1).otherwise(0)

@@ -42,8 +42,11 @@ def fairness_task_run(spark: SparkSession, data_dir: str, as_of: str = AS_OF) ->
 
 
 def usable_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Usable labelled rows (both classes readable) with parsed features."""
-    log = parse_log(read_log(spark, data_dir))
+    """Usable labelled rows (both classes readable) with the parsed features that give groups."""
+    log = parse_log(read_log(spark, data_dir)).select(
+        "id", "client_id", "model_name", "prediction_id", "predicted_class",
+        F.map_filter("features_map", lambda name, _: name.isin(*fairness.GROUP_FEATURES)).alias("features_map"),
+    )
     attached = attach_outcomes(log, read_table(spark, data_dir, "outcome_reports"))
     return usable(attached.labelled)
 
@@ -60,9 +63,7 @@ def group_disparities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _assessment(spark: SparkSession, data_dir: str) -> DataFrame:
-    rows = usable_labelled(spark, data_dir)
-    groups = fairness.group_fairness(rows).cache()
-    return fairness.fairness_assessment(rows, groups, fairness.group_disparities(groups))
+    return fairness.fairness_assessment(fairness.all_groups(usable_labelled(spark, data_dir)))
 
 
 def fairness_assessment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -82,10 +83,10 @@ def bias_report_run(spark: SparkSession, data_dir: str) -> DataFrame:
     the verdict and the ordered mitigation strategies side by side, and writes the
     report to the shared storage folder.
     """
-    rows = usable_labelled(spark, data_dir)
-    groups = fairness.group_fairness(rows).cache()
+    all_groups = fairness.all_groups(usable_labelled(spark, data_dir)).cache()
+    groups = all_groups.filter(F.col("group").isNotNull())
     disparities = fairness.group_disparities(groups)
-    assessment = fairness.fairness_assessment(rows, groups, disparities)
+    assessment = fairness.fairness_assessment(all_groups)
     strategies = fairness.mitigation_strategies(assessment)
     scope = ["client_id", "model_name", "attribute"]
     group_map = groups.groupBy(*scope).agg(
