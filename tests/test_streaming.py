@@ -74,6 +74,15 @@ def test_ingest_stream_equals_batch(spark, log_files):
     assert spark.read.parquet(f"{out}/q").count() == ingest.ingest_predictions(batch).quarantine.count()
 
 
+def test_written_ingest_is_ranged_by_raw_rows(spark, log_files):
+    _, batch = log_files
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/ingested"
+    ingest.write_ingested(batch, path, 3)
+    expected = ingest.ingest_predictions(batch)
+    assert _by_id(ingest.read_ingested_log(spark, path)) == _by_id(expected.log.select(*ingest.LOG_COLUMNS))
+    assert _by_id(ingest.read_quarantine(spark, path)) == _by_id(expected.quarantine)
+
+
 def test_usage_meter_stream_equals_batch(spark, log_files):
     folder, batch = log_files
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -104,16 +104,9 @@ def ingest_predictions(raw: DataFrame) -> Ingested:
     return split_log(prepare_log(raw))
 
 
-def write_ingested(prepared: DataFrame, path: str, partitions: int | None = None) -> None:
-    """Write the whole ingest in one pass: ``status=ok`` (the log) and ``status=quarantined``.
-
-    Each row is parsed once and written once. Rows are range-partitioned on
-    (status, day, client_id, ts) and sorted, so each task writes a few day folders,
-    files stay large, and tenant and time min/max statistics let later scans skip files.
-    """
-    n = partitions or int(prepared.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    status = F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("quarantined"))
-    rows = prepared.select(
+def stored_rows(prepared: DataFrame) -> DataFrame:
+    """Rows of log and quarantine together, told apart by ``status``: ok or quarantined."""
+    return prepared.select(
         "id",
         "client_id",
         "prediction_id",
@@ -127,14 +120,23 @@ def write_ingested(prepared: DataFrame, path: str, partitions: int | None = None
         "reason",
         F.when(F.col("reason").isNotNull(), F.col("raw_features")).alias("raw_features"),
         F.when(F.col("reason").isNotNull(), F.col("raw_prediction")).alias("raw_prediction"),
-        status.alias("status"),
+        F.when(F.col("reason").isNull(), F.lit("ok")).otherwise(F.lit("quarantined")).alias("status"),
         # Quarantined rows share one folder; only the log is split by day.
         F.when(F.col("reason").isNull(), F.col("day")).alias("day"),
     )
-    order = ["status", "day", "client_id", "ts"]
+
+
+def write_ingested(raw: DataFrame, path: str, partitions: int | None = None) -> None:
+    """Write the whole ingest in one pass: ``status=ok`` (the log) and ``status=quarantined``.
+
+    Rows are range-partitioned on (day, client_id, ts) and sorted, so each task writes a
+    few day folders, files stay large, and tenant and time min/max statistics let later
+    scans skip files. The ranges come from the raw rows, so each row is parsed once only.
+    """
+    n = partitions or int(raw.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows = stored_rows(prepare_log(raw.repartitionByRange(n, F.to_date("ts"), "client_id", "ts")))
     (
-        rows.repartitionByRange(n, *order)
-        .sortWithinPartitions(*order)
+        rows.sortWithinPartitions("status", "day", "client_id", "ts")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "static")
         .partitionBy("status", "day")
@@ -148,9 +150,12 @@ def read_ingested_log(spark, path: str) -> DataFrame:
     return spark.read.option("basePath", path).parquet(path.rstrip("/") + "/status=ok").select(*LOG_COLUMNS)
 
 
-def read_quarantine(spark, path: str) -> DataFrame:
-    """Rows set aside by the ingest; none if every row was good."""
-    return spark.read.parquet(path).where("status = 'quarantined'").select(
+def quarantined(stored: DataFrame) -> DataFrame:
+    return stored.where("status = 'quarantined'").select(
         "id", "client_id", "model_name", "ts", "raw_features", "raw_prediction", "reason"
     )
 
+
+def read_quarantine(spark, path: str) -> DataFrame:
+    """Rows set aside by the ingest; none if every row was good."""
+    return quarantined(spark.read.parquet(path))
