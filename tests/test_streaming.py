@@ -83,6 +83,16 @@ def test_written_ingest_is_ranged_by_raw_rows(spark, log_files):
     assert _by_id(ingest.read_quarantine(spark, path)) == _by_id(expected.quarantine)
 
 
+def test_ingest_stream_keeps_no_batch_in_memory(spark, log_files, monkeypatch):
+    folder, batch = log_files
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    kept = []
+    monkeypatch.setattr(type(batch), "persist", lambda df, *level: kept.append(df) or df)
+    jobs.start_ingest(_stream(spark, folder, batch.schema), f"{out}/log", f"{out}/q", f"{out}/ck").awaitTermination()
+    assert not kept
+    assert _by_id(spark.read.parquet(f"{out}/q").drop("batch")) == _by_id(ingest.ingest_predictions(batch).quarantine)
+
+
 def test_usage_meter_stream_equals_batch(spark, log_files):
     folder, batch = log_files
     out = tempfile.mkdtemp(prefix="run-", dir="/tmp")

@@ -19,7 +19,7 @@ from vigil.streaming import jobs
 
 # Changes whenever a stream's output rules change, so outputs and checkpoints written
 # under earlier rules are never resumed.
-STREAM_SPEC = "spec-3"
+STREAM_SPEC = "spec-4"
 
 
 def _paths(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:

@@ -56,14 +56,17 @@ def _run(query, wait: bool = True):
 
 
 def start_ingest(stream: DataFrame, log_path: str, quarantine_path: str, checkpoint: str, available_now: bool = True):
-    """Ingest a stream of raw log rows with the batch rules; one folder per micro-batch."""
+    """Ingest a stream of raw log rows with the batch rules; one folder per micro-batch.
+
+    A batch is parsed and written once, and its quarantined rows are then copied out.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        prepared = ingest.prepare_log(batch).persist()
-        parts = ingest.split_log(prepared)
-        parts.log.write.mode("overwrite").partitionBy("day").parquet(f"{log_path}/batch={batch_id}")
-        parts.quarantine.write.mode("overwrite").parquet(f"{quarantine_path}/batch={batch_id}")
-        prepared.unpersist()
+        folder = f"{log_path}/batch={batch_id}"
+        rows = ingest.stored_rows(ingest.prepare_log(batch))
+        rows.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("status", "day").parquet(folder)
+        written = batch.sparkSession.read.schema(rows.schema).parquet(folder)
+        write_table(ingest.quarantined(written), f"{quarantine_path}/batch={batch_id}")
 
     writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
@@ -71,7 +74,7 @@ def start_ingest(stream: DataFrame, log_path: str, quarantine_path: str, checkpo
 
 
 def read_ingested(spark: SparkSession, log_path: str) -> DataFrame:
-    return spark.read.parquet(log_path).select(*ingest.LOG_COLUMNS)
+    return spark.read.parquet(log_path).where("status = 'ok'").select(*ingest.LOG_COLUMNS)
 
 
 # Scoring ------------------------------------------------------------------------------
