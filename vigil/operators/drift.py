@@ -81,8 +81,9 @@ def window_drift(parsed_log: DataFrame, as_of: str, recent_days: int = 7, refere
     ref_start = recent_start - F.make_dt_interval(F.lit(reference_days))
     t = F.col("ts")
     side = F.when(t >= recent_start, F.lit(CURRENT)).when((t >= ref_start) & (t < recent_start), F.lit(REFERENCE))
+    # explode() would first filter by the map's size, and parse the features again for that.
     rows = parsed_log.filter(F.col("model_name").isNotNull() & (t >= ref_start)).select(
-        "client_id", "model_name", side.alias("side"), F.explode("features_map").alias("feature", "text")
+        "client_id", "model_name", side.alias("side"), F.explode_outer("features_map").alias("feature", "text")
     )
     values = rows.select("client_id", "model_name", "side", "feature", number_of(F.col("text")).alias("value")).filter(
         F.col("side").isNotNull() & present(F.col("value"))
@@ -135,7 +136,7 @@ def approx_drift(parsed_log: DataFrame, as_of: str, recent_days: int = 7, refere
     side = F.when(t >= recent_start, F.lit(CURRENT)).when((t >= ref_start) & (t < recent_start), F.lit(REFERENCE))
     values = (
         parsed_log.filter(F.col("model_name").isNotNull() & (t >= ref_start))
-        .select("client_id", "model_name", side.alias("side"), F.explode("features_map").alias("feature", "text"))
+        .select("client_id", "model_name", side.alias("side"), F.explode_outer("features_map").alias("feature", "text"))
         .select("client_id", "model_name", "side", "feature", number_of(F.col("text")).alias("value"))
         .filter(F.col("side").isNotNull() & present(F.col("value")))
     )
