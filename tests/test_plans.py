@@ -86,3 +86,11 @@ def test_labels_are_attached_once_for_fairness(spark, small_dir, job):
     from vigil.plans import fairness_jobs
 
     assert _tables_read(getattr(fairness_jobs, job)(spark, small_dir)) == ATTACHED_ONCE
+
+
+def test_labels_are_attached_once_for_snapshots(spark, small_dir):
+    from vigil.operators import performance
+    from vigil.plans import performance_jobs
+
+    rows = performance_jobs.labelled(spark, small_dir)
+    assert _tables_read(performance.period_performance(rows, "2026-01-01 00:00:00")) == ATTACHED_ONCE
