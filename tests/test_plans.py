@@ -74,7 +74,7 @@ def _tables_read(df) -> int:
 ATTACHED_ONCE = 3
 
 
-@pytest.mark.parametrize("job", ["multiclass_metrics", "binary_metrics", "confusion_matrix"])
+@pytest.mark.parametrize("job", ["multiclass_metrics", "daily_performance", "binary_metrics", "confusion_matrix"])
 def test_labels_are_attached_once_for_performance(spark, small_dir, job):
     from vigil.plans import performance_jobs
 
