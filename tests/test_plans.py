@@ -81,7 +81,7 @@ def test_labels_are_attached_once_for_performance(spark, small_dir, job):
     assert _tables_read(getattr(performance_jobs, job)(spark, small_dir)) == ATTACHED_ONCE
 
 
-@pytest.mark.parametrize("job", ["group_disparities", "fairness_assessment"])
+@pytest.mark.parametrize("job", ["group_disparities", "mitigation_strategies", "fairness_assessment"])
 def test_labels_are_attached_once_for_fairness(spark, small_dir, job):
     from vigil.plans import fairness_jobs
 
