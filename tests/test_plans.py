@@ -94,3 +94,20 @@ def test_labels_are_attached_once_for_snapshots(spark, small_dir):
 
     rows = performance_jobs.labelled(spark, small_dir)
     assert _tables_read(performance.period_performance(rows, "2026-01-01 00:00:00")) == ATTACHED_ONCE
+
+
+def _readers(df) -> int:
+    return df._jdf.queryExecution().optimizedPlan().toString().count("from_json(")
+
+
+@pytest.mark.parametrize("job", ["performance_snapshot_run"])
+def test_classes_are_parsed_once_for_performance(spark, small_dir, job):
+    from vigil.operators import performance
+    from vigil.plans import performance_jobs
+
+    if job == "performance_snapshot_run":
+        df = performance.period_performance(performance_jobs.labelled(spark, small_dir), "2026-01-01 00:00:00")
+    else:
+        df = getattr(performance_jobs, job)(spark, small_dir)
+    # Two readers for each of the two classes, as above.
+    assert _readers(df) == 4

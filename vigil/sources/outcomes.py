@@ -76,14 +76,12 @@ def attach_outcomes(log: DataFrame, reports: DataFrame) -> AttachedOutcomes:
         F.col("outcome_timestamp"),
         F.col("outcome_recorded_by"),
     )
-    parsed = log if "predicted_class" in log.columns else log.withColumn(
-        "predicted_class", class_of(parse_object("prediction"))
-    )
-    labelled = (
-        parsed.join(attach, "id", "left")
-        .withColumn("has_outcome", F.col("outcome_timestamp").isNotNull())
-        .withColumn("actual_class", class_of(parse_object("actual_outcome")))
-    )
+    joined = log.join(attach, "id", "left")
+    # Classes are read after the join, so that jobs on usable rows parse only rows with an outcome.
+    classes = {"actual_class": class_of(parse_object("actual_outcome"))}
+    if "predicted_class" not in log.columns:
+        classes["predicted_class"] = class_of(parse_object("prediction"))
+    labelled = joined.withColumns({"has_outcome": F.col("outcome_timestamp").isNotNull(), **classes})
 
     matched_pairs = firsts.select(*PAIR)
     not_found = reports.join(matched_pairs, PAIR, "left_anti").withColumn("reason", F.lit("not_found"))
@@ -121,5 +119,13 @@ LABELLED_COLUMNS = [
 
 
 def usable(labelled: DataFrame) -> DataFrame:
-    """Labelled rows whose predicted and actual classes are both readable."""
-    return labelled.filter(F.col("predicted_class").isNotNull() & F.col("actual_class").isNotNull())
+    """Labelled rows whose predicted and actual classes are both readable.
+
+    ``labelled`` comes from :func:`attach_outcomes`. A filter on the classes alone would be
+    moved before the steps that find them and so parse every text twice; it stays behind
+    the generated columns.
+    """
+    classes = ["predicted_class", "actual_class"]
+    others = [c for c in labelled.columns if c not in classes]
+    reported = labelled.filter(F.col("actual_outcome").isNotNull())
+    return reported.select(*others, F.inline_outer(F.array(F.struct(*classes)))).dropna(subset=classes)
