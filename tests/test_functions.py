@@ -134,3 +134,24 @@ def test_asymptotic_p_value_series(spark):
         z = d * math.sqrt(n * m / (n + m))
         expected = 1.0 if z < 0.1 else min(1.0, max(0.0, 2 * sum((-1) ** (k - 1) * math.exp(-2 * k * k * z * z) for k in range(1, 201))))
         assert p == pytest.approx(expected, abs=1e-12)
+
+
+# Made up for the tests: texts that a JSON reader changes, repeats, or doesn't take.
+ODD_OBJECTS = [
+    '{"age": 31, "gender": "F", "region": "east", "income": 57075.32}', '{"age": 31.50, "gender": "M"}', '{"gender": 1.50, "region": -0, "x": 1.10}',
+    '{"age": 1, "age": 2.0, "gender": null}', '{"region": {"a": 1.50}, "age": "1.50"}', '{"age": [1.0, 2], "gender": ""}', '{"age": true, "region": "7e1", "x": 1e9}',
+    "{}", "[1]", "5", '"text"', "null", "", None, '{"age": 1', '{"age": 1} x', '{"age": 1}, "b": {"age": 2}', '{"age": 123456789012, "gender": "\\u0046"}', '{"x": 01.50}',
+]
+
+
+def test_named_values_are_those_of_the_whole_object(spark):
+    from vigil.functions.jsonx import map_get, parse_object, parse_some, parses
+
+    names = ("gender", "region", "age")
+    df = spark.createDataFrame([(t,) for t in ODD_OBJECTS], "t string")
+    found = df.select(
+        "t", parse_some("t", names).alias("some"), parse_object("t").alias("whole"), parses("t").alias("parses")
+    ).select("t", "parses", F.col("whole").isNotNull().alias("is_object"), *[F.array(map_get(F.col(m), n), map_get(F.col(w), n)).alias(n) for m, w in [("some", "whole")] for n in names])
+    for r in found.collect():
+        assert bool(r["parses"]) == r["is_object"], r
+        assert all(r[n][0] == r[n][1] for n in names), r

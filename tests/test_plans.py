@@ -111,3 +111,11 @@ def test_classes_are_parsed_once_for_performance(spark, small_dir, job):
         df = getattr(performance_jobs, job)(spark, small_dir)
     # Two readers for each of the two classes, as above.
     assert _readers(df) == 4
+
+
+@pytest.mark.parametrize("job", ["group_fairness"])
+def test_texts_are_parsed_once_for_fairness(spark, small_dir, job):
+    from vigil.plans import fairness_jobs
+
+    # Beside the classes, one reader for the features that give groups and two for whole objects.
+    assert _readers(getattr(fairness_jobs, job)(spark, small_dir)) == 7

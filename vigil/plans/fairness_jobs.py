@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil import AS_OF
+from vigil.functions.jsonx import parse_some
 from vigil.operators import fairness
 from vigil.sources.outcomes import attach_outcomes, usable
 from vigil.sources.sinks import materialize, write_run
@@ -43,12 +44,8 @@ def fairness_task_run(spark: SparkSession, data_dir: str, as_of: str = AS_OF) ->
 
 def usable_labelled(spark: SparkSession, data_dir: str) -> DataFrame:
     """Usable labelled rows (both classes readable) with the parsed features that give groups."""
-    log = parse_log(read_log(spark, data_dir)).select(
-        "id", "client_id", "model_name", "prediction_id", "predicted_class",
-        F.map_filter("features_map", lambda name, _: name.isin(*fairness.GROUP_FEATURES)).alias("features_map"),
-    )
-    attached = attach_outcomes(log, read_table(spark, data_dir, "outcome_reports"))
-    return usable(attached.labelled)
+    attached = attach_outcomes(read_log(spark, data_dir), read_table(spark, data_dir, "outcome_reports"))
+    return usable(attached.labelled).withColumn("features_map", parse_some("features", fairness.GROUP_FEATURES))
 
 
 def group_fairness(spark: SparkSession, data_dir: str) -> DataFrame:
