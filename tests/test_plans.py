@@ -113,7 +113,7 @@ def test_classes_are_parsed_once_for_performance(spark, small_dir, job):
     assert _readers(df) == 4
 
 
-@pytest.mark.parametrize("job", ["group_fairness", "fairness_assessment", "mitigation_strategies"])
+@pytest.mark.parametrize("job", ["group_fairness", "fairness_assessment", "mitigation_strategies", "usable_labelled"])
 def test_texts_are_parsed_once_for_fairness(spark, small_dir, job):
     from vigil.plans import fairness_jobs
 
