@@ -100,7 +100,9 @@ def _readers(df) -> int:
     return df._jdf.queryExecution().optimizedPlan().toString().count("from_json(")
 
 
-@pytest.mark.parametrize("job", ["performance_snapshot_run", "confusion_matrix", "binary_metrics", "daily_performance"])
+@pytest.mark.parametrize(
+    "job", ["performance_snapshot_run", "confusion_matrix", "binary_metrics", "daily_performance", "current_performance"]
+)
 def test_classes_are_parsed_once_for_performance(spark, small_dir, job):
     from vigil.operators import performance
     from vigil.plans import performance_jobs

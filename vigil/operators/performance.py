@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from vigil.functions.numeric import count_if, f1, r4, safe_div
 from vigil.operators.sequence import top_n_per_key
+from vigil.sources.outcomes import usable
 
 KEYS = ["client_id", "model_name"]
 # Default alert thresholds per metric (snapshot column, metric name, threshold).
@@ -224,9 +225,7 @@ def current_performance(labelled: DataFrame, as_of: str, n: int = 100) -> DataFr
         F.count(F.lit(1)).cast("bigint").alias("total"),
         count_if(F.col("ts") > F.lit(as_of).cast("timestamp") - F.make_dt_interval(F.lit(0), F.lit(24))).alias("last_24h"),
     )
-    usable_rows = rows.filter(F.col("predicted_class").isNotNull() & F.col("actual_class").isNotNull()).select(
-        *KEYS, "id", "ts", "confidence", (F.col("predicted_class") == F.col("actual_class")).alias("hit")
-    )
+    usable_rows = usable(rows).select(*KEYS, "id", "ts", "confidence", (F.col("predicted_class") == F.col("actual_class")).alias("hit"))
     recent = (
         top_n_per_key(usable_rows, KEYS, [F.col("ts").desc(), F.col("id").desc()], n)
         .groupBy(*KEYS)
