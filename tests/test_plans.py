@@ -101,7 +101,7 @@ def _readers(df) -> int:
 
 
 @pytest.mark.parametrize(
-    "job", ["performance_snapshot_run", "confusion_matrix", "binary_metrics", "daily_performance", "current_performance"]
+    "job", ["performance_snapshot_run", "confusion_matrix", "binary_metrics", "daily_performance", "current_performance", "baseline_degradation"]
 )
 def test_classes_are_parsed_once_for_performance(spark, small_dir, job):
     from vigil.operators import performance
