@@ -155,3 +155,14 @@ def test_named_values_are_those_of_the_whole_object(spark):
     for r in found.collect():
         assert bool(r["parses"]) == r["is_object"], r
         assert all(r[n][0] == r[n][1] for n in names), r
+
+
+def test_rejected_rows_are_those_of_the_ingest(spark):
+    from vigil.sources import ingest
+
+    rows = [(i, "c", None, "m", None, f, p, None, None, None) for i, (f, p) in enumerate((f, p) for f in ODD_OBJECTS for p in ('{"class": "a"}', "x", None))]
+    raw = spark.createDataFrame(
+        rows, "id bigint, client_id string, prediction_id string, model_name string, ts timestamp, features string, prediction string, confidence double, metadata string, date_partition string"
+    )
+    typed = ingest.prepare_log(raw).where("reason IS NOT NULL").select("id", "reason")
+    assert sorted(ingest.rejected_rows(raw).select("id", "reason").collect()) == sorted(typed.collect())

@@ -21,10 +21,10 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions.jsonx import STRING_MAP, map_get, number_of, parse_object
+from vigil.functions.jsonx import STRING_MAP, map_get, number_of, parse_object, parses
 
 LOG_COLUMNS = [
     "id",
@@ -47,6 +47,18 @@ class Ingested(NamedTuple):
     quarantine: DataFrame
 
 
+def _reason(features_parse: Column, prediction_parses: Column) -> Column:
+    """Why a row is set aside, NULL for good rows."""
+    return F.when(~features_parse, F.lit("features is not a JSON object")).when(
+        ~prediction_parses, F.lit("prediction is not a JSON object")
+    )
+
+
+def rejected_rows(raw: DataFrame) -> DataFrame:
+    """The raw rows that the ingest sets aside, with their ``reason``, without typing the good ones."""
+    return raw.filter(~(parses("features") & parses("prediction"))).withColumn("reason", _reason(parses("features"), parses("prediction")))
+
+
 def prepare_log(raw: DataFrame) -> DataFrame:
     """Parse and type every row; adds ``reason`` (NULL for good rows)."""
     parsed = raw.select(
@@ -55,10 +67,7 @@ def prepare_log(raw: DataFrame) -> DataFrame:
         parse_object("prediction").alias("_p"),
         parse_object("metadata").alias("_m"),
     )
-    reason = (
-        F.when(F.col("_f").isNull(), F.lit("features is not a JSON object"))
-        .when(F.col("_p").isNull(), F.lit("prediction is not a JSON object"))
-    )
+    reason = _reason(F.col("_f").isNotNull(), F.col("_p").isNotNull())
     confidence = F.coalesce(F.col("confidence"), number_of(map_get(F.col("_p"), "probability")))
     return parsed.select(
         "id",
