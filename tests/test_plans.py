@@ -121,3 +121,10 @@ def test_texts_are_parsed_once_for_fairness(spark, small_dir, job):
 
     # Beside the classes, one reader for the features that give groups and two for whole objects.
     assert _readers(getattr(fairness_jobs, job)(spark, small_dir)) == 7
+
+
+def test_training_split_is_computed_before_its_partitions_are_joined(spark, small_dir):
+    from vigil.plans import model_jobs
+
+    plan = model_jobs._split(spark, small_dir)._jdf.queryExecution().withCachedData().toString()
+    assert re.match(r"Repartition \d+, false\n\+- InMemoryRelation", plan)

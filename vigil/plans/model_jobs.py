@@ -70,9 +70,12 @@ def _newest(events: DataFrame, model_type: str | None = None, version: str | Non
 
 
 def _split(spark: SparkSession, data_dir: str) -> DataFrame:
-    records = read_table(spark, data_dir, "training_records")
+    # The split is computed first, with a task for each of its partitions: a task of the coalesced
+    # table would hold the sorts of all the partitions that it joins.
+    split = screening.stratified_split(read_table(spark, data_dir, "training_records")).cache()
+    split.count()
     # At most one partition per task slot (coalesce never adds partitions).
-    return screening.stratified_split(records).coalesce(spark.sparkContext.defaultParallelism).cache()
+    return split.coalesce(spark.sparkContext.defaultParallelism)
 
 
 def _next_version(spark: SparkSession, data_dir: str) -> str:
