@@ -166,3 +166,18 @@ def test_rejected_rows_are_those_of_the_ingest(spark):
     )
     typed = ingest.prepare_log(raw).where("reason IS NOT NULL").select("id", "reason")
     assert sorted(ingest.rejected_rows(raw).select("id", "reason").collect()) == sorted(typed.collect())
+
+
+# Plain and other objects, made up for the test.
+CLASS_TEXTS = [
+    '{"class": "Approved"}', ' {"label": "a", "class" : "b"}\n', '{"class": "a", "class": "b"}', '{"class": null, "label": "a"}', '{"class": ""}', '{"prediction": 1}',
+    '{"prediction": 0.70}', '{"outcome": true}', '{"decision": "advance"}', '{"decision": null}', '{"decision": "a", "code": "b"}', '{"a": 1, "a": "b"}', '{"note": "class", "label": "x: y"}',
+    '{"note": "\\"class\\": 1", "label": "a"}', '{"label": "\\u0061"}', '{"cl\\u0061ss": "a", "label": "b"}', '{"class": {"label": "a"}}', '{"class": "a",}', '{"class": "a"} x', '{"class": "a\tb"}', '{"class": 01}',
+]
+
+
+def test_classes_found_in_plain_objects_are_those_of_the_parsed_object(spark):
+    from vigil.functions.jsonx import class_in
+
+    for r in _one_col(spark, CLASS_TEXTS + ODD_OBJECTS, "t string").select("t", class_in("t").alias("found"), class_of(parse_object("t")).alias("parsed")).collect():
+        assert r["found"] == r["parsed"], r

@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vigil.functions.jsonx import class_of, parse_object
+from vigil.functions.jsonx import class_in
 
 PAIR = ["client_id", "prediction_id"]
 REPORT_COLUMNS = [
@@ -78,9 +78,9 @@ def attach_outcomes(log: DataFrame, reports: DataFrame) -> AttachedOutcomes:
     )
     joined = log.join(attach, "id", "left")
     # Classes are read after the join, so that jobs on usable rows parse only rows with an outcome.
-    classes = {"actual_class": class_of(parse_object("actual_outcome"))}
+    classes = {"actual_class": class_in("actual_outcome")}
     if "predicted_class" not in log.columns:
-        classes["predicted_class"] = class_of(parse_object("prediction"))
+        classes["predicted_class"] = class_in("prediction")
     labelled = joined.withColumns({"has_outcome": F.col("outcome_timestamp").isNotNull(), **classes})
 
     matched_pairs = firsts.select(*PAIR)
