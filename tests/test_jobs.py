@@ -181,3 +181,13 @@ def test_every_run_reports_the_requested_regulations_that_are_unknown(spark, sma
     for requested, unknown in (((known, "NO_SUCH_RULE"), ["NO_SUCH_RULE"]), ((), [])):
         compliance_jobs.applicable_regulations(spark, small_dir, regulation_ids=requested)
         assert [r["regulation_id"] for r in spark.read.parquet(path).collect()] == unknown
+
+
+def test_retraining_parses_features_only_of_the_rows_it_uses(spark, small_dir):
+    from vigil.plans import monitoring_jobs
+    from vigil.session import dataset_path
+
+    monitoring_jobs.retrain_due_models(spark, small_dir)
+    stored = {name: spark.read.parquet(dataset_path(spark, small_dir, "runs", name)).columns for name in ("labelled_features", "retraining_rows")}
+    assert "features_map" not in stored["labelled_features"]
+    assert "features_map" in stored["retraining_rows"]

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vigil import AS_OF
+from vigil.functions.jsonx import parse_object
 from vigil.operators import performance, retraining, screening
 from vigil.operators.log_ops import latest_by
 from vigil.operators.sequence import top_n_per_key
@@ -15,7 +16,7 @@ from vigil.plans import drift_jobs, fairness_jobs, log_jobs, performance_jobs
 from vigil.session import dataset_path
 from vigil.sources.outcomes import attach_outcomes, usable
 from vigil.sources.sinks import materialize, run_id, write_run
-from vigil.sources.tables import parse_log, read_log, read_scoring_log, read_table
+from vigil.sources.tables import read_log, read_scoring_log, read_table
 
 KEYS = ["client_id", "model_name"]
 
@@ -146,12 +147,14 @@ def retrain_due_models(spark: SparkSession, data_dir: str) -> DataFrame:
 
     All models of a run are stored in one table, a row each.
     """
-    log = parse_log(read_log(spark, data_dir)).select("id", *KEYS, "prediction_id", "ts", "confidence", "features_map", "predicted_class")
+    log = read_log(spark, data_dir).select("id", *KEYS, "prediction_id", "ts", "confidence", "prediction", "features")
     labelled = attach_outcomes(log, read_table(spark, data_dir, "outcome_reports")).labelled
     labelled = materialize(spark, labelled, dataset_path(spark, data_dir, "runs", "labelled_features"))
     due = retrain_evaluation(spark, data_dir, labelled=labelled).where("should_retrain").select(*KEYS)
     rows = usable(labelled).where("model_name IS NOT NULL AND actual_class != 'none'").join(due, KEYS)
-    split = materialize(spark, retraining.split_by_time(rows), dataset_path(spark, data_dir, "runs", "retraining_rows"))
+    # Features are parsed last, for the rows that are learnt from or tested with.
+    split = retraining.split_by_time(rows.drop("prediction")).withColumn("features_map", parse_object("features")).drop("features")
+    split = materialize(spark, split, dataset_path(spark, data_dir, "runs", "retraining_rows"))
     train, test = split.where("NOT is_test"), split.where("is_test")
     run = run_id()
     path = dataset_path(spark, data_dir, "retrained_models", run)
