@@ -123,7 +123,7 @@ def test_texts_are_parsed_once_for_fairness(spark, small_dir, job):
     assert _readers(getattr(fairness_jobs, job)(spark, small_dir)) == 7
 
 
-@pytest.mark.parametrize("job", ["fairness_assessment"])
+@pytest.mark.parametrize("job", ["fairness_assessment", "mitigation_strategies"])
 def test_plain_texts_are_read_by_patterns_for_fairness(spark, small_dir, job):
     from vigil.plans import fairness_jobs
 
@@ -131,6 +131,14 @@ def test_plain_texts_are_read_by_patterns_for_fairness(spark, small_dir, job):
     assert all(f"regexp_extract({text}#" in plan for text in ("prediction", "actual_outcome", "features"))
 
 
+@pytest.mark.parametrize("job", [])
+def test_plain_classes_are_found_by_patterns_for_performance(spark, small_dir, job):
+    from vigil.plans import performance_jobs
+
+    plan = getattr(performance_jobs, job)(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert all(f"regexp_extract({text}#" in plan for text in ("prediction", "actual_outcome"))
+
+
 def test_training_split_is_computed_before_its_partitions_are_joined(spark, small_dir):
     from vigil.plans import model_jobs
 
