@@ -123,7 +123,7 @@ def test_texts_are_parsed_once_for_fairness(spark, small_dir, job):
     assert _readers(getattr(fairness_jobs, job)(spark, small_dir)) == 7
 
 
-@pytest.mark.parametrize("job", ["fairness_assessment", "mitigation_strategies"])
+@pytest.mark.parametrize("job", ["fairness_assessment", "mitigation_strategies", "usable_labelled"])
 def test_plain_texts_are_read_by_patterns_for_fairness(spark, small_dir, job):
     from vigil.plans import fairness_jobs
 
