@@ -131,7 +131,7 @@ def test_plain_texts_are_read_by_patterns_for_fairness(spark, small_dir, job):
     assert all(f"regexp_extract({text}#" in plan for text in ("prediction", "actual_outcome", "features"))
 
 
-@pytest.mark.parametrize("job", ["daily_performance", "binary_metrics", "baseline_degradation", "confusion_matrix"])
+@pytest.mark.parametrize("job", ["daily_performance", "binary_metrics", "baseline_degradation", "confusion_matrix", "current_performance"])
 def test_plain_classes_are_found_by_patterns_for_performance(spark, small_dir, job):
     from vigil.plans import performance_jobs
 
