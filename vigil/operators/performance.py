@@ -355,15 +355,17 @@ def snapshot_alerts(current: DataFrame, history: DataFrame, thresholds=THRESHOLD
 def calibration(rows: DataFrame) -> DataFrame:
     """Confidence against accuracy in ten equal bins per model, and the mean gap between them over all bins.
 
-    Rows whose stored confidence isn't in [0, 1] are left out; 1.0 is in the last bin.
+    Rows whose stored confidence isn't in [0, 1] are left out; 1.0 is in the last bin. The gaps
+    are added up as decimals, so the error doesn't depend on the order of the rows.
     """
     edges = F.array(*[F.lit(k / 10) for k in range(1, 10)])
     stated = rows.where("model_name IS NOT NULL AND confidence BETWEEN 0 AND 1")
+    hit = F.col("predicted_class") == F.col("actual_class")
     bins = stated.groupBy(*KEYS, (F.size(F.filter(edges, lambda edge: edge <= F.col("confidence"))) + 1).alias("bin")).agg(
         F.count("*").alias("n"),
         F.avg("confidence").alias("mean_confidence"),
-        F.avg((F.col("predicted_class") == F.col("actual_class")).cast("double")).alias("accuracy"),
+        F.avg(hit.cast("double")).alias("accuracy"),
+        F.abs(count_if(hit) - F.sum(F.col("confidence").cast("decimal(16,15)"))).alias("gap"),
     )
     model = Window.partitionBy(*KEYS)
-    gap = F.col("n") * F.abs(F.col("accuracy") - F.col("mean_confidence"))
-    return bins.withColumn("calibration_error", F.sum(gap).over(model) / F.sum("n").over(model))
+    return bins.withColumn("calibration_error", F.sum("gap").over(model).cast("double") / F.sum("n").over(model)).drop("gap")

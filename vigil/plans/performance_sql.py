@@ -188,10 +188,11 @@ CALIBRATION_REPORT_SQL = (
     + f""",
 bins AS (
   SELECT client_id, model_name, 1 + {" + ".join(f"(l.confidence >= 0.{k}::DOUBLE)::INT" for k in range(1, 10))} AS bin,
-         count(*) AS n, avg(l.confidence) AS mean_confidence, avg(CASE WHEN predicted_class = actual_class THEN 1.0 ELSE 0.0 END) AS accuracy
+         count(*) AS n, avg(l.confidence) AS mean_confidence, avg(CASE WHEN predicted_class = actual_class THEN 1.0 ELSE 0.0 END) AS accuracy,
+         abs((count(*) FILTER (predicted_class = actual_class))::DECIMAL(38, 15) - sum(l.confidence::DECIMAL(16, 15))) AS gap
   FROM usable u JOIN (SELECT id, confidence FROM tracked_predictions) l USING (id)
   WHERE l.confidence >= 0 AND l.confidence <= 1 GROUP BY 1, 2, 3)
-SELECT *, sum(n * abs(accuracy - mean_confidence)) OVER (PARTITION BY client_id, model_name) / sum(n) OVER (PARTITION BY client_id, model_name) AS calibration_error
+SELECT * EXCLUDE (gap), sum(gap) OVER (PARTITION BY client_id, model_name)::DOUBLE / sum(n) OVER (PARTITION BY client_id, model_name) AS calibration_error
 FROM bins
 """
 )
